@@ -1,0 +1,84 @@
+"""Validation errors of a whole grid of elastic nets from one pass over the rows.
+
+A least-squares problem sees its rows only through their second moments. Spark computes those
+once for the fitting rows and once for the validation rows; a smaller vocabulary is a submatrix.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The widest problem whose moments are held as one matrix, as in Spark's own normal solver.
+MAX_FEATURES = 4096
+
+
+def second_moments(rows: DataFrame) -> np.ndarray:
+    """The mean outer product of `features`, `label` and a constant 1, in that order."""
+    assembler = VectorAssembler(inputCols=["features", "label", "one"], outputCol="row")
+    vectors = assembler.transform(rows.withColumn("one", F.lit(1.0))).select("row")
+    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+    return sums / sums[-1, -1]
+
+
+def validation_errors(
+    fitting: np.ndarray,
+    validation: np.ndarray,
+    features: Sequence[int],
+    settings: Sequence[tuple[float, float]],
+) -> list[float]:
+    """The error of the elastic net on `features` for each `(l1_share, penalty)`.
+
+    The objective is that of `LinearRegression`: features and label are scaled to unit variance,
+    the penalty is divided by the label's deviation, and the intercept is free.
+    """
+    means = fitting[-1]
+    covariance = fitting - np.outer(means, means)
+    varies = np.diag(covariance) > 1e-12 * np.diag(fitting)
+    used = [index for index in features if varies[index] and varies[-2]]
+
+    # Each column gives a residual when applied to a row: coefficients, -1 and the intercept.
+    residual = np.zeros((len(means), len(settings)))
+    residual[-2] = -1
+    if used:
+        scales, label_scale = np.sqrt(covariance[used, used]), np.sqrt(covariance[-2, -2])
+        l1_share, penalty = np.array(settings, dtype=float).T
+        standardized = _minimize(
+            covariance[np.ix_(used, used)] / np.outer(scales, scales),
+            covariance[used, -2] / (scales * label_scale),
+            l1=penalty * l1_share / label_scale,
+            l2=penalty * (1 - l1_share) / label_scale,
+        )
+        residual[used] = standardized * (label_scale / scales)[:, None]
+    residual[-1] = -means @ residual
+    squared = np.sum(residual * (validation @ residual), axis=0)
+    return np.sqrt(np.maximum(squared, 0)).tolist()
+
+
+def _minimize(
+    correlation: np.ndarray,
+    with_label: np.ndarray,
+    l1: np.ndarray,
+    l2: np.ndarray,
+    tolerance: float = 1e-7,
+    max_steps: int = 5000,
+) -> np.ndarray:
+    """One coefficient column per penalty, by alternating directions (Boyd et al., 2011)."""
+    eigenvalues, basis = np.linalg.eigh(correlation)
+    pull = np.sqrt(l1 + l2) + 1e-3
+    inverse = 1 / (np.maximum(eigenvalues, 0)[:, None] + l2 + pull)
+    sparse = gap = np.zeros_like(inverse)
+    for _ in range(max_steps):
+        smooth = basis @ (inverse * (basis.T @ (with_label[:, None] + pull * (sparse - gap))))
+        previous, wanted = sparse, smooth + gap
+        gap = np.clip(wanted, -l1 / pull, l1 / pull)
+        sparse = wanted - gap
+        if max(np.abs(sparse - previous).max(), np.abs(sparse - smooth).max()) < tolerance:
+            break
+    return sparse
