@@ -97,8 +97,3 @@ def rate(amount: Column | str, base: Column | str, per: int = 1) -> Column:
 def bucket(value: Column, upper_bounds: Sequence[float]) -> Column:
     """The index of the first bound that the value does not exceed, or the number of bounds."""
     return row_total([(value > bound).cast("int") for bound in upper_bounds])
-
-
-def stable_draw(key: Column | str, seed: int) -> Column:
-    """A uniform number in [0, 1) that depends on the key and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)

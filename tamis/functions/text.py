@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What separates words: five kinds of ASCII white space and eight punctuation marks.
-WORD_BREAKS = " \t\n\r\f,;.:!?\"'"
+WORD_BREAK = r"""[ \t\n\r\f,;.:!?"']"""
 UNICODE_SPACE = r"\p{IsWhite_Space}"
 # Letters, combining marks, decimal digits and the underscore.
 TERM_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
@@ -26,21 +26,21 @@ def without(text: Column | str, characters: str) -> Column:
     return text
 
 
+def swap_characters(text: Column | str, swaps: Mapping[str, str]) -> Column:
+    """`translate`, which is slow, applied only to values that hold one of the characters."""
+    text = F.col(text) if isinstance(text, str) else text
+    if not swaps:
+        return text
+    wanted = "[" + "".join(rf"\x{{{ord(character):x}}}" for character in swaps) + "]"
+    swapped = F.translate(text, "".join(swaps), "".join(swaps.values()))
+    return F.when(text.rlike(wanted), swapped).otherwise(text)
+
+
 def pieces(text: Column | str, separator: str) -> Column:
     """The non-empty pieces between matches of the regular expression `separator`."""
     return F.array_remove(F.split(text, separator), "")
 
 
-def words(text: Column | str) -> Column:
-    """Words between white space and punctuation, with case kept. Hyphens do not split."""
-    return pieces(text, f"[{WORD_BREAKS}]+")
-
-
-def lower_words(text: Column | str) -> Column:
-    """Lower-cased pieces between Unicode white space. Punctuation stays attached."""
-    return pieces(F.lower(text), f"{UNICODE_SPACE}+")
-
-
 def terms(text: Column | str) -> Column:
     """Lower-cased runs of letters and digits: accented words stay whole, apostrophes split."""
     return pieces(F.lower(text), f"[^{TERM_CHARACTERS}]+")

@@ -6,8 +6,8 @@ depends on the columns and not on the rows, leave the executors.
 
 from __future__ import annotations
 
-import functools
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamis.functions.hashing import digest
 from tamis.sources.tables import literal_table
+from tamis.workspace import in_parallel, spread
 
 Columns = tuple[str, ...]
 
@@ -26,6 +28,10 @@ class Dependency(NamedTuple):
     lhs: Columns
     rhs: Columns
 
+    @property
+    def spelling(self) -> tuple[str, str]:
+        return ",".join(self.lhs), ",".join(self.rhs)
+
     def implies(self, other: Dependency) -> bool:
         """Whether `other` follows from this one by adding determining columns."""
         return set(self.lhs) <= set(other.lhs) and set(other.rhs) <= set(self.lhs + self.rhs)
@@ -37,105 +43,105 @@ def column_sets(columns: Iterable[str], max_width: int) -> list[Columns]:
     return [chosen for width in widths for chosen in itertools.combinations(names, width)]
 
 
-def _column(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
-def _groups(df: DataFrame, sets: Iterable[Columns], *aggregates: Column) -> DataFrame:
-    """Group by several column sets in one scan. `_set` is the `_set_id` of a group's set."""
-    groupings = [[_column(name) for name in chosen] for chosen in {*map(frozenset, sets)}]
-    grouped = df.groupingSets(groupings, *map(_column, df.columns))
-    return grouped.agg(F.grouping_id().alias("_set"), *aggregates)
-
-
-def _set_id(df: DataFrame, chosen: Iterable[str]) -> int:
-    return sum(1 << bit for bit, name in enumerate(reversed(df.columns)) if name not in chosen)
-
-
-def _needed(df: DataFrame, sets: Iterable[Columns]) -> DataFrame:
-    used = set(itertools.chain.from_iterable(sets))
-    return df.select(*map(_column, sorted(used)))
-
-
-def distinct_counts(df: DataFrame, sets: Sequence[Columns]) -> dict[Columns, int]:
-    """The number of distinct value combinations of each column set."""
-    df = _needed(df, sets)
-    counts = dict(_groups(df, sets).groupBy("_set").count().collect())
-    return {chosen: counts.get(_set_id(df, chosen), 0) for chosen in sets}
-
-
 def check_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
-    """For each dependency, in order: `lhs`, `rhs`, `n_groups`, `n_broken` and whether it `holds`.
+    """For each dependency: `lhs`, `rhs`, its `n_groups`, the `n_broken` ones, and `holds`.
 
-    A group is broken if its least and greatest right side differ, so it needs two rows of state
-    however large it is.
+    One scan serves all. A group is broken if the least and greatest 64-bit digest of its right
+    sides differ, so it needs two numbers of state however large it is. The chance that a broken
+    group passes is 2**-64.
     """
-    df = _needed(df, itertools.chain.from_iterable(dependencies))
-    flags = {rhs: f"_varies_{n}" for n, (_, rhs) in enumerate(dependencies)}
-    sides = {flag: F.struct(*map(_column, rhs)) for rhs, flag in flags.items()}
-    varies = [(F.min(side) != F.max(side)).alias(flag) for flag, side in sides.items()]
-    groups = _groups(df, [lhs for lhs, _ in dependencies], *varies)
-
-    def verdict(lhs: Columns, rhs: Columns) -> Column:
-        own = F.col("_set") == _set_id(df, lhs)
-        return F.struct(
-            F.lit(",".join(lhs)).alias("lhs"),
-            F.lit(",".join(rhs)).alias("rhs"),
-            F.count_if(own).alias("n_groups"),
-            F.count_if(own & F.col(flags[rhs])).alias("n_broken"),
-        )
-
-    verdicts = groups.agg(F.array(*itertools.starmap(verdict, dependencies)).alias("verdicts"))
-    return verdicts.select(F.inline("verdicts")).withColumn("holds", F.col("n_broken") == 0)
+    by_lhs: dict[Columns, list[Dependency]] = defaultdict(list)
+    for dependency in dependencies:
+        by_lhs[dependency.lhs].append(dependency)
+    places = [
+        (number, slot, *dependency.spelling)
+        for number, own in enumerate(by_lhs.values())
+        for slot, dependency in enumerate(own)
+    ]
+    asked = literal_table(df.sparkSession, places, "_set int, _slot int, lhs string, rhs string")
+    n_broken = F.zeroifnull(F.get("_broken", "_slot"))
+    return asked.join(_count_groups(df, by_lhs), "_set", "left").select(
+        "lhs",
+        "rhs",
+        F.zeroifnull("n_groups").alias("n_groups"),
+        n_broken.alias("n_broken"),
+        (n_broken == 0).alias("holds"),
+    )
+
+
+def _count_groups(df: DataFrame, by_lhs: dict[Columns, list[Dependency]]) -> DataFrame:
+    """Per left side, numbered as `_set`: `n_groups`, and the `_broken` ones per right side."""
+    column = {name: F.col(f"`{name}`") for name in df.columns}
+    keys = {f"_key_{n}": name for n, name in enumerate(sorted(set(itertools.chain(*by_lhs))))}
+    slots = [f"_slot_{n}" for n in range(max(map(len, by_lhs.values())))]
+    nothing = F.lit(None)
+
+    def entry(number: int, lhs: Columns) -> Column:
+        values = [column[name] if name in lhs else nothing for name in keys.values()]
+        values += [digest([column[name] for name in rhs]) for _, rhs in by_lhs[lhs]]
+        fields = itertools.zip_longest(values, [*keys, *slots], fillvalue=nothing)
+        return F.struct(F.lit(number).alias("_set"), *(value.alias(name) for value, name in fields))
+
+    entries = spread(df).select(F.inline(F.array(*itertools.starmap(entry, enumerate(by_lhs)))))
+    varies = [(F.min(slot) != F.max(slot)).alias(slot) for slot in slots]
+    groups = entries.groupBy("_set", *keys).agg(*varies)
+    broken = F.array(*map(F.count_if, slots))
+    return groups.groupBy("_set").agg(F.count("*").alias("n_groups"), broken.alias("_broken"))
 
 
 def _refuted_locally(df: DataFrame, candidates: Sequence[Dependency]) -> set[Dependency]:
-    """The candidates that two rows of the same Arrow batch break, found without a shuffle.
+    """Candidates that two rows of the same Arrow batch break, found without a shuffle.
 
-    A counterexample is one wherever it is found, so this discards only false candidates. It
-    discards nearly all of them, each of which would otherwise cost a shuffle of the table.
+    A counterexample is one wherever it is found, so only false candidates go. Nearly all of them
+    do, each of which would otherwise cost a shuffle of the table; the rest are checked in full.
     """
     pairs = [(frozenset(lhs), frozenset(lhs + rhs)) for lhs, rhs in candidates]
 
     def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        standing = dict(enumerate(pairs))
-        for batch in batches:
+        standing, next_look = dict(enumerate(pairs)), 0
+        for number, batch in enumerate(batches):
+            if number < next_look:
+                continue
             rows = pa.table(batch)
-            sets = set(itertools.chain.from_iterable(standing.values()))
+            sets = set(itertools.chain(*standing.values()))
             counts = {s: len(rows.group_by(list(s), use_threads=False).aggregate([])) for s in sets}
             broken = [n for n, (lhs, both) in standing.items() if counts[lhs] != counts[both]]
             standing = {n: standing[n] for n in standing.keys() - broken}
+            # Candidates that keep standing are probably true, so they are tried ever more rarely.
+            next_look = number + 1 if broken else 2 * number + 1
             yield pa.record_batch({"index": pa.array(broken, pa.int32())})
 
-    def comparable(name: str, data_type: str) -> Column:
-        """Arrow compares floats by their bits; Spark has one zero and one NaN."""
-        if data_type in ("float", "double"):
-            return F.nanvl(_column(name) + 0.0, F.lit(float("nan"))).alias(name)
-        return _column(name)
-
-    rows = df.select(*itertools.starmap(comparable, df.dtypes))
+    rows = df.select(*itertools.starmap(_comparable, df.dtypes))
     return {candidates[n] for (n,) in rows.mapInArrow(refute, "index int").distinct().collect()}
 
 
+def _comparable(name: str, data_type: str) -> Column:
+    """Arrow compares floats by their bits, whereas Spark has one zero and one NaN."""
+    value = F.col(f"`{name}`")
+    if data_type in ("float", "double"):
+        return F.nanvl(value + 0.0, F.lit(float("nan"))).alias(name)
+    return value
+
+
 def _holding(df: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, bool]:
     """The candidates that hold, each with whether no narrower one of them implies it.
 
-    Widths are settled from narrow to wide, and only candidates that are neither refuted nor
-    implied are checked across the whole table.
+    Each pass over the table checks the narrowest open candidates. Wider ones wait: they either
+    follow from those, or get their turn once those have failed.
     """
-    refuted = _refuted_locally(df, candidates)
-    standing = sorted((c for c in candidates if c not in refuted), key=lambda c: len(c.lhs))
+    refuted = _refuted_locally(df, candidates) if candidates else set()
+    undecided = [candidate for candidate in candidates if candidate not in refuted]
     is_minimal: dict[Dependency, bool] = {}
-    for _, level in itertools.groupby(standing, key=lambda c: len(c.lhs)):
-        proven = [known for known, minimal in is_minimal.items() if minimal]
-        undecided = []
-        for candidate in level:
-            if any(known.implies(candidate) for known in proven):
-                is_minimal[candidate] = False
-            else:
-                undecided.append(candidate)
-        verdicts = check_dependencies(df, undecided).collect() if undecided else []
-        is_minimal.update((c, True) for c, verdict in zip(undecided, verdicts) if verdict.holds)
+    while undecided:
+        narrowest = [
+            candidate
+            for candidate in undecided
+            if not any(len(c.lhs) < len(candidate.lhs) and c.implies(candidate) for c in undecided)
+        ]
+        confirmed = check_dependencies(df, narrowest).where("holds").select("lhs", "rhs").collect()
+        proven = [candidate for candidate in narrowest if candidate.spelling in confirmed]
+        is_minimal |= {c: c in proven for c in undecided if any(p.implies(c) for p in proven)}
+        undecided = [c for c in undecided if c not in is_minimal and c not in narrowest]
     return is_minimal
 
 
@@ -143,6 +149,10 @@ def _single_column_candidates(df: DataFrame, sets: Iterable[Columns]) -> list[De
     return [Dependency(lhs, (name,)) for lhs in sets for name in df.columns if name not in lhs]
 
 
+def _key_candidates(df: DataFrame, sets: Iterable[Columns]) -> list[Dependency]:
+    return [Dependency(key, tuple(df.columns)) for key in sets]
+
+
 def attribute_closures(df: DataFrame, sets: Sequence[Columns]) -> DataFrame:
     """One `lhs, determined` row for every column that a set determines, its own included."""
     found = [(lhs, name) for lhs in sets for name in lhs]
@@ -154,45 +164,37 @@ def attribute_closures(df: DataFrame, sets: Sequence[Columns]) -> DataFrame:
 def discover_dependencies(df: DataFrame, max_width: int = 3) -> DataFrame:
     """Every dependency of one column on up to `max_width` others, marking the minimal ones."""
     found = _holding(df, _single_column_candidates(df, column_sets(df.columns, max_width)))
-    rows = [(",".join(lhs), rhs[0], len(lhs), minimal) for (lhs, rhs), minimal in found.items()]
+    rows = [(*held.spelling, len(held.lhs), minimal) for held, minimal in found.items()]
     schema = "lhs string, rhs string, width int, is_minimal boolean"
     return literal_table(df.sparkSession, rows, schema)
 
 
 def discover_keys(df: DataFrame, max_width: int = 3) -> DataFrame:
     """Every superkey of up to `max_width` columns, marking the minimal ones."""
-    candidates = [
-        Dependency(key, tuple(name for name in df.columns if name not in key) or key)
-        for key in column_sets(df.columns, max_width)
-    ]
-    found = _holding(df, candidates)
+    found = _holding(df, _key_candidates(df, column_sets(df.columns, max_width)))
     rows = [(",".join(key), len(key), minimal) for (key, _), minimal in found.items()]
     return literal_table(df.sparkSession, rows, "key_columns string, width int, is_minimal boolean")
 
 
 def check_keys(df: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     """For each column set: whether it `is_superkey`, and `is_key` if none of its columns can go."""
-    everything = tuple(df.columns)
-    counts = distinct_counts(df, [everything, *candidates])
-    n_rows = counts[everything]
+    verdicts = check_dependencies(df, _key_candidates(df, candidates)).select("lhs", "n_groups")
+    jobs = [verdicts.collect, spread(df).distinct().count]
+    counts, n_rows = in_parallel(df.sparkSession, lambda job: job(), jobs)
+    n_values = {candidate: dict(counts)[",".join(candidate)] for candidate in candidates}
+
     narrower = {
-        candidate: list(itertools.combinations(candidate, len(candidate) - 1))
-        for candidate in candidates
-        if counts[candidate] == n_rows
+        superkey: set(itertools.combinations(superkey, len(superkey) - 1))
+        for superkey in candidates
+        if n_values[superkey] == n_rows
     }
-    counts[()] = min(n_rows, 1)
-    if unknown := set(itertools.chain.from_iterable(narrower.values())) - counts.keys():
-        counts |= distinct_counts(df, list(unknown))
-    rows = [
-        (
-            ",".join(candidate),
-            counts[candidate],
-            n_rows,
-            candidate in narrower,
-            candidate in narrower and all(counts[rest] < n_rows for rest in narrower[candidate]),
-        )
-        for candidate in candidates
-    ]
+    non_empty = sorted(set().union(*narrower.values()) - {()})
+    enough = {key for key, _ in _holding(df, _key_candidates(df, non_empty))}
+    if n_rows <= 1:
+        enough.add(())
+    keys = [superkey for superkey, rests in narrower.items() if not rests & enough]
+
+    rows = [(",".join(c), n_values[c], n_rows, c in narrower, c in keys) for c in candidates]
     schema = """candidate string, n_values bigint, n_distinct_rows bigint, is_superkey boolean,
         is_key boolean"""
     return literal_table(df.sparkSession, rows, schema)

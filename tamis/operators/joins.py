@@ -31,7 +31,7 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be balanced by copying right rows.")
     keys = [on] if isinstance(on, str) else list(on)
-    right = right if isinstance(right, Measured) else measure(right)
+    right = measure(right)
     if right.n_bytes <= _broadcast_threshold(left.sparkSession):
         return _join(left, F.broadcast(right.rows), keys, how, where)
     return _salted_join(left, right.rows, keys, how, where)
@@ -131,7 +131,7 @@ def not_in(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def recode(
-    df: DataFrame, columns: Sequence[str], dictionary: DataFrame, unlisted: str = "null"
+    df: DataFrame, columns: Sequence[str], dictionary: DataFrame | Measured, unlisted: str = "null"
 ) -> DataFrame:
     """Replace codes by labels from a two-column dictionary that has one row per code.
 
@@ -139,7 +139,8 @@ def recode(
     """
     if unlisted not in ("null", "keep", "raise"):
         raise ValueError(f"Unknown treatment of unlisted codes: {unlisted}")
-    entries = measure(dictionary.toDF("_code", "_label"))
+    entries = measure(dictionary)
+    entries = entries._replace(rows=entries.rows.toDF("_code", "_label"))
     for column in columns:
         complaint = F.format_string(f"Unlisted code in {column}: %s", column)
         fallback = {"null": F.lit(None), "keep": F.col(column), "raise": F.raise_error(complaint)}

@@ -11,14 +11,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamis.functions.hashing import digest
 from tamis.functions.logic import all_of, filled
 from tamis.operators.dependencies import Columns, Dependency
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranking import keep_first
-from tamis.workspace import materialize
+from tamis.workspace import materialize, spread
 
 # A determinant must repeat in this share of the rows; a nearly unique one determines anything.
 MIN_REPEATS = 0.1
@@ -60,7 +61,7 @@ def decompose(df: DataFrame, max_width: int = 2, tolerance: float = 0.1) -> Deco
     That is Boyce-Codd, and hence third, normal form with respect to the dependencies that have
     up to `max_width` determining columns and are broken by at most `tolerance` of the rows.
     """
-    dimensions, fact_columns = _split(df, max_width, tolerance)
+    dimensions, fact_columns = _split(spread(df), max_width, tolerance)
     judged = df.withColumn("_fits", F.lit(True))
     for dimension in dimensions:
         stored = {name: f"_stored_{name}" for name in dimension.attributes}
@@ -128,42 +129,40 @@ def near_dependencies(df: DataFrame, width: int, tolerance: float) -> dict[Depen
     }
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """A hash in which null has a place; `xxhash64` alone skips it."""
-    return F.xxhash64(F.lit(0), *columns, *map(F.isnull, columns))
-
-
 def _plausible(df: DataFrame, width: int, tolerance: float) -> list[Dependency]:
-    """Screen all candidates with distinct-count sketches, in one scan that shuffles no rows.
+    """Screen all candidates with distinct-count sketches, in one pass that groups nothing.
 
     Every value combination that a column adds to its determinant takes a differing row.
     """
-    sets = [
-        Dependency(lhs, rhs)
-        for lhs in itertools.combinations(df.columns, width)
-        for rhs in [(), *((name,) for name in df.columns if name not in lhs)]
-    ]
     if len(df.columns) <= width:
         return []
-    estimates = _digests(df, sets).groupBy("index").agg(
-        F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("lhs", "rhs")))
-    )
-    found = {sets[index]: (n_rows, n_values) for index, n_rows, n_values in estimates.collect()}
-
-    def is_plausible(candidate: Dependency) -> bool:
-        n_rows, n_groups = found[Dependency(candidate.lhs, ())]
+    determinants = list(itertools.combinations(df.columns, width))
+    extended = list(itertools.combinations(df.columns, width + 1))
+    hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in df.columns))
+    sets = {columns: f"_set_{number}" for number, columns in enumerate(determinants + extended)}
+    values = [F.when(filled(*s), F.xxhash64(*s)).alias(name) for s, name in sets.items()]
+    sizes = [F.array(F.count(s), F.hll_sketch_estimate(F.hll_sketch_agg(s))) for s in sets.values()]
+    found = dict(zip(sets, hashed.select(*values).agg(*sizes).first()))
+
+    def is_plausible(lhs: Columns, both: Columns) -> bool:
+        (n_rows, n_groups), (_, n_values) = found[lhs], found[both]
         repeats = n_rows - n_groups
         allowed = _ESTIMATE_SLACK * (n_groups + tolerance * repeats)
-        return repeats >= MIN_REPEATS * n_rows and found[candidate][1] <= allowed
+        return repeats > MIN_REPEATS * n_rows and n_values <= allowed
 
-    return sorted(candidate for candidate in found if candidate.rhs and is_plausible(candidate))
+    return [
+        Dependency(lhs, tuple(name for name in both if name not in lhs))
+        for both in extended
+        for lhs in itertools.combinations(both, width)
+        if is_plausible(lhs, both)
+    ]
 
 
 def _digests(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """One narrow `index, lhs, rhs` row per row and dependency whose determinant is not null."""
     sides = sorted({side for dependency in dependencies for side in dependency})
     hashed = df.select(
-        F.array(*map(_digest, sides)).alias("digests"),
+        F.array(*map(digest, sides)).alias("digests"),
         F.array(*(filled(*side) for side in sides)).alias("filled"),
     )
     places = [[sides.index(lhs), sides.index(rhs)] for lhs, rhs in dependencies]
@@ -187,5 +186,5 @@ def _errors(df: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependenc
 
 def fingerprint(df: DataFrame) -> tuple:
     """The row count and a sum of row hashes, which neither order nor partitioning affects."""
-    digest = _digest(sorted(df.columns)).cast("decimal(28)")
-    return tuple(df.agg(F.count("*"), F.sum(digest)).first())
+    row_hash = digest(sorted(df.columns)).cast("decimal(28)")
+    return tuple(df.agg(F.count("*"), F.sum(row_hash)).first())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.operators.joins import balanced_join
-from tamis.workspace import materialize
+from tamis.workspace import measure
 
 NUMBER_BITS = 32
 # Segments are cut at every multiple of 2**24, which bounds the rows that one window sorts.
@@ -36,9 +36,37 @@ def narrowest_range(
 
 
 def _segments(ranges: DataFrame, tie_break: str, value: str) -> DataFrame:
-    """Disjoint `_low, _high` segments, each with the value of the range that wins there."""
+    """Disjoint `_low, _high` segments, each with the value of the range that wins there.
+
+    The winner can change only where a range starts or has just ended, so only those cuts are
+    looked up, each in its own cell of every grid.
+    """
+    claims = measure(_filed_claims(ranges, tie_break, value))
+    sector_starts = ranges.sparkSession.range(0, 2**NUMBER_BITS, 2**_SECTOR_BITS, 1)
+    bounds = claims.rows.select(F.explode(F.array("low", F.col("high") + 1)).alias("_low"))
+    cuts = bounds.union(sector_starts).distinct()
+
+    levels = F.lit(list(range(_LEVEL_BITS, NUMBER_BITS + 1, _LEVEL_BITS)))
+    probes = cuts.withColumn("level", F.explode(levels)).withColumn("cell", F.expr("_low >> level"))
+    holds = F.col("_low").between(F.col("low"), F.col("high"))
+    found = balanced_join(probes, claims, ["level", "cell"], "left", holds)
+    winners = found.groupBy("_low").agg(F.min("claim").alias("claim"))
+
+    sector = F.shiftright("_low", _SECTOR_BITS)
+    next_cut = F.lead("_low").over(Window.partitionBy(sector).orderBy("_low"))
+    high = F.coalesce(next_cut, F.shiftleft(sector + 1, _SECTOR_BITS)) - 1
+    return winners.select("_low", high.alias("_high"), f"claim.{value}").dropna(subset=[value])
+
+
+def _filed_claims(ranges: DataFrame, tie_break: str, value: str) -> DataFrame:
+    """Each distinct range with its strongest `claim`, under every `level, cell` that it touches.
+
+    A range is filed in the finest grid whose cells are at least as wide as itself, so it touches
+    two cells at most however wide it is.
+    """
     width = F.col("high").cast("decimal(20)") - F.col("low").cast("decimal(20)")
-    claims = materialize(
+    bits = F.length(F.bin(F.col("high") - F.col("low")))
+    return (
         ranges.dropna(subset=["low", "high"])
         .select(
             F.greatest("low", F.lit(0)).alias("low"),
@@ -48,28 +76,6 @@ def _segments(ranges: DataFrame, tie_break: str, value: str) -> DataFrame:
         .where("low <= high")
         .groupBy("low", "high")
         .agg(F.min("claim").alias("claim"))
+        .withColumn("level", (F.ceil(bits / _LEVEL_BITS) * _LEVEL_BITS).cast("int"))
+        .withColumn("cell", F.explode(F.expr("sequence(low >> level, high >> level)")))
     )
-    sector_starts = ranges.sparkSession.range(0, 2**NUMBER_BITS, 2**_SECTOR_BITS, 1)
-    cuts = claims.select(F.explode(F.array("low", F.col("high") + 1)).alias("_low"))
-    winners = _best_claims(cuts.union(sector_starts).distinct(), claims)
-    sector = F.shiftright("_low", _SECTOR_BITS)
-    next_cut = F.lead("_low").over(Window.partitionBy(sector).orderBy("_low"))
-    high = F.coalesce(next_cut, F.shiftleft(sector + 1, _SECTOR_BITS)) - 1
-    return winners.select("_low", high.alias("_high"), f"claim.{value}").dropna(subset=[value])
-
-
-def _best_claims(cuts: DataFrame, claims: DataFrame) -> DataFrame:
-    """The best claim on every cut, or null where no range holds it.
-
-    A range is filed in the finest grid whose cells are at least as wide as itself, where it
-    touches two cells at most however wide it is. A cut looks into its cell of every grid.
-    """
-    bits = F.length(F.bin(F.col("high") - F.col("low")))
-    filed = claims.withColumn(
-        "level", (F.ceil(bits / _LEVEL_BITS) * _LEVEL_BITS).cast("int")
-    ).withColumn("cell", F.explode(F.expr("sequence(low >> level, high >> level)")))
-    levels = F.lit(list(range(_LEVEL_BITS, NUMBER_BITS + 1, _LEVEL_BITS)))
-    probes = cuts.withColumn("level", F.explode(levels)).withColumn("cell", F.expr("_low >> level"))
-    holds = F.col("_low").between(F.col("low"), F.col("high"))
-    found = balanced_join(probes, filed, ["level", "cell"], "left", holds)
-    return found.groupBy("_low").agg(F.min("claim").alias("claim"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.numbers import rate
 from tamis.operators.joins import balanced_join, recode
-from tamis.workspace import materialize, measure
+from tamis.workspace import Measured, materialize, measure
 
 MAX_FLAG_COLUMNS = 2_000
 
@@ -48,7 +48,9 @@ def with_subtotals(
     return sums.withColumn(detail, F.when(F.col("is_subtotal"), label).otherwise(F.col(detail)))
 
 
-def merge_members(df: DataFrame, key: str, groups: DataFrame, measures: Sequence[str]) -> DataFrame:
+def merge_members(
+    df: DataFrame, key: str, groups: DataFrame | Measured, measures: Sequence[str]
+) -> DataFrame:
     """Replace members by the group that a `member, group` dictionary names, and add them up."""
     renamed = recode(df, [key], groups, unlisted="keep")
     return renamed.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))

@@ -10,6 +10,7 @@ from tamis.plans.health import claims, regions
 from tamis.plans.health.claims import EXCESS, REGION_COLUMNS
 from tamis.sources.tables import read_table
 from tamis.sources.warehouse import Warehouse
+from tamis.workspace import spread
 
 CLAIM_MEASURES = "prs_act_qte prs_rem_tau prs_pai_mnt prs_rem_bse prs_rem_mnt prs_dep_mnt".split()
 MEDIAN_AND_CUT_OFF = {"q50": 0.5, "q95": 0.95}
@@ -81,7 +82,7 @@ def paid_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between the quantities and amounts of claims."""
-    return statistics.correlations(_claims(spark, data_dir), CLAIM_MEASURES)
+    return statistics.correlations(spread(_claims(spark, data_dir)), CLAIM_MEASURES)
 
 
 def claim_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:

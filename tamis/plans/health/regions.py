@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tamis.functions import numbers
 from tamis.functions.numbers import rate
 from tamis.functions.text import clean_label
+from tamis.operators.columns import with_columns_once
 from tamis.operators.joins import recode
 from tamis.operators.reshaping import merge_members, stack, with_subtotals
 from tamis.operators.statistics import with_fitted_line
 from tamis.plans.health.claims import EXCESS, region_codes
 from tamis.sources.lookups import first_lines, lookup_file
+from tamis.workspace import Measured, measure
 
 PER_INHABITANTS = 100_000
 AGE_GROUPS = ["age_0_19", "age_20_39", "age_40_59", "age_60_74", "age_75_up"]
@@ -25,16 +27,16 @@ FEE_MEASURES = """
 """.split()
 
 
-def _region_names(lookup_lines: DataFrame) -> DataFrame:
+def _region_names(lookup_lines: DataFrame) -> Measured:
     """From another spelling, or a member of a merged region, to the reporting region."""
-    return first_lines(lookup_file(lookup_lines, "region_names.csv"), "name", "region")
+    return measure(first_lines(lookup_file(lookup_lines, "region_names.csv"), "name", "region"))
 
 
-def region_population(lookup_lines: DataFrame) -> DataFrame:
+def _population(lookup_lines: DataFrame, names: Measured) -> DataFrame:
     """The `population` of each reporting region. A line that lacks a count is ignored whole."""
     total = numbers.row_total([numbers.spaced_count(group) for group in AGE_GROUPS])
     lines = lookup_file(lookup_lines, "population.csv").select("region", total.alias("population"))
-    return merge_members(lines.dropna(), "region", _region_names(lookup_lines), ["population"])
+    return merge_members(lines.dropna(), "region", names, ["population"])
 
 
 def _doctor_lines(lookup_lines: DataFrame) -> DataFrame:
@@ -45,10 +47,9 @@ def _doctor_lines(lookup_lines: DataFrame) -> DataFrame:
 
 def doctor_density(lookup_lines: DataFrame) -> DataFrame:
     """One row per populated region and category of doctor, with its count per 100,000."""
-    doctors = merge_members(
-        _doctor_lines(lookup_lines), "region", _region_names(lookup_lines), DOCTOR_CATEGORIES
-    )
-    wide = region_population(lookup_lines).join(doctors, "region", "left")
+    names = _region_names(lookup_lines)
+    doctors = merge_members(_doctor_lines(lookup_lines), "region", names, DOCTOR_CATEGORIES)
+    wide = _population(lookup_lines, names).join(doctors, "region", "left")
     return wide.unpivot(["region", "population"], DOCTOR_CATEGORIES, "category", "doctors").select(
         "region",
         "category",
@@ -71,10 +72,11 @@ def density_and_excess(claims: DataFrame, lookup_lines: DataFrame) -> DataFrame:
         .agg(F.sum("excess").alias("excess"))
         .dropna()
     )
+    names = _region_names(lookup_lines)
     practising = (F.col("generalists") + F.col("specialists")).alias("doctors")
     lines = _doctor_lines(lookup_lines).select("region", practising).dropna()
-    doctors = merge_members(lines, "region", _region_names(lookup_lines), ["doctors"])
-    populated = region_population(lookup_lines).where("population > 0")
+    doctors = merge_members(lines, "region", names, ["doctors"])
+    populated = _population(lookup_lines, names).where("population > 0")
     points = populated.join(doctors, "region").join(excess, "region").select(
         "region",
         "population",
@@ -87,13 +89,14 @@ def density_and_excess(claims: DataFrame, lookup_lines: DataFrame) -> DataFrame:
 
 def _fee_lines(lookup_lines: DataFrame, sheet: str) -> DataFrame:
     """A sheet's complete lines. Its own `TOTAL` lines go, or they would be counted twice."""
-    lines = lookup_file(lookup_lines, f"fees_{sheet}.csv").select(
-        F.lit(sheet).alias("sheet"),
-        clean_label("region").alias("region"),
-        clean_label("speciality").alias("speciality"),
-        numbers.plain_integer(F.trim("headcount")).alias("headcount"),
-        *(numbers.to_number(name).alias(name) for name in FEE_AMOUNTS),
-    )
+    tidy = {
+        "sheet": F.lit(sheet),
+        "region": clean_label("region"),
+        "speciality": clean_label("speciality"),
+        "headcount": numbers.plain_integer(F.trim("headcount")),
+        **{name: numbers.to_number(name) for name in FEE_AMOUNTS},
+    }
+    lines = with_columns_once(lookup_file(lookup_lines, f"fees_{sheet}.csv"), tidy)
     for label in map(F.col, ("region", "speciality")):
         lines = lines.where((label != "") & ~label.contains("TOTAL"))
     return lines.dropna().where("headcount > 0")
@@ -101,12 +104,13 @@ def _fee_lines(lookup_lines: DataFrame, sheet: str) -> DataFrame:
 
 def fees_by_region(lookup_lines: DataFrame) -> DataFrame:
     """Fees and doctors per sheet, region and speciality, with a subtotal per sheet and region."""
+    names = _region_names(lookup_lines)
     lines = stack(_fee_lines(lookup_lines, sheet) for sheet in SUBTOTAL_LABELS)
-    renamed = recode(lines, ["region"], _region_names(lookup_lines), unlisted="keep")
+    renamed = recode(lines, ["region"], names, unlisted="keep")
     labels = [F.when(F.col("sheet") == sheet, label) for sheet, label in SUBTOTAL_LABELS.items()]
     summed = ["headcount", "excess_fees", "total_fees"]
     sums = with_subtotals(renamed, ["sheet", "region"], "speciality", summed, F.coalesce(*labels))
-    return sums.join(region_population(lookup_lines).where("population > 0"), "region").select(
+    return sums.join(_population(lookup_lines, names).where("population > 0"), "region").select(
         "sheet",
         "region",
         "speciality",

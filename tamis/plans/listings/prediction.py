@@ -18,7 +18,7 @@ from tamis.operators.joins import with_totals
 from tamis.plans.listings import preparation
 from tamis.plans.listings.preparation import CATEGORIES, RATING, SIZE_DEFAULTS, prepare_listings
 from tamis.sources.lookups import lookup_file
-from tamis.workspace import materialize, spread
+from tamis.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -61,10 +61,9 @@ def feature_spec(target: Target, ignored: DataFrame, **vocabulary) -> FeatureSpe
 
 def model_rows(typed: DataFrame, target: Target) -> DataFrame:
     """What a model may read of typed listings, tokenized once and materialized."""
-    kept = ["id", target.label, *CATEGORIES, *target.numbers]
     return materialize(
-        spread(typed.select(*kept, "text", "amenities")).select(
-            *kept,
+        typed.select(
+            *("id", target.label, *CATEGORIES, *target.numbers),
             terms("text").alias("terms"),
             tag_list("amenities").alias("tags"),
             models.split_of("id").alias("split"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tamis.functions.numbers import bucket, dollars, row_total, to_count, to_number
 from tamis.functions.text import join_fields, tag_list
+from tamis.operators.columns import with_columns_once
 from tamis.operators.quantiles import exact_quantiles
+from tamis.workspace import spread
 
 TEXT_COLUMNS = ("name", "summary", "description", "neighborhood_overview")
 CATEGORIES = ("room_type", "property_type", "neighbourhood")
@@ -35,13 +37,15 @@ def with_known_categories(listings: DataFrame) -> DataFrame:
 def type_listings(listings: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Read numbers and money, fill defaults, and gather the free text. No row is dropped."""
     sizes = {name: F.coalesce(to_count(name), F.lit(n)) for name, n in SIZE_DEFAULTS.items()}
-    return with_known_categories(listings).withColumns(
+    filtered_on = {
+        **{name: to_number(name) for name in (RATING, *ASPECT_SCORES)},
+        **{name: dollars(name) for name in ("price", "weekly_price")},
+        "number_of_reviews": to_count("number_of_reviews"),
+    }
+    return with_known_categories(with_columns_once(spread(listings), filtered_on)).withColumns(
         {
             **sizes,
-            **{name: to_number(name) for name in (RATING, *ASPECT_SCORES)},
-            "number_of_reviews": to_count("number_of_reviews"),
-            "price": dollars("price"),
-            "weekly_price": F.coalesce(dollars("weekly_price"), NIGHTS_PER_WEEK * dollars("price")),
+            "weekly_price": F.coalesce("weekly_price", NIGHTS_PER_WEEK * F.col("price")),
             "cleaning_fee": F.zeroifnull(dollars("cleaning_fee")),
             "amenities": F.array_join(tag_list("amenities"), ","),
             "text": join_fields(text_columns),

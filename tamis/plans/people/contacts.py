@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tamis.functions.contacts import canonical_email, is_mobile, is_phone
 from tamis.functions.dates import from_epoch_seconds, from_slashed_date, is_inactive
+from tamis.functions.logic import filled
 from tamis.functions.numbers import money_in, to_number
 from tamis.functions.text import split_field
+from tamis.operators.columns import with_columns_once
 from tamis.operators.nearest import nearest_place
 from tamis.operators.ranking import keep_first
 from tamis.sources.delimited import read_csv
 from tamis.sources.tables import PEOPLE_FIELDS, text_schema
+from tamis.workspace import spread
 
 DOLLARS_PER_UNIT = {"$": 1.0, "€": 1.10}
 GENDER_CODES = {"Female": "F", "Male": "M"}
@@ -37,10 +40,11 @@ def read_contact_files(
 def type_contacts(people: DataFrame, worth: Mapping[str, float] = DOLLARS_PER_UNIT) -> DataFrame:
     """Type every row that has a first name and an email. Other columns pass through."""
     registration = from_slashed_date(F.col("registration"))
-    typed = people.withColumns(
+    named = spread(people.where(filled("first_name")))
+    addressed = with_columns_once(named, {"email": canonical_email("email_address")})
+    typed = addressed.where(filled("email")).withColumns(
         {
             "full_name": F.concat("first_name", F.lit(" "), "last_name"),
-            "email": canonical_email("email_address"),
             "age": to_number("age"),
             "money_usd": money_in("money", worth),
             "registration": registration,
@@ -48,8 +52,7 @@ def type_contacts(people: DataFrame, worth: Mapping[str, float] = DOLLARS_PER_UN
             "country": split_field("address", ", ", 1),
         }
     )
-    usable = typed.dropna(subset=["first_name", "email"]).drop("email_address", "money")
-    return usable.replace(GENDER_CODES, subset=["gender"])
+    return typed.drop("email_address", "money").replace(GENDER_CODES, subset=["gender"])
 
 
 def clean_contacts(people: DataFrame, worth: Mapping[str, float] = DOLLARS_PER_UNIT) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.json import is_json_object, json_array, json_number, json_string, parse_json
+from tamis.operators.columns import with_columns_once
 from tamis.operators.ranking import keep_first, with_position
 from tamis.sources.tables import literal_table
-from tamis.workspace import materialize
+from tamis.workspace import materialize, spread
 
 ZERO_CELSIUS = 273.15
 RATES_SCHEMA = "currency string, per_eur double, fetch_id bigint"
@@ -24,10 +25,17 @@ def latest(fetches: DataFrame, key: str = "url") -> DataFrame:
     return keep_first(fetches, [key], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
-def _members(responses: DataFrame) -> DataFrame:
-    """One `name, value` row per entry of the map `members`; of a repeated name the last counts."""
-    entries = responses.select("*", F.posexplode("members").alias("entry", "name", "value"))
-    return keep_first(entries.drop("members"), ["fetch_id", "name"], [F.desc("entry")])
+def _members(responses: DataFrame, members: Column) -> DataFrame:
+    """One `name, value` row per response and entry of a map; of a repeated name the last counts."""
+    names = F.map_keys("members")
+    repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    parsed = with_columns_once(spread(responses), {"members": members})
+    entries = parsed.select("fetch_id", "fetched_at", "members", repeated.alias("repeated")).select(
+        "*", F.posexplode("members").alias("entry", "name", "value")
+    )
+    later = F.slice("repeated", F.col("entry") + 2, F.size("repeated"))
+    is_last = F.col("repeated").isNull() | ~F.array_contains(later, F.col("name"))
+    return entries.where(is_last).select("fetch_id", "fetched_at", "name", "value")
 
 
 def latest_rates(fetches: DataFrame) -> DataFrame:
@@ -36,8 +44,8 @@ def latest_rates(fetches: DataFrame) -> DataFrame:
     A currency that the newest response lacks keeps its earlier rate. The euro is always 1.
     """
     rates = parse_json("body", "struct<rates: map<string, variant>>")["rates"]
-    responses = successful(fetches, "rates").select("fetch_id", "fetched_at", rates.alias("members"))
-    quotes = _members(responses).withColumn("per_eur", json_number(F.col("value")))
+    members = _members(successful(fetches, "rates"), rates)
+    quotes = with_columns_once(members, {"per_eur": json_number(F.col("value"))})
     current = latest(quotes.drop("value").where("per_eur > 0 AND name != 'EUR'"), "name")
     euro = literal_table(fetches.sparkSession, [("EUR", 1.0, None)], RATES_SCHEMA)
     return euro.union(current.select("name", "per_eur", "fetch_id"))
@@ -45,9 +53,8 @@ def latest_rates(fetches: DataFrame) -> DataFrame:
 
 def _forecasts(fetches: DataFrame) -> DataFrame:
     """One row per weather response and city, with its `readings` in the order they were sent."""
-    cities = parse_json("body", "map<string, variant>").alias("members")
+    members = _members(successful(fetches, "weather"), parse_json("body", "map<string, variant>"))
     forecast = F.col("value")
-    members = _members(successful(fetches, "weather").select("fetch_id", cities))
     return members.where(is_json_object(forecast)).select(
         "fetch_id",
         F.col("name").alias("city"),

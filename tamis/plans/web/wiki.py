@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.html import raw_link_targets, unquoted
+from tamis.operators.columns import with_columns_once
 from tamis.operators.graphs import hops_from, hops_to
 from tamis.operators.pages import decode_entities
 from tamis.plans.web.responses import latest, successful
@@ -26,12 +27,12 @@ def article_links(fetches: DataFrame, site_url: str) -> DataFrame:
     pages = spread(successful(fetches, "wiki").select("url", "fetched_at", "fetch_id", "body"))
     versions = pages.withColumn("targets", raw_link_targets("body")).drop("body")
     written = latest(versions).select(F.col("url").alias("src"), F.explode("targets").alias("raw"))
-    href = decode_entities(unquoted(F.col("raw")))
+    decoded = with_columns_once(written, {"href": decode_entities(unquoted(F.col("raw")))})
+    href = F.col("href")
     is_relative = href.startswith(ARTICLE_PATH) & ~href.contains(":")
-    dst = F.when(href.startswith(site_url + ARTICLE_PATH), href).when(
-        is_relative, F.concat(F.lit(site_url), href)
-    )
-    return written.select("src", F.explode(F.array(dst)).alias("dst")).dropna().distinct()
+    dst = F.when(is_relative, F.concat(F.lit(site_url), href)).otherwise(href)
+    links = decoded.select("src", dst.alias("dst"))
+    return links.where(F.col("dst").startswith(site_url + ARTICLE_PATH)).distinct()
 
 
 def _stored_pages(fetches: DataFrame) -> DataFrame:

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.functions.text import words
-from tamis.operators.text import Tokenizer, count_words
+from tamis.operators.text import count_lower_words, count_words
 from tamis.sources.text import read_text, write_text
 from tamis.workspace import materialize
 
 
-def write_word_counts(corpus: DataFrame, output: str, tokenize: Tokenizer = words) -> DataFrame:
+def write_word_counts(corpus: DataFrame, output: str, lower: bool = False) -> DataFrame:
     """Count the words of `text`, write them in place of any earlier output, and return them."""
-    counts = materialize(count_words(corpus, tokenize=tokenize))
+    counts = materialize(count_lower_words(corpus) if lower else count_words(corpus))
     write_text(counts, output, ["word", "n"])
     return counts
 
 
-def count_files(
-    spark: SparkSession, source: str, output: str, tokenize: Tokenizer = words
-) -> DataFrame:
+def count_files(spark: SparkSession, source: str, output: str, lower: bool = False) -> DataFrame:
     """`write_word_counts` for a text file or a folder of text files."""
-    return write_word_counts(read_text(spark, source), output, tokenize)
+    return write_word_counts(read_text(spark, source), output, lower)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.functions.text import ends_match, lower_words
+from tamis.functions.text import ends_match
 from tamis.operators import text
 from tamis.plans.words.files import write_word_counts
 from tamis.sources.tables import read_table
@@ -25,22 +25,22 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
 
 def word_count_lower(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Case-blind counts of what lies between white space, with `top_rank` on the first `k`."""
-    counts = text.count_words(read_table(spark, data_dir, "documents"), tokenize=lower_words)
+    counts = text.count_lower_words(read_table(spark, data_dir, "documents"))
     ranks = text.most_frequent(counts, k).select("word", F.col("position").alias("top_rank"))
     return counts.join(F.broadcast(ranks), "word", "left")
 
 
 def char_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each character occurs in each language."""
-    return text.count_characters(read_table(spark, data_dir, "documents"), keys=["lang"])
+    return text.count_characters(read_table(spark, data_dir, "documents"), "lang")
 
 
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word length occurs in each language."""
-    return text.count_word_lengths(read_table(spark, data_dir, "documents"), keys=["lang"])
+    return text.count_word_lengths(read_table(spark, data_dir, "documents"), "lang")
 
 
 def matching_end_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words and those among them that start and end alike."""
     documents = read_table(spark, data_dir, "documents")
-    return text.count_matching_words(documents, ["doc_id"], ends_match)
+    return text.count_matching_words(documents, "doc_id", ends_match)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tamis.functions.text import split_field
+from tamis.operators.columns import with_columns_once
 from tamis.sources.text import FILE_ORDER, with_file_order
 
 # Each file's fields by position. All are text; the header line is not trusted to name them.
@@ -36,12 +36,11 @@ def read_lookup_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_file(lines: DataFrame, file_name: str) -> DataFrame:
     """One file's records with their `line_no`. An empty or missing field is null."""
-    fields = [
-        F.nullif(split_field("line", ";", index), F.lit("")).alias(name)
-        for index, name in enumerate(FIELDS[file_name].split())
-    ]
+    values = {name: F.get("values", index) for index, name in enumerate(FIELDS[file_name].split())}
     records = lines.where((F.col("file_name") == file_name) & (F.col("line_no") != 1))
-    return records.select("line_no", *fields)
+    split = records.select("line_no", F.split("line", ";").alias("values"))
+    fields = {name: F.when(value != "", value) for name, value in values.items()}
+    return with_columns_once(split, fields).drop("values")
 
 
 def first_lines(records: DataFrame, key: Column | str, *values: str) -> DataFrame:

@@ -37,6 +37,22 @@ def _lines_by_chunk(spark: SparkSession, path: str) -> DataFrame:
     return balanced_join(lines, continued, ["_file", "_split"]).withColumn("_chunk", chunk)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """One unparsed `record` per row, its lines joined by line feeds. A file's first `is_first`."""
+    so_far = Window.partitionBy("_file", "_chunk").orderBy("_split", "_row")
+    toggles = F.col("_toggles").cast("int")
+    starts_record = (F.sum(toggles).over(so_far) - toggles) % 2 == 0
+    in_order = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))
+    return (
+        _lines_by_chunk(spark, path)
+        .withColumn("_starts", starts_record)
+        .withColumn("_record", F.count_if("_starts").over(so_far))
+        .groupBy("_file", "_chunk", "_record")
+        .agg(F.array_join(in_order["value"], "\n").alias("record"))
+        .select("record", F.expr("_chunk = 0 AND _record = 1").alias("is_first"))
+    )
+
+
 def strip_doubled_quotes(
     spark: SparkSession, source: str, target: str, single_file: bool = False
 ) -> None:

@@ -72,8 +72,10 @@ class Measured(NamedTuple):
     n_bytes: int
 
 
-def measure(df: DataFrame) -> Measured:
-    """Materialize `df` and count its rows and uncompressed bytes."""
+def measure(df: DataFrame | Measured) -> Measured:
+    """Materialize `df` and count its rows and uncompressed bytes, unless that has been done."""
+    if isinstance(df, Measured):
+        return df
     row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(8).cast("long"))
     rows, totals = materialize_with(df, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
     return Measured(rows, totals["n_rows"], totals["n_bytes"] or 0)
@@ -85,17 +87,18 @@ def _field_bytes(field: StructField) -> Column | int:
     return 8 + F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small file scan out to all cores ahead of heavy per-row work.
 
-    A scan that already has a file per core, or more splits than cores, is left unshuffled.
+    A scan that has a file per core, or more splits than cores, is left as it is, so this never
+    shuffles more than a split per core. A stream is always dealt out: a batch may be one file.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= cores:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or (
+        0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    ):
+        return scan.repartition(cores)
+    return scan
 
 
 def in_parallel(
