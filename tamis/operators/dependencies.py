@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tamis.functions.hashing import digest
 from tamis.sources.tables import literal_table
-from tamis.workspace import in_parallel, spread
 
 Columns = tuple[str, ...]
 
@@ -82,7 +81,7 @@ def _count_groups(df: DataFrame, by_lhs: dict[Columns, list[Dependency]]) -> Dat
         fields = itertools.zip_longest(values, [*keys, *slots], fillvalue=nothing)
         return F.struct(F.lit(number).alias("_set"), *(value.alias(name) for value, name in fields))
 
-    entries = spread(df).select(F.inline(F.array(*itertools.starmap(entry, enumerate(by_lhs)))))
+    entries = df.select(F.inline(F.array(*itertools.starmap(entry, enumerate(by_lhs)))))
     varies = [(F.min(slot) != F.max(slot)).alias(slot) for slot in slots]
     groups = entries.groupBy("_set", *keys).agg(*varies)
     broken = F.array(*map(F.count_if, slots))
@@ -178,23 +177,19 @@ def discover_keys(df: DataFrame, max_width: int = 3) -> DataFrame:
 
 def check_keys(df: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     """For each column set: whether it `is_superkey`, and `is_key` if none of its columns can go."""
-    verdicts = check_dependencies(df, _key_candidates(df, candidates)).select("lhs", "n_groups")
-    jobs = [verdicts.collect, spread(df).distinct().count]
-    counts, n_rows = in_parallel(df.sparkSession, lambda job: job(), jobs)
-    n_values = {candidate: dict(counts)[",".join(candidate)] for candidate in candidates}
-
-    narrower = {
-        superkey: set(itertools.combinations(superkey, len(superkey) - 1))
-        for superkey in candidates
-        if n_values[superkey] == n_rows
-    }
+    verdicts = {v.lhs: v for v in check_dependencies(df, _key_candidates(df, candidates)).collect()}
+    n_values = {candidate: verdicts[",".join(candidate)].n_groups for candidate in candidates}
+    superkeys = [candidate for candidate in candidates if verdicts[",".join(candidate)].holds]
+    n_rows = n_values[superkeys[0]] if superkeys else df.distinct().count()
+
+    narrower = {key: set(itertools.combinations(key, len(key) - 1)) for key in superkeys}
     non_empty = sorted(set().union(*narrower.values()) - {()})
     enough = {key for key, _ in _holding(df, _key_candidates(df, non_empty))}
     if n_rows <= 1:
         enough.add(())
     keys = [superkey for superkey, rests in narrower.items() if not rests & enough]
 
-    rows = [(",".join(c), n_values[c], n_rows, c in narrower, c in keys) for c in candidates]
+    rows = [(",".join(c), n_values[c], n_rows, c in superkeys, c in keys) for c in candidates]
     schema = """candidate string, n_values bigint, n_distinct_rows bigint, is_superkey boolean,
         is_key boolean"""
     return literal_table(df.sparkSession, rows, schema)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ from tamis.functions.logic import all_of, filled
 from tamis.operators.dependencies import Columns, Dependency
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranking import keep_first
-from tamis.workspace import materialize, spread
+from tamis.workspace import materialize
 
 # A determinant must repeat in this share of the rows; a nearly unique one determines anything.
 MIN_REPEATS = 0.1
-# Allowance for the error of two estimated distinct counts, each about 1.6%.
-_ESTIMATE_SLACK = 1.1
+# How many differing neighbours a dependency survives the screen with, however few pairs there are.
+_CHANCE_DIFFERENCES = 5
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def decompose(df: DataFrame, max_width: int = 2, tolerance: float = 0.1) -> Deco
     That is Boyce-Codd, and hence third, normal form with respect to the dependencies that have
     up to `max_width` determining columns and are broken by at most `tolerance` of the rows.
     """
-    dimensions, fact_columns = _split(spread(df), max_width, tolerance)
+    dimensions, fact_columns = _split(df, max_width, tolerance)
     judged = df.withColumn("_fits", F.lit(True))
     for dimension in dimensions:
         stored = {name: f"_stored_{name}" for name in dimension.attributes}
@@ -82,7 +84,9 @@ def _split(
     dimensions: list[Dimension] = []
     staying = df.columns
     for width in range(1, max_width + 1):
-        errors = near_dependencies(df.select(*staying), width, tolerance)
+        sets = itertools.combinations(staying, width)
+        determinants = [columns for columns in sets if not (key and set(key) <= set(columns))]
+        errors = near_dependencies(df.select(*staying), determinants, tolerance)
         while best := _best_determinant(errors, staying, key):
             rows = materialize(_usual_values(df, best))
             nested, kept = _split(rows, max_width, tolerance, best.lhs)
@@ -111,76 +115,73 @@ def _usual_values(df: DataFrame, dependency: Dependency) -> DataFrame:
     return keep_first(variants, lhs, [F.desc("_rows"), *map(F.asc_nulls_last, rhs)]).drop("_rows")
 
 
-def near_dependencies(df: DataFrame, width: int, tolerance: float) -> dict[Dependency, float]:
-    """Dependencies of one column on `width` others whose error is at most `tolerance`.
+def near_dependencies(
+    df: DataFrame, determinants: Sequence[Columns], tolerance: float
+) -> dict[Dependency, float]:
+    """The dependencies of single columns on the determinants whose error is at most `tolerance`.
 
     The error is the share of rows that differ from their determinant's most usual value, among
     the rows that could: all with a non-null determinant but the first of each. It must also be
-    at most half of the error without any determinant, which rules out nearly constant columns.
+    under half of the error without any determinant, which rules out nearly constant columns.
     """
-    candidates = _plausible(df, width, tolerance)
+    candidates = _plausible(df, determinants, tolerance) if determinants else []
     if not candidates:
         return {}
     errors = _errors(df, [*candidates, *{Dependency((), rhs) for _, rhs in candidates}])
     return {
-        found: errors[found]
-        for found in candidates
-        if errors[found] <= tolerance and errors[found] < errors[Dependency((), found.rhs)] / 2
+        found: error
+        for found, error in errors.items()
+        if error <= tolerance and error < errors[Dependency((), found.rhs)] / 2
     }
 
 
-def _plausible(df: DataFrame, width: int, tolerance: float) -> list[Dependency]:
-    """Screen all candidates with distinct-count sketches, in one pass that groups nothing.
+def _plausible(df: DataFrame, determinants: Sequence[Columns], tolerance: float) -> list[Dependency]:
+    """Screen all candidates in one scan without a shuffle.
 
-    Every value combination that a column adds to its determinant takes a differing row.
+    Each Arrow batch is sorted by a determinant, and neighbours that share it but are not copies
+    are compared. A stray row differs from two neighbours, so three times the tolerance is ample.
     """
-    if len(df.columns) <= width:
-        return []
-    determinants = list(itertools.combinations(df.columns, width))
-    extended = list(itertools.combinations(df.columns, width + 1))
-    hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in df.columns))
-    sets = {columns: f"_set_{number}" for number, columns in enumerate(determinants + extended)}
-    values = [F.when(filled(*s), F.xxhash64(*s)).alias(name) for s, name in sets.items()]
-    sizes = [F.array(F.count(s), F.hll_sketch_estimate(F.hll_sketch_agg(s))) for s in sets.values()]
-    found = dict(zip(sets, hashed.select(*values).agg(*sizes).first()))
-
-    def is_plausible(lhs: Columns, both: Columns) -> bool:
-        (n_rows, n_groups), (_, n_values) = found[lhs], found[both]
-        repeats = n_rows - n_groups
-        allowed = _ESTIMATE_SLACK * (n_groups + tolerance * repeats)
-        return repeats > MIN_REPEATS * n_rows and n_values <= allowed
-
-    return [
-        Dependency(lhs, tuple(name for name in both if name not in lhs))
-        for both in extended
-        for lhs in itertools.combinations(both, width)
-        if is_plausible(lhs, both)
-    ]
-
-
-def _digests(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
-    """One narrow `index, lhs, rhs` row per row and dependency whose determinant is not null."""
-    sides = sorted({side for dependency in dependencies for side in dependency})
-    hashed = df.select(
-        F.array(*map(digest, sides)).alias("digests"),
-        F.array(*(filled(*side) for side in sides)).alias("filled"),
-    )
-    places = [[sides.index(lhs), sides.index(rhs)] for lhs, rhs in dependencies]
-    left, right = F.col("sides")[0], F.col("sides")[1]
-    return (
-        hashed.select("*", F.posexplode(F.lit(places)).alias("index", "sides"))
-        .where(F.get("filled", left))
-        .select("index", F.get("digests", left).alias("lhs"), F.get("digests", right).alias("rhs"))
-    )
+    names = df.columns
+    places = [[names.index(name) for name in lhs] for lhs in determinants]
+
+    def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, differing = np.zeros((2, len(places), len(names)), np.int64)
+        for batch in batches:
+            rows = np.column_stack([column.fill_null(0) for column in batch.columns])
+            for number, lhs in enumerate(places):
+                known = rows[rows[:, lhs].all(axis=1)]
+                differs = np.diff(known[np.lexsort(known[:, lhs].T)], axis=0) != 0
+                differs = differs[differs.any(axis=1) & ~differs[:, lhs].any(axis=1)]
+                pairs[number] += len(differs)
+                differing[number] += differs.sum(axis=0)
+        tallies = [np.arange(pairs.size), pairs.ravel(), differing.ravel()]
+        yield pa.record_batch(tallies, names=["cell", "pairs", "differing"])
+
+    hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in names))
+    tallies = hashed.mapInArrow(compare_neighbours, "cell bigint, pairs bigint, differing bigint")
+    passes = F.sum("differing") <= 3 * tolerance * F.sum("pairs") + _CHANCE_DIFFERENCES
+    passed = tallies.groupBy("cell").agg(passes.alias("passes")).where("passes").collect()
+    cells = [Dependency(lhs, (name,)) for lhs in determinants for name in names]
+    return [cells[n] for n, _ in sorted(passed) if cells[n].rhs[0] not in cells[n].lhs]
 
 
 def _errors(df: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, float]:
-    variants = _digests(df, dependencies).groupBy("index", "lhs", "rhs").count()
+    """The error over the whole table of each dependency whose determinant repeats often enough."""
+    entries = [
+        F.struct(
+            F.lit(index).alias("index"),
+            F.when(filled(*lhs), digest(lhs)).alias("lhs"),
+            digest(rhs).alias("rhs"),
+        )
+        for index, (lhs, rhs) in enumerate(dependencies)
+    ]
+    variants = df.select(F.inline(F.array(*entries))).dropna().groupBy("index", "lhs", "rhs").count()
     groups = variants.groupBy("index", "lhs").agg(
         F.sum("count").alias("rows"), F.max("count").alias("usual")
     )
-    error = F.try_divide(F.sum(F.col("rows") - F.col("usual")), F.sum(F.col("rows") - 1))
-    errors = groups.groupBy("index").agg(F.coalesce(error, F.lit(1.0)))
+    strays, repeats = F.sum(F.col("rows") - F.col("usual")), F.sum(F.col("rows") - 1)
+    error = F.when(repeats >= MIN_REPEATS * F.sum("rows"), F.try_divide(strays, repeats))
+    errors = groups.groupBy("index").agg(error.alias("error")).dropna()
     return {dependencies[index]: error for index, error in errors.collect()}
 
 

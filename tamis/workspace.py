@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StructField
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SPLIT_BYTES = 128 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -87,18 +88,19 @@ def _field_bytes(field: StructField) -> Column | int:
     return 8 + F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a few small files out to all cores ahead of heavy per-row work.
 
-    A scan that has a file per core, or more splits than cores, is left as it is, so this never
-    shuffles more than a split per core. A stream is always dealt out: a batch may be one file.
+    Input that has a file or a full split for every core is left as it is, so this never shuffles
+    much. A stream is always dealt out, since any of its batches may be a single file.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or (
-        0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    ):
-        return scan.repartition(cores)
-    return scan
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores)
+    if not 0 < len(df.inputFiles()) < cores:
+        return df
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if estimated_bytes < cores * _SPLIT_BYTES else df
 
 
 def in_parallel(
