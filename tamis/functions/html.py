@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -24,6 +26,7 @@ IMPLIED_ENDS = {
 }
 # Unicode white space; Python's \s also takes the four information separators.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 
 
 class _PageReader(HTMLParser):
@@ -121,11 +124,20 @@ _LINKS = rf"""(?isx) < (?:
 
 
 def raw_link_targets(markup: Column | str) -> Column:
-    """The distinct `href` values of a page's `a` elements as written, quotes and all."""
-    return F.array_except(F.regexp_extract_all(markup, F.lit(_LINKS), 2), F.lit([""]))
+    """The `href` values of a page's `a` elements, without quotes but with entities as written."""
 
+    def unquoted(value: Column) -> Column:
+        inner = F.substr(value, F.lit(2), F.length(value) - 2)
+        return F.when(F.substring(value, 1, 1).isin('"', "'"), inner).otherwise(value)
 
-def unquoted(raw_value: Column) -> Column:
-    """An attribute value without its quotes."""
-    inner = F.substr(raw_value, F.lit(2), F.length(raw_value) - 2)
-    return F.when(F.substring(raw_value, 1, 1).isin('"', "'"), inner).otherwise(raw_value)
+    found = F.regexp_extract_all(markup, F.lit(_LINKS), 2)
+    return F.transform(F.array_except(found, F.lit([""])), unquoted)
+
+
+def decode_attribute(value: str) -> str:
+    """Decode entities by the rule for attributes, which leaves the `&copy=2` of a url alone."""
+
+    def decode(found: re.Match) -> str:
+        return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+
+    return _ENTITY.sub(decode, value)

@@ -68,32 +68,33 @@ def _salted_join(
 
 
 def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Hashes of the keys that exceed a quarter of a task's fair share, with their salt counts.
+    """The `_hot` keys, which exceed a quarter of a task's fair share, and their `_salts`.
 
     There can be at most four such keys per shuffle partition, which bounds their broadcast.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
-    counts, totals = materialize_with(counts, rows=F.sum("count"), largest=F.max("count"))
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts, totals = materialize_with(counts, rows=F.sum("_rows"), largest=F.max("_rows"))
     share = (totals["rows"] or 0) // (4 * tasks) + 1
     if (totals["largest"] or 0) <= share:
         return None
-    hot = counts.where(F.col("count") > share)
-    return hot.select("_hot_key", F.ceil(F.col("count") / share).alias("_salts"))
+    hot = counts.where(F.col("_rows") > share)
+    return hot.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("_rows") / share).alias("_salts"))
 
 
 def _salt(
     dealt: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's rows of one side over its salts and copy the other side's to each."""
+    # Null never matches, but an outer join still sends all its rows to one task.
+    is_hot = all_of(F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys)
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn(salt, value).drop(*hot.columns)
+        return side.join(F.broadcast(hot), is_hot, "left").withColumn(salt, value).drop(*hot.columns)
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates identical rows. Unlike a random salt it is the same on a retry.
-    draw = F.xxhash64(F.spark_partition_id(), *dealt.columns)
+    # The partition number separates identical rows. Unlike a random salt it survives a retry.
+    draw = F.xxhash64(F.spark_partition_id(), "*")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(dealt, F.pmod(draw, salts)), salted(copied, every_salt)
 

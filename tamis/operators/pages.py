@@ -1,21 +1,24 @@
-"""Turning stored HTML pages into rows. Nothing is fetched, and no page body is shuffled by key."""
+"""Turning stored HTML and JSON into rows. Nothing is fetched, and no body is shuffled by key."""
 
 from __future__ import annotations
 
-import html
 from collections.abc import Callable, Iterable, Sequence
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.html import find, parse_page, text_of
+from tamis.functions.html import decode_attribute, find, parse_page, raw_link_targets, text_of
+from tamis.functions.json import parse_json
+from tamis.operators.columns import with_columns_once
 from tamis.workspace import spread
 
 Record = Sequence[str | None]
 Extractor = Callable[[Element], Iterable[Record]]
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _extract(pages: DataFrame, markup: str, extractor: Extractor, number: str) -> DataFrame:
     """One row per record that `extractor` finds, numbered from 1 and held in the array `_texts`."""
@@ -57,13 +60,31 @@ def table_cells(pages: DataFrame, markup: str) -> DataFrame:
     return cells.drop("_texts").withColumn("col_no", F.col("col_no") + 1)
 
 
-def decode_entities(text: Column) -> Column:
-    """The text with HTML entities decoded. Only values that hold an `&` travel to Python."""
+def with_link_targets(pages: DataFrame, markup: str, name: str) -> DataFrame:
+    """Replace each page by the array of its `href` values, with entities decoded.
+
+    They are found in the JVM. Only the few that hold an `&` travel to Python.
+    """
+
+    @F.arrow_udf("array<string>")
+    def decode(lists: pa.Array) -> pa.Array:
+        decoded = pa.array(map(decode_attribute, lists.values.to_pylist()), pa.string())
+        return pa.ListArray.from_arrays(lists.offsets, decoded)
 
-    @F.arrow_udf("string")
-    def unescape(values: pa.Array) -> pa.Array:
-        distinct = values.dictionary_encode()
-        decoded = [html.unescape(value) for value in distinct.dictionary.to_pylist()]
-        return pa.array(decoded, pa.string()).take(distinct.indices)
+    written = with_columns_once(spread(pages), {name: raw_link_targets(markup)}).drop(markup)
+    plain = F.filter(name, lambda target: ~target.contains("&"))
+    encoded = F.filter(name, lambda target: target.contains("&"))
+    return written.withColumn(name, F.concat(plain, decode(encoded)))
 
-    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)
+
+def with_json(responses: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
+    """The responses that are wholly valid JSON of `data_type`, with that value in place of text.
+
+    JSON lets a name repeat within an object, which variants refuse by default. Unless the session
+    has chosen otherwise, it is set to let the last one count.
+    """
+    settings = responses.sparkSession.conf
+    if settings.get(_REPEATED_NAMES, None) is None:
+        settings.set(_REPEATED_NAMES, "true")
+    parsed = with_columns_once(spread(responses), {name: parse_json(text, data_type)})
+    return parsed.where(F.col(name).isNotNull()).drop(text)

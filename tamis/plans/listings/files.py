@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.sources.delimited import read_multiline_csv
-from tamis.sources.tables import SCHEMAS, read_table
+from tamis.sources.tables import SCHEMAS, read_table, write_table
 
 
 def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
@@ -15,5 +15,5 @@ def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_listing_export(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
     """Store an export as the new `listings` table of a data folder, and read that table back."""
-    read_listing_export(spark, path).write.parquet(f"{data_dir}/listings.parquet")
+    write_table(read_listing_export(spark, path), data_dir, "listings")
     return read_table(spark, data_dir, "listings")

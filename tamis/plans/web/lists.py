@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.geo import distance_km, is_point
-from tamis.functions.json import json_number, parse_json
+from tamis.functions.json import json_number
 from tamis.functions.numbers import rate
 from tamis.functions.text import before_footnote, split_field, without
-from tamis.operators.columns import with_columns_once
 from tamis.operators.joins import balanced_join
-from tamis.operators.pages import table_cells
+from tamis.operators.pages import table_cells, with_json
 from tamis.operators.ranking import keep_first
 from tamis.plans.web.responses import latest, successful
-from tamis.workspace import spread
 
 
 def list_cells(fetches: DataFrame, *kinds: str) -> DataFrame:
@@ -40,9 +38,7 @@ def _stars_per_user(fetches: DataFrame, host_url: str) -> DataFrame:
         F.lit(0.0),
         lambda total, repo: total + F.zeroifnull(json_number(repo, "$.stargazers_count")),
     )
-    responses = spread(successful(fetches, "repos"))
-    parsed = with_columns_once(responses, {"repos": parse_json("body", "array<variant>")})
-    pages = parsed.where("repos IS NOT NULL").select(
+    pages = with_json(successful(fetches, "repos"), "body", "array<variant>", "repos").select(
         "url", "fetched_at", "fetch_id", F.size("repos").alias("n_repos"), stars.alias("stars")
     )
     per_user = latest(pages).groupBy(handle.alias("handle"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.json import is_json_object, json_array, json_number, json_string, parse_json
+from tamis.functions.json import is_json_object, json_array, json_number, json_string
 from tamis.operators.columns import with_columns_once
+from tamis.operators.pages import with_json
 from tamis.operators.ranking import keep_first, with_position
 from tamis.sources.tables import literal_table
-from tamis.workspace import materialize, spread
+from tamis.workspace import materialize
 
 ZERO_CELSIUS = 273.15
 RATES_SCHEMA = "currency string, per_eur double, fetch_id bigint"
@@ -25,13 +26,12 @@ def latest(fetches: DataFrame, key: str = "url") -> DataFrame:
     return keep_first(fetches, [key], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
-def _members(responses: DataFrame, members: Column) -> DataFrame:
+def _members(responses: DataFrame, members: str) -> DataFrame:
     """One `name, value` row per response and entry of a map; of a repeated name the last counts."""
-    names = F.map_keys("members")
+    names = F.map_keys(members)
     repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
-    parsed = with_columns_once(spread(responses), {"members": members})
-    entries = parsed.select("fetch_id", "fetched_at", "members", repeated.alias("repeated")).select(
-        "*", F.posexplode("members").alias("entry", "name", "value")
+    entries = responses.withColumn("repeated", repeated).select(
+        "*", F.posexplode(members).alias("entry", "name", "value")
     )
     later = F.slice("repeated", F.col("entry") + 2, F.size("repeated"))
     is_last = F.col("repeated").isNull() | ~F.array_contains(later, F.col("name"))
@@ -43,8 +43,8 @@ def latest_rates(fetches: DataFrame) -> DataFrame:
 
     A currency that the newest response lacks keeps its earlier rate. The euro is always 1.
     """
-    rates = parse_json("body", "struct<rates: map<string, variant>>")["rates"]
-    members = _members(successful(fetches, "rates"), rates)
+    shape = "struct<rates: map<string, variant>>"
+    members = _members(with_json(successful(fetches, "rates"), "body", shape, "sent"), "sent.rates")
     quotes = with_columns_once(members, {"per_eur": json_number(F.col("value"))})
     current = latest(quotes.drop("value").where("per_eur > 0 AND name != 'EUR'"), "name")
     euro = literal_table(fetches.sparkSession, [("EUR", 1.0, None)], RATES_SCHEMA)
@@ -53,9 +53,9 @@ def latest_rates(fetches: DataFrame) -> DataFrame:
 
 def _forecasts(fetches: DataFrame) -> DataFrame:
     """One row per weather response and city, with its `readings` in the order they were sent."""
-    members = _members(successful(fetches, "weather"), parse_json("body", "map<string, variant>"))
+    responses = with_json(successful(fetches, "weather"), "body", "map<string, variant>", "cities")
     forecast = F.col("value")
-    return members.where(is_json_object(forecast)).select(
+    return _members(responses, "cities").where(is_json_object(forecast)).select(
         "fetch_id",
         F.col("name").alias("city"),
         json_string(forecast, "$.metadata.country").alias("country"),

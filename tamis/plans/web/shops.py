@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.html import after_label, find, find_all, text_of
-from tamis.functions.json import json_string, parse_json
+from tamis.functions.json import json_string
 from tamis.functions.numbers import euros, plain_integer, quantity, rate
 from tamis.functions.text import matches
 from tamis.operators.joins import balanced_join
-from tamis.operators.pages import Record, extract_records
+from tamis.operators.pages import Record, extract_records, with_json
 from tamis.plans.web.responses import latest, successful
 
 BEER_COLUMNS = ["name", "price", "volume_cl", "rating", "ebc_pct"]
@@ -83,8 +83,9 @@ def extract_beers(fetches: DataFrame) -> DataFrame:
 
 def resolve_beer_lists(fetches: DataFrame, shop_url: str) -> DataFrame:
     """Every item of every search response, with the record of its latest stored product page."""
-    items = parse_json("body", "struct<items: array<variant>>")["items"]
-    listed = successful(fetches, "beer_list").select("fetch_id", F.posexplode(items)).select(
+    shape = "struct<items: array<variant>>"
+    responses = with_json(successful(fetches, "beer_list"), "body", shape, "sent")
+    listed = responses.select("fetch_id", F.posexplode("sent.items")).select(
         "fetch_id",
         (F.col("pos") + 1).alias("item_no"),
         F.concat(F.lit(shop_url), json_string(F.col("col"), "$.contentReference")).alias("url"),

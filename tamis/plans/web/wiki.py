@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.html import raw_link_targets, unquoted
-from tamis.operators.columns import with_columns_once
 from tamis.operators.graphs import hops_from, hops_to
-from tamis.operators.pages import decode_entities
+from tamis.operators.pages import with_link_targets
 from tamis.plans.web.responses import latest, successful
 from tamis.sources.tables import literal_table
-from tamis.workspace import spread
 
 ARTICLE_PATH = "/wiki/"
 
@@ -24,14 +21,12 @@ def article_links(fetches: DataFrame, site_url: str) -> DataFrame:
     A relative link with a colon leads to a category or another special page and is left out.
     Pages are reduced to their link targets before the only shuffle.
     """
-    pages = spread(successful(fetches, "wiki").select("url", "fetched_at", "fetch_id", "body"))
-    versions = pages.withColumn("targets", raw_link_targets("body")).drop("body")
-    written = latest(versions).select(F.col("url").alias("src"), F.explode("targets").alias("raw"))
-    decoded = with_columns_once(written, {"href": decode_entities(unquoted(F.col("raw")))})
+    pages = successful(fetches, "wiki").select("url", "fetched_at", "fetch_id", "body")
+    current = latest(with_link_targets(pages, "body", "targets"))
     href = F.col("href")
     is_relative = href.startswith(ARTICLE_PATH) & ~href.contains(":")
     dst = F.when(is_relative, F.concat(F.lit(site_url), href)).otherwise(href)
-    links = decoded.select("src", dst.alias("dst"))
+    links = current.withColumn("href", F.explode("targets")).select("url", dst).toDF("src", "dst")
     return links.where(F.col("dst").startswith(site_url + ARTICLE_PATH)).distinct()
 
 

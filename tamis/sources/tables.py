@@ -67,6 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Store rows as a raw table that does not exist yet."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few given rows as a DataFrame whose size the planner knows."""
     fields = StructType.fromDDL(schema)

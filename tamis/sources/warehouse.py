@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamis.sources.filesystem import absolute
 from tamis.sources.tables import literal_table
 from tamis.workspace import fresh_path, unique_name
 
@@ -25,8 +26,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(folder)}")
-        self.folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self.folder = absolute(spark, folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(self.folder)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:

@@ -9,12 +9,17 @@ from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
+import hypothesis
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.sources.tables import SCHEMAS, literal_table
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FEW_EXAMPLES = hypothesis.settings(max_examples=6, deadline=None, derandomize=True, database=None)
+
 
 def data_dir(scale: str) -> str:
     """The folder of raw tables at a scale such as `sf0.01`."""
@@ -76,6 +81,17 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
         assert_rows(df, result.fetchall())
 
 
+def great_circle_km(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
+    """The distance between two points, from the straight line through the Earth between them."""
+
+    def on_unit_sphere(lat: float, lon: float) -> tuple[float, float, float]:
+        lat, lon = math.radians(lat), math.radians(lon)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(on_unit_sphere(lat_a, lon_a), on_unit_sphere(lat_b, lon_b))
+    return 2 * 6371 * math.asin(chord / 2)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as `explain` prints it."""
     return df._jdf.queryExecution().executedPlan().toString()
