@@ -6,20 +6,46 @@ once for the fitting rows and once for the validation rows; a smaller vocabulary
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamis.workspace import in_parallel
+
 # The widest problem whose moments are held as one matrix, as in Spark's own normal solver.
 MAX_FEATURES = 4096
+_OVER_RELAXATION = 1.7
+
+
+def validation_errors(
+    fitting: DataFrame,
+    validation: DataFrame,
+    feature_sets: Sequence[Sequence[int]],
+    settings: Sequence[tuple[float, float]],
+) -> list[list[float]]:
+    """Per set of vector entries, the error of each `(l1_share, penalty)`; a task solves each set."""
+    spark = fitting.sparkSession
+    shared = spark.sparkContext.broadcast(in_parallel(spark, _second_moments, [fitting, validation]))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                errors = _errors_from_moments(*shared.value, feature_sets[number], settings)
+                yield pa.record_batch({"id": [number], "errors": [errors]})
 
+    numbers = spark.range(len(feature_sets), numPartitions=len(feature_sets))
+    solved = numbers.mapInArrow(solve, "id bigint, errors array<double>").collect()
+    shared.unpersist()
+    return [errors for _, errors in sorted(solved)]
 
-def second_moments(rows: DataFrame) -> np.ndarray:
+
+def _second_moments(rows: DataFrame) -> np.ndarray:
     """The mean outer product of `features`, `label` and a constant 1, in that order."""
     assembler = VectorAssembler(inputCols=["features", "label", "one"], outputCol="row")
     vectors = assembler.transform(rows.withColumn("one", F.lit(1.0))).select("row")
@@ -27,7 +53,7 @@ def second_moments(rows: DataFrame) -> np.ndarray:
     return sums / sums[-1, -1]
 
 
-def validation_errors(
+def _errors_from_moments(
     fitting: np.ndarray,
     validation: np.ndarray,
     features: Sequence[int],
@@ -66,7 +92,7 @@ def _minimize(
     with_label: np.ndarray,
     l1: np.ndarray,
     l2: np.ndarray,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_steps: int = 5000,
 ) -> np.ndarray:
     """One coefficient column per penalty, by alternating directions (Boyd et al., 2011)."""
@@ -76,7 +102,7 @@ def _minimize(
     sparse = gap = np.zeros_like(inverse)
     for _ in range(max_steps):
         smooth = basis @ (inverse * (basis.T @ (with_label[:, None] + pull * (sparse - gap))))
-        previous, wanted = sparse, smooth + gap
+        previous, wanted = sparse, sparse + _OVER_RELAXATION * (smooth - sparse) + gap
         gap = np.clip(wanted, -l1 / pull, l1 / pull)
         sparse = wanted - gap
         if max(np.abs(sparse - previous).max(), np.abs(sparse - smooth).max()) < tolerance:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.joins import balanced_join
-from tamis.workspace import materialize, materialize_with, measure
+from tamis.workspace import as_table, materialize, materialize_with, measure
+
+_PASSES_PER_TABLE = 9
 
 
 def hops_from(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:
@@ -72,10 +76,16 @@ def _trace_roots(nodes: DataFrame) -> DataFrame:
         is_root.alias("rooted"),
     )
     rooted, pending = pointers.where("rooted"), pointers.where("NOT rooted")
-    while True:
+    for number in itertools.count(1):
+        if number % _PASSES_PER_TABLE == 0:
+            # Checkpoints keep their size estimate, which every self-join squares until mere
+            # arithmetic on it takes minutes.
+            pointers = as_table(rooted.union(pending))
+            rooted, pending = pointers.where("rooted"), pointers.where("NOT rooted")
         targets = rooted.union(pending).select(
             F.col("id").alias("above"), F.struct("above", "steps", "rooted").alias("target")
         )
+        # Both sides are plain shuffles and targets are unique, so Spark splits a hot one itself.
         moved = pending.join(targets, "above").select(
             "id",
             "children",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.logic import all_of
 from tamis.workspace import Measured, materialize_with, measure
 
+# The most uncompressed bytes that a measured join side may have and still be broadcast.
+BROADCAST_SETTING = "spark.tamis.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
 
 def balanced_join(
     left: DataFrame,
@@ -21,8 +24,8 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equal keys and an optional further condition, keeping the left key columns.
 
-    The right side is materialized and measured. Within the session's broadcast threshold it is
-    broadcast, and the left side is not shuffled at all. Beyond it, hot keys are salted.
+    The right side is materialized and measured. Up to `spark.tamis.broadcastBytes` it is
+    broadcast, and the left side is not shuffled at all. Beyond that, hot keys are salted.
     Spark's own skew handling is not enough here: it leaves out joins whose other side is an
     aggregate on the same key, and it does not see that a key multiplies rows.
 
@@ -32,17 +35,12 @@ def balanced_join(
         raise ValueError(f"A {how} join cannot be balanced by copying right rows.")
     keys = [on] if isinstance(on, str) else list(on)
     right = measure(right)
-    if right.n_bytes <= _broadcast_threshold(left.sparkSession):
+    limit = left.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    if right.n_bytes <= int(limit):
         return _join(left, F.broadcast(right.rows), keys, how, where)
     return _salted_join(left, right.rows, keys, how, where)
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None
 ) -> DataFrame:
@@ -70,16 +68,24 @@ def _salted_join(
 def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame | None:
     """The `_hot` keys, which exceed a quarter of a task's fair share, and their `_salts`.
 
-    There can be at most four such keys per shuffle partition, which bounds their broadcast.
+    There can be at most four such keys per shuffle partition. So they are all among that many
+    most frequent keys, and their broadcast is bounded.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    counts, totals = materialize_with(counts, rows=F.sum("_rows"), largest=F.max("_rows"))
-    share = (totals["rows"] or 0) // (4 * tasks) + 1
-    if (totals["largest"] or 0) <= share:
+    most = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_key, rows = F.col("_is_key"), F.col("_rows")
+    counts = df.groupingSets([keys, []], *keys).agg(
+        (F.grouping_id() == 0).alias("_is_key"), F.count("*").alias("_rows")
+    )
+    frequent, found = materialize_with(
+        counts.orderBy(rows.desc()).limit(most + 1),
+        total=F.max(rows),
+        largest=F.max(F.when(is_key, rows)),
+    )
+    share = (found["total"] or 0) // most + 1
+    if (found["largest"] or 0) <= share:
         return None
-    hot = counts.where(F.col("_rows") > share)
-    return hot.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("_rows") / share).alias("_salts"))
+    hot = frequent.where(is_key & (rows > share))
+    return hot.select(F.struct(*keys).alias("_hot"), F.ceil(rows / share).alias("_salts"))
 
 
 def _salt(

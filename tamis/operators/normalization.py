@@ -7,6 +7,7 @@ if nearly all rows follow it, and the rows that do not are kept whole in an exce
 from __future__ import annotations
 
 import itertools
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -124,10 +125,11 @@ def near_dependencies(
     the rows that could: all with a non-null determinant but the first of each. It must also be
     under half of the error without any determinant, which rules out nearly constant columns.
     """
-    candidates = _plausible(df, determinants, tolerance) if determinants else []
+    hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in df.columns))
+    candidates = _plausible(hashed, determinants, tolerance) if determinants else []
     if not candidates:
         return {}
-    errors = _errors(df, [*candidates, *{Dependency((), rhs) for _, rhs in candidates}])
+    errors = _errors(hashed, [*candidates, *{Dependency((), rhs) for _, rhs in candidates}])
     return {
         found: error
         for found, error in errors.items()
@@ -135,13 +137,15 @@ def near_dependencies(
     }
 
 
-def _plausible(df: DataFrame, determinants: Sequence[Columns], tolerance: float) -> list[Dependency]:
+def _plausible(
+    hashed: DataFrame, determinants: Sequence[Columns], tolerance: float
+) -> list[Dependency]:
     """Screen all candidates in one scan without a shuffle.
 
     Each Arrow batch is sorted by a determinant, and neighbours that share it but are not copies
     are compared. A stray row differs from two neighbours, so three times the tolerance is ample.
     """
-    names = df.columns
+    names = hashed.columns
     places = [[names.index(name) for name in lhs] for lhs in determinants]
 
     def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +161,6 @@ def _plausible(df: DataFrame, determinants: Sequence[Columns], tolerance: float)
         tallies = [np.arange(pairs.size), pairs.ravel(), differing.ravel()]
         yield pa.record_batch(tallies, names=["cell", "pairs", "differing"])
 
-    hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in names))
     tallies = hashed.mapInArrow(compare_neighbours, "cell bigint, pairs bigint, differing bigint")
     passes = F.sum("differing") <= 3 * tolerance * F.sum("pairs") + _CHANCE_DIFFERENCES
     passed = tallies.groupBy("cell").agg(passes.alias("passes")).where("passes").collect()
@@ -165,17 +168,26 @@ def _plausible(df: DataFrame, determinants: Sequence[Columns], tolerance: float)
     return [cells[n] for n, _ in sorted(passed) if cells[n].rhs[0] not in cells[n].lhs]
 
 
-def _errors(df: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, float]:
-    """The error over the whole table of each dependency whose determinant repeats often enough."""
-    entries = [
-        F.struct(
-            F.lit(index).alias("index"),
-            F.when(filled(*lhs), digest(lhs)).alias("lhs"),
-            digest(rhs).alias("rhs"),
-        )
-        for index, (lhs, rhs) in enumerate(dependencies)
+def _errors(hashed: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, float]:
+    """The error over the whole table of each dependency whose determinant repeats often enough.
+
+    Dependencies are given as places in an array of a row's values, so the plan stays small however
+    many there are. Shorter determinants are padded with the place of a constant.
+    """
+    names, width = hashed.columns, max(len(lhs) for lhs, _ in dependencies)
+    places = [
+        [*map(names.index, rhs + lhs), *[len(names)] * (width - len(lhs))]
+        for lhs, rhs in dependencies
     ]
-    variants = df.select(F.inline(F.array(*entries))).dropna().groupBy("index", "lhs", "rhs").count()
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"))
+    rows = hashed.select(F.array(*names, F.lit(0)).alias("values"))
+    rhs, *lhs = (F.get("values", F.get("places", n)) for n in range(width + 1))
+    variants = (
+        rows.select("values", listed.alias("index", "places"))
+        .where(all_of(value.isNotNull() for value in lhs))
+        .groupBy("index", F.xxhash64(*lhs).alias("lhs"), rhs)
+        .count()
+    )
     groups = variants.groupBy("index", "lhs").agg(
         F.sum("count").alias("rows"), F.max("count").alias("usual")
     )

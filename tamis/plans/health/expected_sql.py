@@ -24,9 +24,10 @@ def _correlations(rows: str, columns: list[str]) -> str:
     return f"WITH measured AS MATERIALIZED ({rows}) {' UNION ALL '.join(cells)}"
 
 
-_REGIONAL = f"""
+_REGIONAL = rf"""
 codes AS (
     SELECT try_cast(code AS INT) AS id, region FROM {lookup("region_codes.csv", "code", "region")}
+    WHERE regexp_full_match(code, ' *[+-]?\d+ *')
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1
 ), renamed AS (SELECT name, region FROM {dictionary("region_names.csv", "name", "region")}),
 inhabitants AS (

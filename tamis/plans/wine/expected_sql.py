@@ -141,6 +141,13 @@ FROM client JOIN (SELECT nb, list(nv) AS bought FROM vente GROUP BY nb) USING (n
 WHERE list_has_all(bought, (SELECT wines FROM wanted))
 """
 
+VINTAGE_WINES = f"""
+WITH {WINE_TABLES}
+SELECT nv, cru, degre,
+       row_number() OVER (ORDER BY nv, cru NULLS FIRST, degre NULLS FIRST) AS position
+FROM vin WHERE mill = 1980
+"""
+
 VINTAGE_PURCHASES = f"""
 WITH {WINE_TABLES}
 SELECT nv, cru, degre, nb, dates, lieu, qte FROM vin LEFT JOIN vente USING (nv) WHERE mill = 1980

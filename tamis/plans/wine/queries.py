@@ -135,6 +135,12 @@ def buyers_all_vintage(spark: SparkSession, data_dir: str, vintage: int = VINTAG
     return questions.bought_all(wine_tables(spark, data_dir), vintage)
 
 
+def vintage_wines(spark: SparkSession, data_dir: str, vintage: int = VINTAGE) -> DataFrame:
+    """The wines of a vintage, with their `position` in the order of their numbers."""
+    wines = questions.wines_of_vintage(wine_tables(spark, data_dir), vintage)
+    return with_position(wines, ["nv", "cru", "degre"])
+
+
 def vintage_purchases(spark: SparkSession, data_dir: str, vintage: int = VINTAGE) -> DataFrame:
     """Every wine of a vintage with each purchase of it."""
     return questions.vintage_sales(wine_tables(spark, data_dir), vintage)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.constraints import Tables
-from tamis.operators.joins import natural_join, parents_with_children
+from tamis.operators.joins import natural_join, not_in, parents_with_children
 from tamis.operators.relational import divide, keys_with_all, only_matching
 
 
@@ -70,7 +70,7 @@ def bought_some(tables: Tables, vintage: int) -> DataFrame:
 
 def bought_none(tables: Tables, vintage: int) -> DataFrame:
     """Clients who bought no wine of a vintage, or nothing at all."""
-    return _client_names(tables).join(_vintage_buyers(tables, vintage), "nb", "left_anti")
+    return not_in(_client_names(tables), _vintage_buyers(tables, vintage), "nb")
 
 
 def bought_only(tables: Tables, vintage: int) -> DataFrame:

@@ -58,6 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """`materialize` as Parquet files, whose true size replaces the planner's estimate."""
+    path = fresh_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also evaluating the aggregates in `totals` during the same pass."""
     observation = Observation()

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tamis.operators.joins import BROADCAST_SETTING
 from tamis.sources.tables import SCHEMAS, literal_table
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 FEW_EXAMPLES = hypothesis.settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -100,11 +101,14 @@ def physical_plan(df: DataFrame) -> str:
 @contextlib.contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

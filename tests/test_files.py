@@ -18,7 +18,7 @@ from tamis.sources.quoted_lines import strip_doubled_quotes
 from tests.support import MANY_PARTITIONS, assert_rows, settings
 
 TINY_SPLITS = {**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "400"}
-AWKWARD = ['say "hi"', '"', '""', "a,b", "one\ntwo\n\n", "back\\", '\\"', " pad ", "NA", "#1", "é😀"]
+AWKWARD = ['say "hi"', '"', '""', "a,\0b", "one\ntwo\n\n", "back\\", '\\"', " pad ", "NA", "#1", "é😀"]
 
 
 def _parts(folder: Path) -> list[str]:
@@ -81,6 +81,12 @@ def test_code_page_files_keep_accents_signs_and_zeros(spark, tmp_path):
         read_csv(spark, str(tmp_path), "x string", encoding="utf-16")
 
 
+@pytest.mark.parametrize("read", [read_csv, read_multiline_csv])
+def test_declared_columns_are_found_in_a_wider_export(spark, tmp_path, read):
+    (tmp_path / "wide.csv").write_text("url,CODE,note,id\nu,01,n,7\n")
+    assert_rows(read(spark, str(tmp_path), "id int, code string"), [(7, "01")])
+
+
 def test_row_numbers_follow_the_files_across_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20, 700)))

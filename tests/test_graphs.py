@@ -31,7 +31,7 @@ def test_distances_to_a_target(spark):
 
 def test_tree_sizes_with_a_deep_chain_cycles_and_orphans(spark):
     draw = random.Random(3)
-    parents = {0: None, **{n: n - 1 for n in range(1, 300)}}
+    parents = {-1000: None, **{n: n - 1 for n in range(-999, 300)}}
     parents |= {n: draw.choice([None, 300, draw.randrange(300, n)]) for n in range(301, 700)}
     parents |= {300: None, 900: 901, 901: 902, 902: 900, 903: 902, 910: 910, 920: 999, 921: 920}
 

@@ -25,7 +25,7 @@ def test_keys_of_different_integer_types_still_meet(spark, either_join):
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     left, right = spark.range(100), spark.range(100).withColumn("text", F.repeat(F.lit("x"), 100))
     assert "BroadcastHashJoin" in physical_plan(joins.balanced_join(left, right, "id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+    with settings(spark, {joins.BROADCAST_SETTING: "4096"}):
         assert "SortMergeJoin" in physical_plan(joins.balanced_join(left, right, "id"))
 
 
