@@ -29,9 +29,10 @@ def validation_errors(
     feature_sets: Sequence[Sequence[int]],
     settings: Sequence[tuple[float, float]],
 ) -> list[list[float]]:
-    """Per set of vector entries, the error of each `(l1_share, penalty)`; a task solves each set."""
+    """Per set of vector entries, the error of each `(l1_share, penalty)`, one set per task."""
     spark = fitting.sparkSession
-    shared = spark.sparkContext.broadcast(in_parallel(spark, _second_moments, [fitting, validation]))
+    moments = in_parallel(spark, _second_moments, [fitting, validation])
+    shared = spark.sparkContext.broadcast(moments)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,8 +39,8 @@ class ForeignKey:
     def judge(self, tables: Tables) -> DataFrame:
         counts = tables[self.table].groupBy(*self.columns).count()
         known = tables[self.parent].select(*self.columns).distinct().withColumn("_known", F.lit(1))
-        broken = F.col("_known").isNull() & filled(*self.columns)
-        return counts.join(known, list(self.columns), "left").select("count", broken.alias("broken"))
+        broken = (F.col("_known").isNull() & filled(*self.columns)).alias("broken")
+        return counts.join(known, list(self.columns), "left").select("count", broken)
 
 
 @dataclass(frozen=True)

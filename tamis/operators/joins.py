@@ -96,7 +96,8 @@ def _salt(
     is_hot = all_of(F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys)
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), is_hot, "left").withColumn(salt, value).drop(*hot.columns)
+        marked = side.join(F.broadcast(hot), is_hot, "left")
+        return marked.withColumn(salt, value).drop(*hot.columns)
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates identical rows. Unlike a random salt it survives a retry.

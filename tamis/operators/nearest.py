@@ -23,7 +23,7 @@ def nearest_place(
     """
     lat, lon = F.col("lat"), F.col("lon")
     side = 2 * within_km
-    filed = places.where(is_point(lat, lon))
+    filed = keep_first(places.where(is_point(lat, lon)), ["lat", "lon"], ["place_id"])
     located = points
     for cell, axis in zip(_CELL, cartesian_km(lat, lon)):
         reach = F.sequence(F.floor((axis - within_km) / side), F.floor((axis + within_km) / side))

@@ -73,18 +73,18 @@ def element_counts(df: DataFrame, keep: Sequence[str], elements: Column, name: s
     Equal elements are neighbours once sorted, so a count is the distance between two run ends.
     """
     items, ends = F.col("_items"), F.col("_ends")
-    run_ends = F.transform(items, lambda item, at: F.when(~item.eqNullSafe(F.get(items, at + 1)), at))
-    runs = F.transform(
-        ends,
-        lambda end, at: F.struct(
-            F.get(items, end).alias(name),
-            (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).cast("bigint").alias("n"),
-        ),
-    )
+
+    def if_run_ends(item: Column, place: Column) -> Column:
+        return F.when(~item.eqNullSafe(F.get(items, place + 1)), place)
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(F.get(items, end).alias(name), length.cast("bigint").alias("n"))
+
     return (
         df.select(*keep, F.sort_array(elements).alias("_items"))
-        .withColumn("_ends", F.array_compact(run_ends))
-        .select(*keep, F.inline(runs))
+        .withColumn("_ends", F.array_compact(F.transform(items, if_run_ends)))
+        .select(*keep, F.inline(F.transform(ends, run)))
     )
 
 

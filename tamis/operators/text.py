@@ -14,13 +14,17 @@ from tamis.operators.ranking import top_k
 from tamis.workspace import spread
 
 
-def _words(df: DataFrame, text: Column | str, separator: str, keys: Sequence[str] = ()) -> DataFrame:
+def _words(
+    df: DataFrame, text: Column | str, separator: str, keys: Sequence[str] = ()
+) -> DataFrame:
     # Dropping empty pieces after the explode spares a copy of every array.
     found = spread(df).select(*keys, F.explode(F.split(text, separator)).alias("word"))
     return found.where(F.col("word") != "")
 
 
-def count_words(df: DataFrame, text: Column | str = "text", separator: str = WORD_BREAK) -> DataFrame:
+def count_words(
+    df: DataFrame, text: Column | str = "text", separator: str = WORD_BREAK
+) -> DataFrame:
     """Each distinct `word` with its number of occurrences `n`, for batches and streams alike."""
     return _words(df, text, separator).groupBy("word").agg(F.count("*").alias("n"))
 

@@ -12,6 +12,10 @@ def _money(column: str) -> str:
     return number(f"translate({column}, '$,', '')")
 
 
+def _size(column: str) -> str:
+    return f"coalesce(trunc({number(column)}), {_SIZES[column]})::BIGINT AS {column}"
+
+
 def _class(score: str) -> str:
     limits = enumerate((1, 2.5, 5, 10, 25))
     return f"CASE {' '.join(f'WHEN 100 - {score} <= {x} THEN {n}' for n, x in limits)} ELSE 5 END"
@@ -23,7 +27,7 @@ typed AS (
            {", ".join(f"coalesce({name}, 'unknown') AS {name}" for name in _CATEGORIES)},
            coalesce(array_to_string(regexp_extract_all(translate(amenities, '{{}}|"', ''), '[^,]+'),
                                     ','), '') AS amenities,
-           {", ".join(f"coalesce(trunc({number(s)}), {n})::BIGINT AS {s}" for s, n in _SIZES.items())},
+           {", ".join(map(_size, _SIZES))},
            {_money("price")} AS price,
            coalesce({_money("weekly_price")}, 7 * {_money("price")}) AS weekly_price,
            coalesce({_money("cleaning_fee")}, 0) AS cleaning_fee,

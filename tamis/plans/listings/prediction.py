@@ -96,7 +96,7 @@ def tune(
 
 
 def classify_scores(listings: DataFrame, lookup_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Predicted score classes with their test metrics, and the confusion matrix of the test rows."""
+    """Predicted score classes with their test metrics, and the test rows' confusion matrix."""
     label = SCORE_CLASS.label
     rows = model_rows(prepare_listings(listings), SCORE_CLASS)
     rows = rows.withColumn(label, models.class_label(label, preparation.N_CLASSES))
@@ -108,7 +108,9 @@ def classify_scores(listings: DataFrame, lookup_lines: DataFrame) -> tuple[DataF
     return with_totals(predicted, weighted_class_metrics(confusion).drop("n")), confusion
 
 
-def predict_ratings(listings: DataFrame, lookup_lines: DataFrame, min_doc_freq: int = 50) -> DataFrame:
+def predict_ratings(
+    listings: DataFrame, lookup_lines: DataFrame, min_doc_freq: int = 50
+) -> DataFrame:
     """A forest for the raw rating of every rated listing with a price, however high.
 
     It reads the `space` text too, and keeps every term that `min_doc_freq` listings use.

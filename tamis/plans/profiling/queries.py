@@ -42,8 +42,9 @@ def _per_table(
     names: Iterable[str],
     profile: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
-    reports = in_parallel(spark, lambda name: profile(name, read_table(spark, data_dir, name)), names)
-    return stack_labelled("table_name", dict(zip(names, reports)))
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    reports = in_parallel(spark, lambda name: profile(name, tables[name]), tables)
+    return stack_labelled("table_name", dict(zip(tables, reports)))
 
 
 def dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def full_feeds(posts: DataFrame, friendships: DataFrame) -> DataFrame:
     return feeds.select("viewer", *originals.columns)
 
 
-def _best_of_feeds(candidates: DataFrame, friendships: DataFrame, order: Order, k: int) -> DataFrame:
+def _best_of_feeds(
+    candidates: DataFrame, friendships: DataFrame, order: Order, k: int
+) -> DataFrame:
     """Each viewer's first `k` candidates.
 
     A post outside its author's own first `k` cannot be in anybody's, so a link brings at most

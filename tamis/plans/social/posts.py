@@ -24,6 +24,7 @@ def append_posts(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFram
     """
     highest = warehouse.read(table).agg(F.max("id")).first()[0] or 0
     order = [F.asc_nulls_last("post_date"), "source_id"]
-    numbered = with_position(batch.withColumnRenamed("id", "source_id"), order, "new_id", highest + 1)
+    arrivals = batch.withColumnRenamed("id", "source_id")
+    numbered = with_position(arrivals, order, "new_id", start=highest + 1)
     warehouse.insert(table, numbered.drop("source_id").withColumnRenamed("new_id", "id"))
     return numbered

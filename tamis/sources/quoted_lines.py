@@ -27,7 +27,8 @@ def _lines_by_chunk(spark: SparkSession, path: str) -> DataFrame:
         F.count_if("_toggles").alias("toggles"),
         F.min(F.when(F.col("_toggles"), F.col("_row"))).alias("_closing_row"),
     )
-    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_file").orderBy("_split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     opened_in = F.max(F.when(F.col("toggles") > 0, F.col("_split"))).over(earlier)
     starts_inside = F.sum("toggles").over(earlier) % 2 == 1
     continued = splits.withColumn("_opened_in", F.when(starts_inside, opened_in)).drop("toggles")

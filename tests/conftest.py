@@ -17,7 +17,9 @@ NEVER_NULL = set(
 )
 MAY_REPEAT = {"wine_harvests", "wine_purchases", "friendships", "health_claims", "communes"}
 # Columns in which one value is made to hold a third of the rows.
-HOT_COLUMNS = {"nv", "user_to", "user_id", "email_address", "ip_address", "ben_res_reg", "dept_code"}
+HOT_COLUMNS = {
+    "nv", "user_to", "user_id", "email_address", "ip_address", "ben_res_reg", "dept_code"
+}
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +66,7 @@ def _roughened(name: str, data_type: str) -> str:
 
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory):
-    """The smallest tables, damaged on purpose with nulls, copies, hot keys and non-finite amounts."""
+    """The smallest tables, damaged on purpose with nulls, copies, hot keys and infinities."""
     folder = tmp_path_factory.mktemp("rough")
     for table in SCHEMAS:
         source = pq.read_table(f"{data_dir('sf0.001')}/{table}.parquet")

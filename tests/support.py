@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -45,20 +46,25 @@ def lookup_table(spark: SparkSession, **files: list[str]) -> DataFrame:
     return literal_table(spark, lines, SCHEMAS["lookup_lines"])
 
 
-def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, inputs: Iterable, kind: str = "string"
+) -> list:
     """The value of an expression over the column `x`, for each input in order."""
     table = literal_table(spark, enumerate(inputs), f"place int, x {kind}")
     return [value for _, value in sorted(table.select(F.col("place"), expression).collect())]
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(0, "") if v is None else (1, v) for v in row if not isinstance(v, float)]
-    return repr(exact), [float(f"{v:.6g}") for v in row if isinstance(v, float)]
+    """Exact values first, so that the last digits of a double rarely decide the order."""
+    inexact = [isinstance(value, float) and math.isfinite(value) for value in row]
+    exact = ["number" if is_inexact else value for value, is_inexact in zip(row, inexact)]
+    return repr(exact), [float(f"{value:.6g}") for value in itertools.compress(row, inexact)]
 
 
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
     return found == expected and type(found) is type(expected)
 
 

@@ -12,9 +12,11 @@ from tamis.sources.tables import literal_table
 from tests.support import assert_rows, evaluate, lookup_table, raw_table
 
 CONTACT_FILE = """\
-id,first_name,last_name,email address,gender,age,money,lon,lat,phone,registration,inactive,last_seen,address,preference
+id,first_name,last_name,email address,gender,age,money,lon,lat,phone,registration,\
+inactive,last_seen,address,preference
 1
-2,Ana,Roy, ana@mail.example ,Female,old,"€10,00",2.0,48.0,0639980001,2018/11/01,false,,"Ys, Avalon",soup
+2,Ana,Roy, ana@mail.example ,Female,old,"€10,00",2.0,48.0,0639980001,2018/11/01,false,,\
+"Ys, Avalon",soup
 3,Ana,Roy,ana+2@mail.example,F,30,$1,2.0,48.0,0639980002,2019/01/01,false,,"Ys, Avalon",fish
 4,Bo,,Ana@mail.example,n/a,41,£3,9.0,9.0,0199000003,never,true,1541030401,Nowhere,cake
 5,Cy,Li,cy@mail.example,Male,7,$2.50,2.0,48.0,01.99.00,,,,,
@@ -32,7 +34,9 @@ def test_contacts_from_a_file(spark, tmp_path):
             (5, "Cy Li", "cy@mail.example", "M", 7.0, 2.5, None),
         ],
     )
-    places = raw_table(spark, "places", [{"place_id": 1, "country": "Avalon", "lat": 48.1, "lon": 2.0}])
+    places = raw_table(
+        spark, "places", [{"place_id": 1, "country": "Avalon", "lat": 48.1, "lon": 2.0}]
+    )
     checked = contacts.check_contacts(cleaned, places, as_of=datetime.date(2019, 11, 1))
     assert_rows(
         checked.select("row_no", "is_mobile", "inactive", "located_country", "country_ok"),
@@ -51,7 +55,9 @@ def test_products_from_a_file(spark, tmp_path):
     block = {"ip_start": 167772160, "ip_end": 167772165}
     cleaned = cleaning.clean_products(
         cleaning.read_product_files(spark, str(tmp_path)),
-        raw_table(spark, "places", [{"place_id": 1, "country_code": "NA", "ip_blocks": [block, None]}]),
+        raw_table(
+            spark, "places", [{"place_id": 1, "country_code": "NA", "ip_blocks": [block, None]}]
+        ),
         cleaning.country_currencies(lookup_table(spark, currencies=["NA;NAD,ZAR"])),
         literal_table(spark, [("USD", 2.0), ("NAD", 15.0)], "currency string, per_eur double"),
     )
@@ -89,13 +95,19 @@ def test_departments_from_files_keep_codes_as_text(spark, tmp_path):
 
 def test_score_classes_include_their_lower_bound(spark):
     scores = [100.0, 99.0, 97.5, 95.0, 90.0, 75.0, 74.9]
-    assert evaluate(spark, preparation.score_class(F.col("x")), scores, "double") == [0, 0, 1, 2, 3, 4, 5]
+    assert evaluate(
+        spark, preparation.score_class(F.col("x")), scores, "double"
+    ) == [0, 0, 1, 2, 3, 4, 5]
 
 
 def test_the_price_cut_off_counts_free_listings_but_not_unscored_ones(spark):
     scored = dict.fromkeys(preparation.ASPECT_SCORES, "10") | {preparation.RATING: "100"}
-    listings = [{**scored, "id": n, "price": f"${n}.00", "number_of_reviews": "2"} for n in range(20)]
-    listings += [{**scored, "id": 50 + n, "price": "$1,000", "number_of_reviews": "0.5"} for n in range(9)]
+    listings = [
+        {**scored, "id": n, "price": f"${n}.00", "number_of_reviews": "2"} for n in range(20)
+    ]
+    listings += [
+        {**scored, "id": 50 + n, "price": "$1,000", "number_of_reviews": "0.5"} for n in range(9)
+    ]
     prepared = preparation.prepare_listings(raw_table(spark, "listings", listings))
     assert_rows(
         prepared.select("id", "weekly_price", "accommodates", "text", "amenities", "mean_score"),

@@ -26,7 +26,9 @@ def test_imported_files_feed_the_queries(spark, tmp_path):
     main(["import", "lookup_lines", f"{tmp_path}/lookups", tables])
     main(["import", "communes", f"{tmp_path}/communes.csv", tables, "--param", "separator=,"])
     main(["query", "population_report", tables, "--into", f"{tmp_path}/o"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/o").select("dept_name", "density"), [("Forêt", 25.0)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/o").select("dept_name", "density"), [("Forêt", 25.0)]
+    )
 
 
 def test_file_jobs(spark, tmp_path, capsys):

@@ -29,7 +29,9 @@ def _holds(rows, lhs, rhs):
 @given(st.lists(st.tuples(CELL, CELL, CELL, CELL), max_size=12))
 def test_discovery_equals_comparing_all_rows(spark, rows):
     sets = dependencies.column_sets("abcd", 3)
-    found = [(lhs, rhs) for lhs in sets for rhs in "abcd" if rhs not in lhs and _holds(rows, lhs, rhs)]
+    found = [
+        (lhs, rhs) for lhs in sets for rhs in "abcd" if rhs not in lhs and _holds(rows, lhs, rhs)
+    ]
     expected = [
         (",".join(lhs), rhs, len(lhs), not any(r == rhs and set(s) < set(lhs) for s, r in found))
         for lhs, rhs in found
@@ -42,9 +44,18 @@ def test_discovery_equals_comparing_all_rows(spark, rows):
 def discounts(spark):
     """A vineyard has one type, and a type and a client have one discount."""
     kinds = {"Chenas": "red", "Medoc": "red", "Riesling": "white"}
-    rates = {("red", 1): 3, ("red", 2): 5, ("red", 3): 5, ("white", 1): 3, ("white", 2): 4, ("white", 3): 4}
+    rates = {
+        ("red", 1): 3,
+        ("red", 2): 5,
+        ("red", 3): 5,
+        ("white", 1): 3,
+        ("white", 2): 4,
+        ("white", 3): 4,
+    }
     rows = [(cru, kind, n, rates[kind, n]) for cru, kind in kinds.items() for n in (1, 2, 3)]
-    return literal_table(spark, rows * 2, "cru string, `wine type` string, client int, discount int")
+    return literal_table(
+        spark, rows * 2, "cru string, `wine type` string, client int, discount int"
+    )
 
 
 def test_closures(discounts):
@@ -66,7 +77,9 @@ def test_all_superkeys_up_to_the_full_set(discounts):
 
 def test_a_key_is_a_superkey_without_a_spare_column(discounts):
     assert_rows(
-        dependencies.check_keys(discounts, [("cru",), ("cru", "client"), ("cru", "client", "discount")]),
+        dependencies.check_keys(
+            discounts, [("cru",), ("cru", "client"), ("cru", "client", "discount")]
+        ),
         [
             ("cru", 3, 9, False, False),
             ("cru,client", 9, 9, True, True),
@@ -81,7 +94,9 @@ def test_with_one_distinct_row_no_column_is_needed(spark):
 
 
 def test_null_is_a_value_on_both_sides(spark):
-    table = literal_table(spark, [(None, 1, None), (None, None, 1), (1, 2, 2)], "k int, a int, b int")
+    table = literal_table(
+        spark, [(None, 1, None), (None, None, 1), (1, 2, 2)], "k int, a int, b int"
+    )
     found = dependencies.check_dependencies(table, [Dependency(("k",), ("a", "b"))])
     assert_rows(found, [("k", "a,b", 2, 1, False)])
 
@@ -121,8 +136,12 @@ def test_decomposition_finds_transitive_and_composite_dependencies(spark):
     rows = []
     for number in range(3000):
         car, shop, size = draw.randrange(120), draw.randrange(8), draw.randrange(6)
-        rows.append((number, car, f"model {car % 20}", f"make {car % 4}", shop, size, fees[shop, size]))
-    strays = [(-1, 0, "misspelt", "make 0", 0, 0, fees[0, 0]), (-2, None, "model 1", None, 0, 0, 99)]
+        rows.append(
+            (number, car, f"model {car % 20}", f"make {car % 4}", shop, size, fees[shop, size])
+        )
+    strays = [
+        (-1, 0, "misspelt", "make 0", 0, 0, fees[0, 0]), (-2, None, "model 1", None, 0, 0, 99)
+    ]
     rows += [*strays, rows[0], (None,) * 7]
     schema = "trip int, car int, model string, make string, shop int, size int, fee int"
 
@@ -139,7 +158,10 @@ def test_decomposition_finds_transitive_and_composite_dependencies(spark):
 
 def test_an_empty_table_stays_whole(spark, warehouse):
     report = store_normalized(warehouse, "t", literal_table(spark, [], "a int, b string"))
-    assert_rows(report.select("role", "table_columns", "n_rows"), [("facts", "a,b", 0), ("exceptions", "a,b", 0)])
+    assert_rows(
+        report.select("role", "table_columns", "n_rows"),
+        [("facts", "a,b", 0), ("exceptions", "a,b", 0)],
+    )
 
 
 def test_the_purchases_fall_into_wines_clients_places_and_sales(spark):

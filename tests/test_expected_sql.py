@@ -5,29 +5,36 @@ import importlib
 import pytest
 
 from tamis.cli import find_queries
+from tamis.workspace import in_parallel
 from tests.support import NO_BROADCAST, assert_matches_sql, data_dir, physical_plan, settings
 
+PACKAGES = sorted({query.__module__.removesuffix(".queries") for query in find_queries().values()})
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-def _stated_queries():
-    for name, query in find_queries().items():
-        statements = importlib.import_module("..expected_sql", query.__module__)
-        if hasattr(statements, name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+def _check_package(spark, package, folder):
+    statements, queries = vars(importlib.import_module(f"{package}.expected_sql")), find_queries()
+    stated = [name for name in queries if name.upper() in statements]
+    own = [name for name in stated if queries[name].__module__.startswith(package)]
+    assert own
 
-STATED = list(_stated_queries())
+    def check(name):
+        result = queries[name](spark, folder)
+        try:
+            assert_matches_sql(result, statements[name.upper()], folder)
+            assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+        except AssertionError as error:
+            raise AssertionError(f"{name}: {error}") from error
 
+    in_parallel(spark, check, own)
 
-@pytest.mark.parametrize("query, sql", STATED)
-def test_query_matches_sql(spark, query, sql):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), sql, folder)
 
+@pytest.mark.parametrize("package", PACKAGES)
+def test_queries_match_sql(spark, package):
+    _check_package(spark, package, data_dir("sf0.01"))
 
-@pytest.mark.parametrize("query, sql", STATED)
-def test_query_matches_sql_on_rough_tables_without_broadcasts(spark, rough_dir, query, sql):
+
+@pytest.mark.parametrize("package", PACKAGES)
+def test_queries_match_sql_on_rough_tables_without_broadcasts(spark, rough_dir, package):
     with settings(spark, {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        result = query(spark, rough_dir)
-        assert_matches_sql(result, sql, rough_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+        _check_package(spark, package, rough_dir)

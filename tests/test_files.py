@@ -18,7 +18,9 @@ from tamis.sources.quoted_lines import strip_doubled_quotes
 from tests.support import MANY_PARTITIONS, assert_rows, settings
 
 TINY_SPLITS = {**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "400"}
-AWKWARD = ['say "hi"', '"', '""', "a,\0b", "one\ntwo\n\n", "back\\", '\\"', " pad ", "NA", "#1", "é😀"]
+AWKWARD = [
+    'say "hi"', '"', '""', "a,\0b", "one\ntwo\n\n", "back\\", '\\"', " pad ", "NA", "#1", "é😀"
+]
 
 
 def _parts(folder: Path) -> list[str]:
@@ -52,7 +54,9 @@ def test_word_count_from_files_to_files(spark, tmp_path):
 
     (tmp_path / "out" / "part-left-by-a-stopped-run").write_text("Oak 99\n")
     count_files(spark, f"{tmp_path}/in/a.txt", f"{tmp_path}/out", lower=True)
-    assert _written_lines(tmp_path / "out") == Counter(["fir 2", "oak 1", "elm 1", "ash 1", "ash, 1"])
+    assert _written_lines(tmp_path / "out") == Counter(
+        ["fir 2", "oak 1", "elm 1", "ash 1", "ash, 1"]
+    )
 
 
 def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
@@ -75,8 +79,12 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
 
 def test_code_page_files_keep_accents_signs_and_zeros(spark, tmp_path):
     rows = [("007", " Œuvre à 5€ ", 'a;"b"'), ("2A", None, "nan")]
-    (tmp_path / "a.csv").write_bytes(_as_csv([("x", "y", "z"), *rows], delimiter=";").encode("cp1252"))
-    assert_rows(read_csv(spark, str(tmp_path), "x string, `y y` string, z string", ";", "cp1252"), rows)
+    (tmp_path / "a.csv").write_bytes(
+        _as_csv([("x", "y", "z"), *rows], delimiter=";").encode("cp1252")
+    )
+    assert_rows(
+        read_csv(spark, str(tmp_path), "x string, `y y` string, z string", ";", "cp1252"), rows
+    )
     with pytest.raises(ValueError):
         read_csv(spark, str(tmp_path), "x string", encoding="utf-16")
 
@@ -101,9 +109,13 @@ def test_multiline_records_survive(spark, tmp_path, whole_file_bytes, line_end):
     records = _records(120)
     breaks = [(500, "a\r\nb\rc", ""), (501, "\r", "\n")]
     for name, rows in (("a", records[:100]), ("b", records[100:] + breaks), ("c", [])):
-        (tmp_path / name).write_bytes(_as_csv([("id", "x", "y"), *rows], lineterminator=line_end).encode())
+        (tmp_path / name).write_bytes(
+            _as_csv([("id", "x", "y"), *rows], lineterminator=line_end).encode()
+        )
     with settings(spark, TINY_SPLITS):
-        found = read_multiline_csv(spark, str(tmp_path), "id int, x string, y string", whole_file_bytes)
+        found = read_multiline_csv(
+            spark, str(tmp_path), "id int, x string, y string", whole_file_bytes
+        )
         assert_rows(found, [*records, (500, "a\nb\nc", None), (501, "\n", "\n")])
 
 

@@ -26,17 +26,25 @@ CASES = {
     ),
     "words": (
         lambda x: text.pieces(x, text.WORD_BREAK),
-        {"l'eau, c’est\fbien-être!": ["l", "eau", "c’est", "bien-être"], "": [], "a\xa0b": ["a\xa0b"]},
+        {
+            "l'eau, c’est\fbien-être!": ["l", "eau", "c’est", "bien-être"],
+            "": [],
+            "a\xa0b": ["a\xa0b"],
+        },
     ),
     "terms": (text.terms, {"Métro l'été 25m² a_b": ["métro", "l", "été", "25m", "a_b"]}),
-    "ends_match": (text.ends_match, {"aba": True, "aa": True, "x": False, "Aba": False, "😀😀": True}),
+    "ends_match": (
+        text.ends_match, {"aba": True, "aa": True, "x": False, "Aba": False, "😀😀": True}
+    ),
     "clean_label": (text.clean_label, {" 03- Nord ": "Nord", "A 1- B": "A B", "3-Nord": "3-Nord"}),
     "before_footnote": (text.before_footnote, {"Lyon [a][b]": "Lyon", "[a]": ""}),
     "content_words": (
         lambda x: text.content_words(x, ["may", "and"]),
         {"May: Mayonnaise,\tegg AND egg": ["egg", "mayonnaise"]},
     ),
-    "tag_list": (text.tag_list, {'{TV,"Hot water",,a|b,TV}': ["TV", "Hot water", "ab", "TV"], "{}": []}),
+    "tag_list": (
+        text.tag_list, {'{TV,"Hot water",,a|b,TV}': ["TV", "Hot water", "ab", "TV"], "{}": []}
+    ),
     "canonical_email": (
         contacts.canonical_email,
         {
@@ -51,7 +59,12 @@ CASES = {
     "is_mobile": (contacts.is_mobile, {"0639980000": True, "0700": True, "0199000607": False}),
     "ipv4_number": (
         contacts.ipv4_number,
-        {" 10.0.0.001 ": 167772161, "255.255.255.255": 2**32 - 1, "10.0.0.256": None, "1.2.3": None},
+        {
+            " 10.0.0.001 ": 167772161,
+            "255.255.255.255": 2**32 - 1,
+            "10.0.0.256": None,
+            "1.2.3": None,
+        },
     ),
 }
 
@@ -68,7 +81,9 @@ def test_finite_drops_nan_and_infinities(spark):
 
 
 def test_bucket_bounds_are_included(spark):
-    found = evaluate(spark, numbers.bucket(F.col("x"), [1, 2.5]), [1.0, 1.1, 2.5, 9.0, None], "double")
+    found = evaluate(
+        spark, numbers.bucket(F.col("x"), [1, 2.5]), [1.0, 1.1, 2.5, 9.0, None], "double"
+    )
     assert found == [0, 1, 1, 2, None]
 
 
@@ -89,7 +104,9 @@ def test_dates_ignore_the_session_time_zone(spark):
 
 def test_distance_along_the_equator(spark):
     zero = F.lit(0.0)
-    found = evaluate(spark, geo.distance_km(zero, zero, zero, F.col("x")), [0.0, 180.0, None], "double")
+    found = evaluate(
+        spark, geo.distance_km(zero, zero, zero, F.col("x")), [0.0, 180.0, None], "double"
+    )
     assert found == [0.0, pytest.approx(math.pi * 6371), None]
 
 
@@ -100,7 +117,9 @@ def test_digest_tells_where_the_null_is(spark):
 
 def test_only_wholly_valid_json_is_read(spark):
     # Responses that are broken on purpose.
-    broken = ['[{"a": 1}, {"a"', "[1] x", "[1]]", "[1],[2]", '[1]}', "['a']", "[NaN, 1]", "[1,]", ""]
+    broken = [
+        '[{"a": 1}, {"a"', "[1] x", "[1]]", "[1],[2]", '[1]}', "['a']", "[NaN, 1]", "[1,]", ""
+    ]
     sizes = F.size(json.parse_json("x", "array<variant>"))
     others = [*broken, '{"a": 1}', "null", None]
     assert evaluate(spark, sizes, [' [1, "b", null] ', *others]) == [3] + [None] * len(others)
@@ -110,5 +129,7 @@ def test_json_values_keep_their_type(spark):
     values = ["1.5", '"1.5"', "true", "null", '{"a": 1}', '"{}"', "2e2"]
     value = F.parse_json("x")
     assert evaluate(spark, json.json_number(value), values) == [1.5, *[None] * 5, 200.0]
-    assert evaluate(spark, json.json_string(value), values) == [None, "1.5", *[None] * 3, "{}", None]
+    assert evaluate(
+        spark, json.json_string(value), values
+    ) == [None, "1.5", *[None] * 3, "{}", None]
     assert evaluate(spark, json.is_json_object(value), values) == [*[False] * 4, True, False, False]

@@ -26,7 +26,9 @@ def test_several_starts_including_an_unknown_one(spark):
 
 
 def test_distances_to_a_target(spark):
-    assert_rows(hops_to(_edges(spark), _nodes(spark, "e"), 2), [("e", 0), ("d", 1), ("c", 2), ("z", 2)])
+    assert_rows(
+        hops_to(_edges(spark), _nodes(spark, "e"), 2), [("e", 0), ("d", 1), ("c", 2), ("z", 2)]
+    )
 
 
 def test_tree_sizes_with_a_deep_chain_cycles_and_orphans(spark):
@@ -48,4 +50,6 @@ def test_tree_sizes_with_a_deep_chain_cycles_and_orphans(spark):
 
 
 def test_tree_sizes_without_any_reply(spark):
-    assert_rows(tree_sizes(literal_table(spark, [(1, None)], "id int, parent_id int")), [(1, 0, 0, 0)])
+    assert_rows(
+        tree_sizes(literal_table(spark, [(1, None)], "id int, parent_id int")), [(1, 0, 0, 0)]
+    )

@@ -11,8 +11,12 @@ from tests.support import NO_BROADCAST, assert_rows, physical_plan, settings
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_a_plain_join(spark, either_join, how):
-    left = literal_table(spark, [(1, 0)] * 30 + [(n % 7, n) for n in range(40)] + [(None, 1)], "k int, a int")
-    right = literal_table(spark, [(1, n) for n in range(9)] + [(2, 5), (None, 0), (9, 9)], "k int, b int")
+    left = literal_table(
+        spark, [(1, 0)] * 30 + [(n % 7, n) for n in range(40)] + [(None, 1)], "k int, a int"
+    )
+    right = literal_table(
+        spark, [(1, n) for n in range(9)] + [(2, 5), (None, 0), (9, 9)], "k int, b int"
+    )
     assert_rows(joins.balanced_join(left, right, "k", how), left.join(right, "k", how).collect())
 
 
@@ -31,7 +35,9 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "copies of one row"])
 def test_a_hot_key_is_dealt_over_the_tasks(spark, payload):
-    facts = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS k", f"{payload} AS v")
+    facts = spark.range(0, 30_000, 1, 32).selectExpr(
+        "if(id % 2 = 0, 0, id) AS k", f"{payload} AS v"
+    )
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         joined = joins.balanced_join(facts, spark.range(30_000).toDF("k"), "k")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -46,7 +46,9 @@ def test_a_corner_of_the_forest_grid_beats_the_mean(spark, regression):
     name, _, _, baseline = regression
     full = getattr(prediction, f"{name.upper()}_FOREST_GRID")
     assert len(full.settings) * len(full.vocab_sizes) == {"price": 250, "score": 100}[name]
-    corner = dataclasses.replace(full, tree_counts=full.tree_counts[:1], vocab_sizes=full.vocab_sizes[:1])
+    corner = dataclasses.replace(
+        full, tree_counts=full.tree_counts[:1], vocab_sizes=full.vocab_sizes[:1]
+    )
     report = getattr(queries, f"{name}_forest_search")(spark, data_dir("sf0.01"), corner)
     assert report.where("is_best").first().test_rmse < 0.85 * baseline
 
@@ -62,7 +64,9 @@ def test_the_class_forest_beats_the_most_frequent_class(spark):
     test = table[table.split == "test"].dropna()
     share = np.mean(test.score_cat == table[table.split == "train"].score_cat.mode()[0])
     assert test.weighted_f1.min() > share * 2 * share / (1 + share) + 0.1
-    assert test.weighted_recall.unique() == pytest.approx([np.mean(test.score_cat == test.predicted_cat)])
+    assert test.weighted_recall.unique() == pytest.approx(
+        [np.mean(test.score_cat == test.predicted_cat)]
+    )
 
     counts = test.groupby(["score_cat", "predicted_cat"]).size()
     expected = [(int(label), int(guess), n) for (label, guess), n in counts.items()]
@@ -71,11 +75,15 @@ def test_the_class_forest_beats_the_most_frequent_class(spark):
 
 def test_no_model_sees_what_it_predicts():
     assert not {"price", "weekly_price"} & set(prediction.PRICE.numbers)
-    for target in (prediction.PRICE, prediction.SCORE, prediction.SCORE_CLASS, prediction.RAW_RATING):
+    for target in (
+        prediction.PRICE, prediction.SCORE, prediction.SCORE_CLASS, prediction.RAW_RATING
+    ):
         assert not any("review" in name or "score" in name for name in target.numbers)
 
 
 def test_about_a_tenth_of_the_listings_are_held_out(spark):
-    counts = dict(queries.listing_split(spark, data_dir("sf0.1")).groupBy("split").count().collect())
+    counts = dict(
+        queries.listing_split(spark, data_dir("sf0.1")).groupBy("split").count().collect()
+    )
     total = counts["train"] + counts["test"]
     assert len(counts) == 2 and abs(counts["test"] - total / 10) <= 1 + 1.5 * total**0.5

@@ -42,7 +42,9 @@ def test_element_counts_need_no_shuffle(spark):
     table = literal_table(spark, enumerate(lists), "id int, items array<string>")
     counts = reshaping.element_counts(table, ["id"], F.col("items"), "item")
     assert "Exchange" not in physical_plan(counts)
-    assert_rows(counts, [(n, *pair) for n, found in enumerate(lists) for pair in Counter(found).items()])
+    assert_rows(
+        counts, [(n, *pair) for n, found in enumerate(lists) for pair in Counter(found).items()]
+    )
 
 
 def test_multi_hot_refuses_rather_than_truncates(spark):
@@ -55,7 +57,9 @@ def test_multi_hot_refuses_rather_than_truncates(spark):
 
 
 def test_subtotals_tell_a_null_detail_from_a_total(spark):
-    rows = literal_table(spark, [("n", "a", 1), ("n", "a", 2), ("n", None, 4)], "k string, d string, v int")
+    rows = literal_table(
+        spark, [("n", "a", 1), ("n", "a", 2), ("n", None, 4)], "k string, d string, v int"
+    )
     assert_rows(
         reshaping.with_subtotals(rows, ["k"], "d", ["v"], F.lit("all")),
         [("n", "a", False, 3), ("n", None, False, 4), ("n", "all", True, 7)],

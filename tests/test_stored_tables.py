@@ -48,16 +48,23 @@ def test_views_are_live_and_copies_are_not(spark, cellar):
 
 
 def test_a_row_added_to_a_copy_reaches_nothing_else(spark, cellar):
-    newcomer = literal_table(spark, [("petit", 9, "B", "A")], "type string, nb int, prenom string, nom string")
+    newcomer = literal_table(
+        spark, [("petit", 9, "B", "A")], "type string, nb int, prenom string, nom string"
+    )
     for _ in range(2):
         both = clients.extend_copy(cellar, "non_buyers", newcomer)
-    assert_rows(both.select("origin", "nb", "nom"), [("copy", 3, None), ("copy", 9, "A"), ("view", 3, None)])
+    assert_rows(
+        both.select("origin", "nb", "nom"), [("copy", 3, None), ("copy", 9, "A"), ("view", 3, None)]
+    )
 
 
 def test_promotion_needs_more_than_100_and_can_be_repeated(cellar):
     for _ in range(2):
         clients.promote(cellar, cellar.read("vente"))
-        assert_rows(cellar.read("good_buyers").select("nb", "type"), [(1, "moyen"), (2, "gros"), (2, "gros")])
+        assert_rows(
+            cellar.read("good_buyers").select("nb", "type"),
+            [(1, "moyen"), (2, "gros"), (2, "gros")],
+        )
 
 
 def test_a_stopped_update_leaves_the_old_content(cellar):
@@ -87,7 +94,9 @@ def test_description_comes_from_the_catalog(spark, tmp_path):
 
 def test_schema_report_lists_all_22_columns(spark):
     report = queries.wine_schema_report(spark, data_dir("sf0.001"))
-    sales = report.where("table_name = 'vente'").select("position", "column_name", "data_type", "key_position")
+    sales = report.where("table_name = 'vente'").select(
+        "position", "column_name", "data_type", "key_position"
+    )
     assert report.count() == 22
     assert_rows(
         sales,
@@ -108,7 +117,9 @@ def test_preview_shows_rows_of_the_table(spark, rough_dir):
 
 
 def test_appended_posts_continue_the_ids(spark, warehouse):
-    batch = raw_table(spark, "posts", [{"id": 1}, {"id": 8, "post_date": DAY}, {"id": 5, "post_date": DAY}])
+    batch = raw_table(
+        spark, "posts", [{"id": 1}, {"id": 8, "post_date": DAY}, {"id": 5, "post_date": DAY}]
+    )
     warehouse.store("posts", batch.where("false"))
     for highest in (0, 3):
         appended = append_posts(warehouse, "posts", batch).select("source_id", "new_id")
@@ -128,4 +139,6 @@ def test_claims_are_accepted_or_quarantined(spark, warehouse):
     accepted = warehouse.read("claims")
     assert len(accepted.columns) == 19
     assert_rows(accepted.select("home_region", "etp_reg_cod"), [("Not stated", "Not stated")] * 2)
-    assert_rows(warehouse.read("claims_quarantine"), raw_table(spark, "health_claims", rejected).collect())
+    assert_rows(
+        warehouse.read("claims_quarantine"), raw_table(spark, "health_claims", rejected).collect()
+    )

@@ -47,12 +47,16 @@ def test_late_files_and_a_restart_change_nothing(spark, tmp_path, rough_dir, tab
     pq.write_table(rows.slice(0, third), tmp_path / "in" / "first.parquet")
 
     final = run().catch_up()
-    assert_matches_sql(final.select(*CONTACT_COLUMNS) if table == "people" else final, sql, rough_dir)
+    assert_matches_sql(
+        final.select(*CONTACT_COLUMNS) if table == "people" else final, sql, rough_dir
+    )
 
 
 def test_upserts_survive_repeats_compaction_and_unfinished_writes(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    table = jobs.running_contacts(jobs.arriving_files(spark, f"{tmp_path}/in", "people"), f"{tmp_path}/t")
+    table = jobs.running_contacts(
+        jobs.arriving_files(spark, f"{tmp_path}/in", "people"), f"{tmp_path}/t"
+    )
     table.compact_every = 2
     assert_rows(table.read(), [])
 

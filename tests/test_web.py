@@ -31,7 +31,11 @@ def table_page(*rows):
     return "<table><tbody>" + "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows) + "</table>"
 
 
-@given(st.lists(st.sampled_from("<td> </tr> <table> </p> <li> <![x <!-- <script> &# < > \" a </".split())))
+@given(
+    st.lists(
+        st.sampled_from("<td> </tr> <table> </p> <li> <![x <!-- <script> &# < > \" a </".split())
+    )
+)
 def test_any_markup_gives_a_tree(fragments):
     assert text_of(parse_page("".join(fragments))) is not None
 
@@ -41,7 +45,12 @@ def test_table_cells(spark):
         <tr><th>only a heading
         <tr><th>1<td> a&nbsp;&amp;\n<b>b</b><!-- <td>no --><td><td><table><tr><td>inner</table>!
         <tr><td>x<style>p {}</style></div></tbody><tbody><tr><td>second body</table>"""
-    fetches = store(spark, fetched("cities", page), fetched("cities", "<table><tr><td>x"), fetched("cities", None))
+    fetches = store(
+        spark,
+        fetched("cities", page),
+        fetched("cities", "<table><tr><td>x"),
+        fetched("cities", None),
+    )
     assert_rows(
         lists.list_cells(fetches, "cities").drop("fetch_id", "kind"),
         [(2, 1, "a & b"), (2, 2, ""), (2, 3, "inner!"), (3, 1, "x")],
@@ -50,9 +59,11 @@ def test_table_cells(spark):
 
 def test_pricing_plans(spark):
     page = """<h2>Not a plan</h2><div class="pricing-tables">
-        <DIV class='best pricing-table'><div class=pricing-table-header><h2> Solo &amp; co </h2></div>
+        <DIV class='best pricing-table'>
+          <div class=pricing-table-header><h2> Solo &amp; co </h2></div>
           <span class="pricing-table-price">\n $5 <small>a month</small></span>
-          <ul class="pricing-table-list"><li>a<li>b<li>c<li><b>1GB</b> storage<li>1 database</ul></DIV>
+          <ul class="pricing-table-list"><li>a<li>b<li>c<li><b>1GB</b> storage
+            <li>1 database</ul></DIV>
         <div class="pricing-table"><h2>Outside the header</h2>
           <ul class="pricing-table-list"><li><li><li><li><li>Unlimited databases</ul></div></div>"""
     fetches = store(spark, fetched("pricing", page), fetched("pricing", page, status=404))
@@ -62,31 +73,45 @@ def test_pricing_plans(spark):
     )
 
 
-BEER = """<h1>Pale <em>Ale</em></h1><span class="price-note">net</span><span class="now price">€&nbsp;2,29</span>
+BEER = """<h1>Pale <em>Ale</em></h1><span class="price-note">net</span>
+    <span class="now price">€&nbsp;2,29</span>
     <dl><dt>Style<dd>50cl<dt> Contenu <dd>33 cl</dl><div class="stars" data-percent=70></div>
-    <div class="active"></div><div class="ebc"><div></div><div><div class="a active"></div></div><div></div></div>"""
+    <div class="active"></div>
+    <div class="ebc"><div></div><div><div class="a active"></div></div><div></div></div>"""
 
 
 def test_beer_details(spark):
     odd = '<h1> </h1><dt>Contenu</dt><div class="stars" data-percent></div><div class="ebc"></div>'
-    found = shops.extract_beers(store(spark, *(fetched("beer", body) for body in (BEER, odd, None))))
+    found = shops.extract_beers(
+        store(spark, *(fetched("beer", body) for body in (BEER, odd, None)))
+    )
     blank = (None,) * 5
     assert_rows(found.select(*shops.BEER_COLUMNS), [("Pale Ale", 2.29, 33, 70, 50.0), blank, blank])
 
 
 def test_list_items_lead_to_the_latest_page(spark):
-    items = [{"contentReference": "/p/a"}, {"contentReference": 7}, None, {"contentReference": "/p/b"}]
+    items = [
+        {"contentReference": "/p/a"}, {"contentReference": 7}, None, {"contentReference": "/p/b"}
+    ]
     listing = json.dumps({"items": items})
     fetches = store(
         spark,
         fetched("beer", "<h1>Same second</h1>", "s/p/a", day=9),
         fetched("beer", BEER, "s/p/a", day=9),
         fetched("beer", "<h1>Old</h1>", "s/p/a"),
-        *(fetched("beer_list", body) for body in (listing, listing[:-1], '{"items": 3}', f"[{listing}]")),
+        *(
+            fetched("beer_list", body)
+            for body in (listing, listing[:-1], '{"items": 3}', f"[{listing}]")
+        ),
     )
     assert_rows(
         shops.resolve_beer_lists(fetches, "s").select("item_no", "url", "detail_fetch_id", "name"),
-        [(1, "s/p/a", 2, "Pale Ale"), (2, None, None, None), (3, None, None, None), (4, "s/p/b", None, None)],
+        [
+            (1, "s/p/a", 2, "Pale Ale"),
+            (2, None, None, None),
+            (3, None, None, None),
+            (4, "s/p/b", None, None),
+        ],
     )
 
 
@@ -106,21 +131,33 @@ def test_contributors_are_ranked_by_mean_stars(spark, either_join):
     )
     assert_rows(
         lists.contributor_ranking(fetches, "h").drop("fetch_id"),
-        [("Bob", "B the B", 3, 3.0, 1), ("zed", "Last", 0, 0.0, 2), ("amy", "", 0, 0.0, 3), ("bob", "", 0, 0.0, 4)],
+        [
+            ("Bob", "B the B", 3, 3.0, 1),
+            ("zed", "Last", 0, 0.0, 2),
+            ("amy", "", 0, 0.0, 3),
+            ("bob", "", 0, 0.0, 4),
+        ],
     )
 
 
 def test_distances_between_listed_towns(spark):
     spots = {"Zed": (0.0, 179.5), "Éze": (0.0, -179.5), "Aix": (10.0, 0.0)}
     places = [(name, *spot, 5) for name, spot in spots.items()]
-    places += [("Aix", 50.0, 0.0, None), ("Aix", 95.0, 0.0, 9), ("Aix", 1.0, 1.0, 5), ("Late", 0.0, 0.0, 1)]
+    places += [
+        ("Aix", 50.0, 0.0, None), ("Aix", 95.0, 0.0, 9), ("Aix", 1.0, 1.0, 5), ("Late", 0.0, 0.0, 1)
+    ]
     columns = ("place_id", "name", "lat", "lon", "population")
-    gazetteer = raw_table(spark, "places", [dict(zip(columns, (n, *p))) for n, p in enumerate(places)])
+    gazetteer = raw_table(
+        spark, "places", [dict(zip(columns, (n, *p))) for n, p in enumerate(places)]
+    )
     names = ["Late", "Zed [a]", "Éze", "Unknown", "Aix", "Aix", "Late"]
     fetches = store(spark, fetched("cities", table_page(*(["#", name] for name in names))))
     assert_rows(
         lists.town_distances(fetches, gazetteer, n_towns=5),
-        [(1, a, b, great_circle_km(*spots[a], *spots[b])) for a, b in itertools.combinations(sorted(spots), 2)],
+        [
+            (1, a, b, great_circle_km(*spots[a], *spots[b]))
+            for a, b in itertools.combinations(sorted(spots), 2)
+        ],
     )
 
 
@@ -141,7 +178,14 @@ def test_rates_keep_the_latest_usable_quote(spark):
     fetches = store(spark, *(fetched("rates", body, day=day) for day, body in enumerate(bodies, 1)))
     assert_rows(
         responses.latest_rates(fetches),
-        [("EUR", 1.0, None), ("USD", 1.2, 2), ("usd", 3.0, 2), ("GBP", 0.9, 1), ("CHF", 1.0, 1), ("JPY", 120.0, 1)],
+        [
+            ("EUR", 1.0, None),
+            ("USD", 1.2, 2),
+            ("usd", 3.0, 2),
+            ("GBP", 0.9, 1),
+            ("CHF", 1.0, 1),
+            ("JPY", 120.0, 1),
+        ],
     )
 
 
@@ -149,13 +193,18 @@ def test_weather_readings(spark):
     body = r"""{
         "Twïce": {"metadata": {"country": "old"}}, "message": "{}", "Gone": {}, "Gone": 3,
         "Twïce": {"metadata": {"country": "NA"}, "weather_list": [
-            {"main": {"temp": 289}, "dt_txt": "later"}, {"main": {"temp": 270.5}, "dt_txt": "earlier"}]},
+            {"main": {"temp": 289}, "dt_txt": "later"},
+            {"main": {"temp": 270.5}, "dt_txt": "earlier"}]},
         "Cold": {"weather_list": [{"main": {"temp": 1, "temp": 273.15}}, {"main": {"temp": "5"}}]},
         "Bare": {"weather_list": []}}"""
     fetches = store(spark, fetched("weather", body), fetched("weather", body + "}"))
     assert_rows(
         responses.first_readings(fetches),
-        [(1, "Twïce", "NA", "later", 15.85), (1, "Cold", None, None, 0.0), (1, "Bare", None, None, None)],
+        [
+            (1, "Twïce", "NA", "later", 15.85),
+            (1, "Cold", None, None, 0.0),
+            (1, "Bare", None, None, None),
+        ],
     )
     assert_rows(
         responses.order_by_last_reading(fetches),
@@ -164,10 +213,13 @@ def test_weather_readings(spark):
 
 
 def test_links_of_the_latest_version(spark):
-    page = f"""<A HREF="/wiki/Upper"><a href=/wiki/Bare/><a class=x href='/wiki/R&amp;D'><a href="/wiki/R&D">
-        <a title="a > b href='/wiki/No'" data-href="/wiki/No" href = "/wiki/Late#top" href="/wiki/No">
+    page = f"""<A HREF="/wiki/Upper"><a href=/wiki/Bare/>
+        <a class=x href='/wiki/R&amp;D'><a href="/wiki/R&D">
+        <a title="a > b href='/wiki/No'" data-href="/wiki/No"
+           href = "/wiki/Late#top" href="/wiki/No">
         <a href="{SITE}/wiki/Talk:Kept"><a href="/wiki/Talk:No"><a href="/wiki/Talk&colon;No">
-        <a href="&#47;wiki/Coded"><a href="/wiki/Q?a=1&copy=2"><a href=" /wiki/No"><a name=top><a href>
+        <a href="&#47;wiki/Coded"><a href="/wiki/Q?a=1&copy=2">
+        <a href=" /wiki/No"><a name=top><a href>
         <link href="/wiki/No"><area href="/wiki/No"><p title="<a href='/wiki/No'>"> it's 1 < 2
         <!-- <a href="/wiki/No"> --><SCRIPT>"<a href='/wiki/No'>"</script ><a\nhref="/wiki/Upper">
         <a href="/wiki/End"><style><a href="/wiki/No">"""
