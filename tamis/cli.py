@@ -21,7 +21,7 @@ from tamis.plans.people.contacts import read_contact_files
 from tamis.plans.products.cleaning import read_product_files
 from tamis.plans.wine import clients
 from tamis.plans.wine.queries import SALES_YEAR, wine_tables
-from tamis.plans.wine.schema import store_tables
+from tamis.plans.wine.schema import CLIENTS, SALES, store_tables
 from tamis.plans.words.files import count_files
 from tamis.session import build_session
 from tamis.sources.lookups import read_lookup_lines
@@ -130,6 +130,8 @@ def load_wine(spark: SparkSession, data_dir: str, database: str, folder: str, ye
 def promote(spark: SparkSession, database: str, folder: str) -> None:
     """Promote the big buyers among the stored wine clients."""
     warehouse = Warehouse(spark, database, folder)
+    for table in (CLIENTS, SALES):
+        warehouse.attach(table.name, table.schema, table.key)
     clients.promote(warehouse, warehouse.read("vente"))
 
 

@@ -73,7 +73,9 @@ class _PageReader(HTMLParser):
     def read(self, markup: str) -> Element:
         self.handle_starttag("#page", [])
         self.feed(markup)
-        self.close()
+        # Closing would read on inside a comment that never ends.
+        if not self.rawdata.startswith("<!--"):
+            self.close()
         self._close({"#page"}, set())
         return self.tree.close()
 

@@ -82,18 +82,24 @@ def _split(
     df: DataFrame, max_width: int, tolerance: float, key: Columns = ()
 ) -> tuple[list[Dimension], list[str]]:
     """The dimensions hidden in a table, and the columns that stay in it. Its `key` always stays."""
-    dimensions: list[Dimension] = []
+    moved: list[Dependency] = []
     staying = df.columns
-    for width in range(1, max_width + 1):
+    for width in range(1, min(max_width + 1, len(staying))):
         sets = itertools.combinations(staying, width)
         determinants = [columns for columns in sets if not (key and set(key) <= set(columns))]
         errors = near_dependencies(df.select(*staying), determinants, tolerance)
         while best := _best_determinant(errors, staying, key):
-            rows = materialize(_usual_values(df, best))
-            nested, kept = _split(rows, max_width, tolerance, best.lhs)
-            dimensions = [Dimension(best.lhs, rows.select(*kept)), *nested, *dimensions]
+            moved.append(best)
             staying = [name for name in staying if name not in best.rhs]
-    return dimensions, staying
+
+    def move_out(dependency: Dependency) -> list[Dimension]:
+        rows = materialize(_usual_values(df, dependency))
+        nested, kept = _split(rows, max_width, tolerance, dependency.lhs)
+        return [Dimension(dependency.lhs, rows.select(*kept)), *nested]
+
+    # What was moved out last is joined first, since it may hold the key of an earlier dimension.
+    branches = in_parallel(df.sparkSession, move_out, reversed(moved))
+    return list(itertools.chain(*branches)), staying
 
 
 def _best_determinant(

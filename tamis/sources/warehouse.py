@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.sources.filesystem import absolute
+from tamis.sources.filesystem import absolute, exists, list_names
 from tamis.sources.tables import literal_table
 from tamis.workspace import fresh_path, unique_name
 
@@ -45,11 +46,19 @@ class Warehouse:
     def create_table(self, name: str, schema: str, key: Sequence[str] = ()) -> None:
         """Create an empty table in place of any earlier one. The key is recorded, not enforced."""
         self.drop_table(name)
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name(name)} ({schema}) USING parquet "
-            f"LOCATION {_text(self._new_version(name))} "
-            f"TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(key))})"
-        )
+        self._register(name, schema, key, self._new_version(name))
+
+    def attach(self, name: str, schema: str, key: Sequence[str] = ()) -> None:
+        """Find a table again, at its newest complete version, if the catalog has forgotten it.
+
+        Spark's default catalog lasts only as long as its session.
+        """
+        if self.spark.catalog.tableExists(self.full_name(name)):
+            return
+        for version in reversed(self._versions(name)):
+            if exists(self.spark, f"{version}/_SUCCESS"):
+                return self._register(name, schema, key, version)
+        raise FileNotFoundError(f"{self.folder} holds no complete version of {name}.")
 
     def drop_table(self, name: str) -> None:
         """Forget a table if it exists."""
@@ -102,8 +111,18 @@ class Warehouse:
             for position, field in enumerate(self.read(name).schema)
         ]
 
+    def _register(self, name: str, schema: str, key: Sequence[str], version: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name(name)} ({schema}) USING parquet "
+            f"LOCATION {_text(version)} TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(key))})"
+        )
+
+    def _versions(self, name: str) -> list[str]:
+        folder = f"{self.folder}/{name}"
+        return [f"{folder}/{version}" for version in list_names(self.spark, folder)]
+
     def _new_version(self, name: str) -> str:
-        return f"{self.folder}/{name}/{unique_name('version')}"
+        return unique_name(f"{self.folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
 
 
 def _name(identifier: str) -> str:

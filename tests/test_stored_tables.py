@@ -67,13 +67,21 @@ def test_promotion_needs_more_than_100_and_can_be_repeated(cellar):
         )
 
 
-def test_a_stopped_update_leaves_the_old_content(cellar):
+def test_a_stopped_update_leaves_the_old_content_and_a_new_run_completes_it(cellar):
     before = cellar.read("client").collect()
     failing = F.when(F.col("nb") == 3, F.raise_error("stopped")).otherwise("gros")
     with pytest.raises(SparkRuntimeException, match="stopped"):
         cellar.rewrite("client", cellar.read("client").withColumn("type", failing))
     assert_rows(cellar.read("client"), before)
+
+    def as_in_a_new_session():
+        cellar.drop_table("client")
+        cellar.attach("client", schema.CLIENTS.schema)
+
+    as_in_a_new_session()
+    assert_rows(cellar.read("client"), before)
     clients.promote(cellar, cellar.read("vente"))
+    as_in_a_new_session()
     assert cellar.read("client").where("type = 'gros'").count() == 2
 
 

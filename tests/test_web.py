@@ -40,6 +40,10 @@ def test_any_markup_gives_a_tree(fragments):
     assert text_of(parse_page("".join(fragments))) is not None
 
 
+def test_a_comment_that_never_ends_hides_the_rest():
+    assert text_of(parse_page("shown &amp<!-- <b>x</b> <h1>hidden</h1>")) == "shown &"
+
+
 def test_table_cells(spark):
     page = """<script>"<tbody><tr><td>no"</script><table><thead><tr><td>head<TBODY>
         <tr><th>only a heading
