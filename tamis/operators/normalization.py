@@ -22,7 +22,7 @@ from tamis.functions.logic import all_of, filled
 from tamis.operators.dependencies import Columns, Dependency
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranking import keep_first
-from tamis.workspace import materialize
+from tamis.workspace import in_parallel, materialize
 
 # A determinant must repeat in this share of the rows; a nearly unique one determines anything.
 MIN_REPEATS = 0.1
