@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.operators.text import count_lower_words, count_words
+from tamis.sources.filesystem import absolute
 from tamis.sources.text import read_text, write_text
 from tamis.workspace import materialize
 
@@ -18,4 +19,6 @@ def write_word_counts(corpus: DataFrame, output: str, lower: bool = False) -> Da
 
 def count_files(spark: SparkSession, source: str, output: str, lower: bool = False) -> DataFrame:
     """`write_word_counts` for a text file or a folder of text files."""
+    if f"{absolute(spark, output)}/".startswith(f"{absolute(spark, source)}/"):
+        raise ValueError("The output must lie outside the input, or a rerun would count it too.")
     return write_word_counts(read_text(spark, source), output, lower)

@@ -8,8 +8,9 @@ from tamis.plans.census import departments
 from tamis.plans.listings import preparation
 from tamis.plans.people import contacts
 from tamis.plans.products import cleaning
+from tamis.plans.products.queries import product_ingredient_flags
 from tamis.sources.tables import literal_table
-from tests.support import assert_rows, evaluate, lookup_table, raw_table
+from tests.support import assert_rows, data_dir, evaluate, lookup_table, raw_table
 
 CONTACT_FILE = """\
 id,first_name,last_name,email address,gender,age,money,lon,lat,phone,registration,\
@@ -113,3 +114,11 @@ def test_the_price_cut_off_counts_free_listings_but_not_unscored_ones(spark):
         prepared.select("id", "weekly_price", "accommodates", "text", "amenities", "mean_score"),
         [(n, 7.0 * n, 2, "   ", "", 100.0) for n in range(1, 18)],
     )
+
+
+def test_flags_of_the_supplied_products_spell_their_ingredients(spark):
+    wide = product_ingredient_flags(spark, data_dir("sf0.001"))
+    flags = [name for name in wide.columns if name.startswith("has_")]
+    assert flags
+    for row in wide.collect():
+        assert [name.removeprefix("has_") for name in flags if row[name]] == row.ingredients.split()

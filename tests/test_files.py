@@ -74,7 +74,12 @@ def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        count_files(spark, str(tmp_path), str(tmp_path))
+        count_files(spark, f"{tmp_path}/notes.txt", str(tmp_path))
+
+
+def test_output_inside_the_input_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError):
+        count_files(spark, str(tmp_path), f"{tmp_path}/counts")
 
 
 def test_code_page_files_keep_accents_signs_and_zeros(spark, tmp_path):

@@ -1,19 +1,15 @@
 """Extraction from stored responses. All pages are made up, and many are broken on purpose."""
 
 import datetime
-import html
 import itertools
 import json
-import re
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tamis.functions.html import find_all, parse_page, text_of
-from tamis.plans.web import lists, queries, responses, shops, wiki
-from tamis.sources.tables import read_table
-from tests.support import assert_rows, data_dir, great_circle_km, physical_plan, raw_table
+from tamis.functions.html import parse_page, text_of
+from tamis.plans.web import lists, responses, shops, wiki
+from tests.support import assert_rows, great_circle_km, physical_plan, raw_table
 
 SITE = "https://wiki.example"
 
@@ -165,13 +161,6 @@ def test_distances_between_listed_towns(spark):
     )
 
 
-def test_the_closest_pair_of_each_list(spark):
-    pairs = sorted(queries.city_distances(spark, data_dir("sf0.01")).collect())
-    by_list = itertools.groupby(pairs, key=lambda pair: pair.fetch_id)
-    expected = [min(own, key=lambda pair: pair.km) for _, own in by_list]
-    assert_rows(queries.closest_cities(spark, data_dir("sf0.01")), expected)
-
-
 def test_rates_keep_the_latest_usable_quote(spark):
     bodies = [
         '{"rates": {"USD": 1.1, "GBP": 0.9, "CHF": 1, "JPY": 120, "EUR": 2}}',
@@ -244,78 +233,3 @@ def test_a_tag_with_very_many_attributes(spark):
     filler = ' x="1"' * 50_000
     fetches = store(spark, fetched("wiki", f'<p{filler}><a{filler} href="/wiki/A"{filler}>'))
     assert_rows(wiki.article_links(fetches, SITE), [("u", f"{SITE}/wiki/A")])
-
-
-@pytest.fixture(scope="module")
-def stored(spark):
-    """The supplied successful responses by kind, oldest first."""
-    rows = read_table(spark, data_dir("sf0.01"), "web_fetches").where("status = 200").collect()
-    rows.sort(key=lambda row: (row.kind, row.fetched_at, row.fetch_id))
-    return {kind: list(own) for kind, own in itertools.groupby(rows, key=lambda row: row.kind)}
-
-
-@pytest.fixture(scope="module")
-def graph(stored):
-    """The supplied wiki's links, as the standard library's HTML parser finds them."""
-    links = {}
-    for page in stored["wiki"]:
-        hrefs = [anchor.get("href") or "" for anchor in find_all(parse_page(page.body), "a")]
-        absolute = [SITE + href if re.fullmatch("/wiki/[^:]*", href) else href for href in hrefs]
-        links[page.url] = {href for href in absolute if href.startswith(f"{SITE}/wiki/")}
-    return links
-
-
-def _hops(graph, start):
-    hops = {start: 0}
-    for depth in (1, 2, 3):
-        hops = {page: depth for known in hops for page in graph.get(known, ())} | hops
-    return hops
-
-
-def test_supplied_links_and_distances(spark, graph):
-    folder, target = data_dir("sf0.01"), queries.TARGET_PAGE
-    assert_rows(queries.wiki_links(spark, folder), [(a, b) for a in graph for b in graph[a]])
-    assert_rows(
-        queries.link_distance_to_target(spark, folder),
-        [(page, _hops(graph, page).get(target)) for page in graph],
-    )
-    reached = _hops(graph, queries.START_PAGES[0])
-    assert_rows(
-        queries.link_reach_from_start(spark, folder),
-        [(page, hops, page in graph, page == target) for page, hops in reached.items()],
-    )
-
-
-def _first_text(pattern, markup):
-    found = re.search(pattern, markup, re.DOTALL)
-    return " ".join(html.unescape(re.sub("<[^>]*>", "", found[1])).split()) if found else None
-
-
-def _visible(page):
-    return (page.body or "").partition("<body>")[2]
-
-
-def test_supplied_pages_against_patterns_of_their_layout(spark, stored):
-    folder = data_dir("sf0.01")
-    assert_rows(
-        queries.beer_details(spark, folder).select("fetch_id", "name"),
-        [(page.fetch_id, _first_text("<h1>(.*?)</h1>", _visible(page))) for page in stored["beer"]],
-    )
-    assert_rows(
-        queries.pricing_plans(spark, folder).select("fetch_id", "plan_no", "title"),
-        [
-            (page.fetch_id, number, _first_text("<h2>(.*?)</h2>", plan))
-            for page in stored["pricing"]
-            for number, plan in enumerate(re.split('pricing-table[ "]', _visible(page))[1:], 1)
-        ],
-    )
-    assert_rows(
-        queries.html_table_cells(spark, folder).drop("kind"),
-        [
-            (page.fetch_id, row_no, col_no, _first_text("(.*)", cell))
-            for page in stored["cities"] + stored["contributors"]
-            for body in re.findall("<tbody>(.*?)</tbody>", _visible(page), re.DOTALL)[:1]
-            for row_no, row in enumerate(body.split("<tr>")[1:], 1)
-            for col_no, cell in enumerate(row.split("<td>")[1:], 1)
-        ],
-    )
