@@ -15,17 +15,24 @@ from tamis.plans.wine.clients import buyer_totals
 from tamis.plans.wine.schema import SALES
 from tamis.sources.tables import SCHEMAS
 from tamis.streaming.upsert import UpsertTable
+from tamis.workspace import leaves_cores_idle
+
+_COSTLY_TO_PARSE = ("documents", "people")
 
 
 def arriving_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a folder or match a glob, as rows of a raw table."""
+    schema = SCHEMAS[table]
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if table in _COSTLY_TO_PARSE and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def running_word_counts(documents: DataFrame, folder: str) -> UpsertTable:

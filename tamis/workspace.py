@@ -95,19 +95,19 @@ def _field_bytes(field: StructField) -> Column | int:
     return 8 + F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a few small files out to all cores ahead of heavy per-row work.
-
-    Input that has a file or a full split for every core is left as it is, so this never shuffles
-    much. A stream is always dealt out, since any of its batches may be a single file.
-    """
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether `df` comes from fewer files than there are cores, and less than a split for each."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(cores)
-    if not 0 < len(df.inputFiles()) < cores:
-        return df
+    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+        return False
     estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimated_bytes < cores * _SPLIT_BYTES else df
+    return estimated_bytes < cores * _SPLIT_BYTES
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a few small files out to all cores ahead of heavy per-row work; leave more alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if leaves_cores_idle(df) else df
 
 
 def in_parallel(

@@ -9,13 +9,18 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tamis.plans.health.claims import read_claim_files
+from tamis.plans.listings.files import ingest_listing_export
+from tamis.plans.listings.queries import listings_prepare
 from tamis.plans.words.files import count_files
 from tamis.sources.delimited import WHOLE_FILE_BYTES, read_csv, read_multiline_csv, write_csv
 from tamis.sources.filesystem import replace_output
 from tamis.sources.lookups import first_lines, lookup_file, read_lookup_lines
 from tamis.sources.quoted_lines import strip_doubled_quotes
-from tests.support import MANY_PARTITIONS, assert_rows, settings
+from tamis.sources.tables import read_table
+from tests.support import MANY_PARTITIONS, assert_rows, data_dir, settings
 
 TINY_SPLITS = {**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "400"}
 AWKWARD = [
@@ -100,6 +105,24 @@ def test_declared_columns_are_found_in_a_wider_export(spark, tmp_path, read):
     assert_rows(read(spark, str(tmp_path), "id int, code string"), [(7, "01")])
 
 
+def test_claims_come_from_a_wider_file_with_an_upper_case_heading(spark, tmp_path):
+    claims = read_table(spark, data_dir("sf0.001"), "health_claims")
+    rows = claims.collect()
+    lines = [("LIBELLÉ", *map(str.upper, claims.columns)), *(("Soin à 5€", *row) for row in rows)]
+    (tmp_path / "claims.csv").write_bytes(_as_csv(lines, delimiter=";").encode("cp1252"))
+    assert_rows(read_claim_files(spark, str(tmp_path), "cp1252"), rows)
+
+
+def test_listings_from_an_export_are_prepared_like_the_table(spark, tmp_path):
+    listings = read_table(spark, data_dir("sf0.001"), "listings")
+    (tmp_path / "export.csv").write_bytes(_as_csv([listings.columns, *listings.collect()]).encode())
+    stored = ingest_listing_export(spark, f"{tmp_path}/export.csv", str(tmp_path))
+    assert stored.schema == listings.schema
+    expected = listings_prepare(spark, data_dir("sf0.001"))
+    expected = expected.withColumn("text", F.regexp_replace("text", "\r\n?", "\n"))
+    assert_rows(listings_prepare(spark, str(tmp_path)), expected.collect())
+
+
 def test_row_numbers_follow_the_files_across_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20, 700)))

@@ -44,6 +44,18 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, payload):
     assert sum(sizes) == 30_000 and max(sizes) < 9_000
 
 
+def test_salts_are_the_same_when_a_stage_is_computed_again(spark):
+    facts = spark.range(0, 600, 1, 6).selectExpr("id % 2 AS k", "id")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        first, again = (
+            joins.balanced_join(facts, spark.range(2).toDF("k"), "k")
+            .select("id", F.spark_partition_id())
+            .collect()
+            for _ in range(2)
+        )
+    assert sorted(first) == sorted(again)
+
+
 def test_joins_that_cannot_be_balanced_are_refused(spark):
     with pytest.raises(ValueError):
         joins.balanced_join(spark.range(1), spark.range(1), "id", "full")
