@@ -123,6 +123,12 @@ def test_listings_from_an_export_are_prepared_like_the_table(spark, tmp_path):
     assert_rows(listings_prepare(spark, str(tmp_path)), expected.collect())
 
 
+def test_an_unread_field_that_ends_in_a_quote_swallows_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b,c,d\n"",1,",x",2\n"say ""hi""",3,",",4\n')
+    records = read_csv(spark, str(tmp_path), "a string, b int, c string, d int")
+    assert_rows(records.select("b", "d"), [(1, 2), (3, 4)])
+
+
 def test_row_numbers_follow_the_files_across_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20, 700)))
