@@ -1,7 +1,7 @@
 """Functional dependencies and keys, decided on a table's rows.
 
-Null is a value that equals itself, and repeated rows change nothing. Only verdicts, whose number
-depends on the columns and not on the rows, leave the executors.
+Columns must be of atomic types. Null is a value that equals itself, and repeated rows change
+nothing. Only verdicts, whose number depends on the columns and not the rows, leave the executors.
 """
 
 from __future__ import annotations
