@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StringType
 
 from tamis.functions.logic import all_of
 from tamis.workspace import Measured, materialize_with, measure
@@ -14,6 +15,8 @@ from tamis.workspace import Measured, materialize_with, measure
 BROADCAST_SETTING = "spark.tamis.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_HASHABLE = (DatetimeType, NumericType, StringType)
+
 
 def balanced_join(
     left: DataFrame,
@@ -21,6 +24,7 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equal keys and an optional further condition, keeping the left key columns.
 
@@ -29,6 +33,10 @@ def balanced_join(
     Spark's own skew handling is not enough here: it leaves out joins whose other side is an
     aggregate on the same key, and it does not see that a key multiplies rows.
 
+    A hot key's left rows are dealt out by the partition they come from and by the columns in
+    `spread_by`. Name some if one partition may hold the whole key. Finding hot keys takes a pass
+    over the left key columns, so materialize a left side whose keys are costly to compute.
+
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -38,7 +46,7 @@ def balanced_join(
     limit = left.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     if right.n_bytes <= int(limit):
         return _join(left, F.broadcast(right.rows), keys, how, where)
-    return _salted_join(left, right.rows, keys, how, where)
+    return _salted_join(left, right.rows, keys, how, where, spread_by)
 
 
 def _join(
@@ -51,17 +59,23 @@ def _join(
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    where: Column | None,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     hot_on_left = _hot_keys(left, keys)
     hot_on_right = _hot_keys(right, keys) if how == "inner" else None
     salts = []
     if hot_on_left is not None:
         salts.append("_left_salt")
-        left, right = _salt(left, right, hot_on_left, keys, salts[-1])
+        left, right = _salt(left, right, hot_on_left, keys, salts[-1], spread_by)
     if hot_on_right is not None:
         salts.append("_other_salt")
-        right, left = _salt(right, left, hot_on_right, keys, salts[-1])
+        plain = [f"`{f.name}`" for f in right.schema if isinstance(f.dataType, _HASHABLE)]
+        right, left = _salt(right, left, hot_on_right, keys, salts[-1], plain)
     return _join(left, right.hint("merge"), keys + salts, how, where).drop(*salts)
 
 
@@ -89,7 +103,12 @@ def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str
+    dealt: DataFrame,
+    copied: DataFrame,
+    hot: DataFrame,
+    keys: list[str],
+    salt: str,
+    spread_by: Sequence[str],
 ) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's rows of one side over its salts and copy the other side's to each."""
     # Null never matches, but an outer join still sends all its rows to one task.
@@ -101,7 +120,7 @@ def _salt(
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates identical rows. Unlike a random salt it survives a retry.
-    draw = F.xxhash64(F.spark_partition_id(), "*")
+    draw = F.spark_partition_id() + F.hash(F.lit(0), *spread_by).cast("long")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(dealt, F.pmod(draw, salts)), salted(copied, every_salt)
 

@@ -67,9 +67,20 @@ def as_table(df: DataFrame) -> DataFrame:
 
 def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also evaluating the aggregates in `totals` during the same pass."""
+    return _stored_with(materialize, df, totals)
+
+
+def as_table_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`as_table`, also evaluating the aggregates in `totals` during the same pass."""
+    return _stored_with(as_table, df, totals)
+
+
+def _stored_with(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    return store(df.observe(observation, *named)), observation.get
 
 
 class Measured(NamedTuple):
@@ -98,7 +109,8 @@ def _field_bytes(field: StructField) -> Column | int:
 def leaves_cores_idle(df: DataFrame) -> bool:
     """Whether `df` comes from fewer files than there are cores, and less than a split for each."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+    # The files are counted where they are listed, in the JVM; there may be millions.
+    if df.isStreaming or not 0 < len(df._jdf.inputFiles()) < cores:
         return False
     estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return estimated_bytes < cores * _SPLIT_BYTES
