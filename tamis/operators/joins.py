@@ -39,14 +39,17 @@ def balanced_join(
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be balanced by copying right rows.")
-    keys = [on] if isinstance(on, str) else list(on)
-    right = measure(right)
+    keys, right = _keys(on, how), measure(right)
     limit = left.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     if right.n_bytes <= int(limit):
         return _join(left, F.broadcast(right.rows), keys, how, where)
-    return _salted_join(left, right.rows, keys, how, where, spread_by)
+    return salted_join(left, right.rows, keys, how, where, spread_by)
+
+
+def _keys(on: str | Sequence[str], how: str) -> list[str]:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be balanced by copying right rows.")
+    return [on] if isinstance(on, str) else list(on)
 
 
 def _join(
@@ -58,14 +61,16 @@ def _join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
-    keys: list[str],
-    how: str,
-    where: Column | None,
-    spread_by: Sequence[str],
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
+    """`balanced_join` for a right side that is known to be large. Both sides are read twice."""
+    keys = _keys(on, how)
     hot_on_left = _hot_keys(left, keys)
     hot_on_right = _hot_keys(right, keys) if how == "inner" else None
     salts = []

@@ -6,7 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Arrow batches of long texts would otherwise take some 200 MB per task, outside the heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 DEFAULT_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,3 +24,10 @@ def build_session(name: str = "tamis", settings: Mapping[str, str] | None = None
     """Start or reuse a session. Master, memory and the shared folder come from `spark-submit`."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Adopt the settings that a session has not chosen itself. For jobs, not for operators."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
