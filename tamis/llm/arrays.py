@@ -62,7 +62,8 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values."""
 
     def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        chained = left * GOLDEN
+        chained = left + GOLDEN
+        chained *= _MULTIPLIERS[0]
         chained ^= chained >> 29
         chained += right
         return chained
