@@ -31,11 +31,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def between_spans(content: Column, spans: Column) -> Column:
     """The parts of a text or binary value around sorted spans with a `start` and an `end`.
 
-    There is one part more than there are spans, which must not overlap.
+    There is one part more than there are spans; between two that overlap, it is empty.
     """
 
     def parts(whole: Column, cuts: Column) -> Column:
-        starts = F.array_prepend(cuts["end"], 0)
+        starts = F.array_prepend(running(cuts["end"], F.greatest), 0)
         ends = F.array_append(cuts["start"], F.length(whole))
         return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
 

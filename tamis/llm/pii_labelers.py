@@ -52,7 +52,7 @@ BASE_KINDS = {
     "email": Kind(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         form=r"^[A-Za-z0-9][^@]{0,63}@.*\.[A-Za-z]{2,}$",
-        listed=r"(?i)\.(com|org|net|edu|gov|io|de|es|fr|uk)$",
+        listed=r"(?i)\W(com|org|net|edu|gov|io|de|es|fr|uk)$",
         impersonal=r"(?i)^(no-?reply|info|admin|support|postmaster)@",
         cues="e-?mail|mail|contact|write|courriel|correo",
     ),
