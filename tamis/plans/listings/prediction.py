@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +41,7 @@ DEPTHS = range(2, 11, 2)
 PRICE_VOCABULARIES = range(50, 501, 50)
 SCORE_VOCABULARIES = range(30, 91, 15)
 PRICE_LINEAR_GRID = LinearGrid(L1_SHARES, PENALTIES, PRICE_VOCABULARIES)
-# This grid takes 8,500 deep trees. Leaner ones halve the time and err about 2% more.
-PRICE_FOREST_GRID = ForestGrid(
-    DEPTHS, range(50, 851, 200), PRICE_VOCABULARIES, feature_share=0.15, min_leaf_rows=5
-)
+PRICE_FOREST_GRID = ForestGrid(DEPTHS, range(50, 851, 200), PRICE_VOCABULARIES)
 SCORE_LINEAR_GRID = LinearGrid(L1_SHARES, PENALTIES, SCORE_VOCABULARIES)
 SCORE_FOREST_GRID = ForestGrid(DEPTHS, range(10, 161, 50), SCORE_VOCABULARIES)
 
@@ -76,12 +74,16 @@ def _with_test_errors(predicted: DataFrame, label: str, names: dict[str, str]) -
     return with_totals(predicted, predicted.where(models.IS_TEST).agg(*errors))
 
 
+def regressions() -> dict[str, Predictor]:
+    """The two untuned models, by the column that each predicts into."""
+    return {"pred_linear": models.elastic_net(), "pred_forest": models.regression_forest()}
+
+
 def compare_regressions(listings: DataFrame, lookup_lines: DataFrame, target: Target) -> DataFrame:
     """From raw listings to the predictions and test errors of an elastic net and a forest."""
     rows = model_rows(prepare_listings(listings), target)
     spec = feature_spec(target, stop_words(lookup_lines))
-    both = {"pred_linear": models.elastic_net(), "pred_forest": models.regression_forest()}
-    predicted = models.fit_and_predict(rows, "id", target.label, spec, both)
+    predicted = models.fit_and_predict(rows, "id", target.label, spec, regressions())
     errors = {"pred_linear": "rmse_linear", "pred_forest": "rmse_forest"}
     return _with_test_errors(predicted, target.label, errors)
 

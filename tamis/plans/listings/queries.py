@@ -10,7 +10,7 @@ from tamis.learning import features
 from tamis.learning.evaluation import weighted_class_metrics
 from tamis.learning.models import split_of
 from tamis.learning.tuning import Grid
-from tamis.plans.listings import prediction, preparation
+from tamis.plans.listings import prediction, preparation, pricing
 from tamis.plans.listings.prediction import PRICE, SCORE, Target
 from tamis.plans.listings.preparation import CATEGORIES, RATING, SIZE_DEFAULTS, TEXT_COLUMNS
 from tamis.sources.tables import read_table
@@ -86,6 +86,13 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.compare_regressions(*_inputs(spark, data_dir), PRICE)
 
 
+def stored_model_scoring(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store both price models, load them again, and suggest a weekly price for every listing."""
+    store = store or fresh_path(spark, "price_models")
+    pricing.store_price_models(*_inputs(spark, data_dir), store)
+    return pricing.suggest_prices(_listings(spark, data_dir), store)
+
+
 def score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scores as predicted by an elastic net and by a forest, with both test errors."""
     return prediction.compare_regressions(*_inputs(spark, data_dir), SCORE)

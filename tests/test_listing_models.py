@@ -4,8 +4,12 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tamis.plans.listings import prediction, queries
+from tamis.learning import models, tuning
+from tamis.learning.evaluation import rmse
+from tamis.plans.listings import prediction, preparation, pricing, queries
+from tamis.sources.tables import read_table
 from tests.support import assert_rows, data_dir
 
 
@@ -42,6 +46,46 @@ def test_the_linear_search_beats_the_mean(spark, regression):
     assert report.where("is_best").first().test_rmse < 0.85 * baseline
 
 
+def test_the_linear_winner_is_that_of_direct_fits_where_features_outnumber_rows(spark):
+    folder = data_dir("sf0.001")
+    grid = tuning.LinearGrid([0.01, 0.8], [0.1, 0.3], [500])
+    report = queries.price_linear_search(spark, folder, grid).collect()
+
+    listings, lookups = (read_table(spark, folder, t) for t in ("listings", "lookup_lines"))
+    rows = prediction.model_rows(preparation.prepare_listings(listings), prediction.PRICE)
+    spec = prediction.feature_spec(prediction.PRICE, prediction.stop_words(lookups), vocab_size=500)
+    folds = tuning.make_folds(rows.where(models.IS_TRAINING), "id", "weekly_price", spec)
+    fits = [grid.model(row.l1_share, row.penalty).fit(folds.fitting) for row in report]
+    error = rmse("label", "prediction")
+    direct = [fit.transform(folds.validation).agg(error).first()[0] for fit in fits]
+    assert [row.validation_rmse for row in report] == pytest.approx(direct)
+    assert [row.is_best for row in report] == [own == min(direct) for own in direct]
+
+
+def test_stored_models_predict_as_before_and_learn_nothing_from_what_they_score(spark, tmp_path):
+    folder, store, shown = data_dir("sf0.01"), f"{tmp_path}/m", ["id", "pred_linear", "pred_forest"]
+    scored = queries.stored_model_scoring(spark, folder, store)
+    fresh, listings = queries.price_model(spark, folder), read_table(spark, folder, "listings")
+    assert scored.count() == listings.count()
+    before = fresh.select(*shown, F.expr(models.IS_TRAINING)).collect()
+    assert_rows(scored.join(fresh, "id", "left_semi").select(*shown, "in_training"), before)
+
+    few = F.col("id") % 9 == 0
+    blanked = dict.fromkeys(["price", "weekly_price", preparation.RATING], F.lit("n/a"))
+    again = pricing.suggest_prices(listings.where(few).withColumns(blanked), store)
+    assert_rows(again.select(shown), scored.where(few).select(shown).collect())
+    unseen = pricing.suggest_prices(listings.withColumn("room_type", F.lit("Igloo")), store)
+    assert_rows(unseen.select(shown[1:]).distinct(), [(None, None)])
+
+
+def test_a_store_without_training_rows_suggests_nothing(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    listings, lookups = (read_table(spark, folder, t) for t in ("listings", "lookup_lines"))
+    pricing.store_price_models(listings.limit(0), lookups, f"{tmp_path}/m")
+    found = pricing.suggest_prices(listings, f"{tmp_path}/m").drop("id", "weekly_price")
+    assert_rows(found.distinct(), [(False, None, None)])
+
+
 def test_a_corner_of_the_forest_grid_beats_the_mean(spark, regression):
     name, _, _, baseline = regression
     full = getattr(prediction, f"{name.upper()}_FOREST_GRID")
