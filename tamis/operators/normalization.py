@@ -6,6 +6,7 @@ if nearly all rows follow it, and the rows that do not are kept whole in an exce
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 from collections import defaultdict
@@ -22,12 +23,12 @@ from tamis.functions.logic import all_of, filled
 from tamis.operators.dependencies import Columns, Dependency
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranking import keep_first
-from tamis.workspace import in_parallel, materialize
+from tamis.workspace import in_parallel, materialize, spread
 
 # A determinant must repeat in this share of the rows; a nearly unique one determines anything.
 MIN_REPEATS = 0.1
-# How many differing neighbours a dependency survives the screen with, however few pairs there are.
-_CHANCE_DIFFERENCES = 5
+# A pass over the table may shuffle a row per row and candidate, so it takes this many at most.
+_CANDIDATES_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,10 @@ def near_dependencies(
     candidates = _plausible(hashed, determinants, tolerance) if determinants else []
     if not candidates:
         return {}
-    errors = _errors(hashed, [*candidates, *{Dependency((), rhs) for _, rhs in candidates}])
+    baselines = sorted({Dependency((), rhs) for _, rhs in candidates})
+    errors = {}
+    for some in itertools.batched([*candidates, *baselines], _CANDIDATES_PER_PASS):
+        errors |= _errors(spread(hashed), some)
     return {
         found: error
         for found, error in errors.items()
@@ -146,34 +150,51 @@ def near_dependencies(
 def _plausible(
     hashed: DataFrame, determinants: Sequence[Columns], tolerance: float
 ) -> list[Dependency]:
-    """Screen all candidates in one scan without a shuffle.
+    """The candidates that one scan without a shuffle cannot prove to exceed the tolerance.
 
-    Each Arrow batch is sorted by a determinant, and neighbours that share it but are not copies
-    are compared. A stray row differs from two neighbours, so three times the tolerance is ample.
+    A group's usual value fits no more rows of an Arrow batch than the batch's own usual value
+    does. The strays of all batches together are therefore at most those of the table, while the
+    rows that could stray are fewer than all. So the screen never drops a dependency that holds.
     """
     names = hashed.columns
     places = [[names.index(name) for name in lhs] for lhs in determinants]
 
-    def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, differing = np.zeros((2, len(places), len(names)), np.int64)
+    def count_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, strays = np.zeros((2, len(places), len(names)), np.int64)
         for batch in batches:
-            rows = np.column_stack([column.fill_null(0) for column in batch.columns])
+            codes = [_codes(column) for column in batch.columns]
             for number, lhs in enumerate(places):
-                known = rows[rows[:, lhs].all(axis=1)]
-                differs = np.diff(known[np.lexsort(known[:, lhs].T)], axis=0) != 0
-                differs = differs[differs.any(axis=1) & ~differs[:, lhs].any(axis=1)]
-                pairs[number] += len(differs)
-                differing[number] += differs.sum(axis=0)
-        tallies = [np.arange(pairs.size), pairs.ravel(), differing.ravel()]
-        yield pa.record_batch(tallies, names=["cell", "pairs", "differing"])
-
-    tallies = hashed.mapInArrow(compare_neighbours, "cell bigint, pairs bigint, differing bigint")
-    passes = F.sum("differing") <= 3 * tolerance * F.sum("pairs") + _CHANCE_DIFFERENCES
+                known = np.logical_and.reduce([np.asarray(batch[at].is_valid()) for at in lhs])
+                groups = functools.reduce(_paired, [codes[at][known] for at in lhs])
+                rows[number] += len(groups)
+                strays[number] += [_strays(groups, values[known]) for values in codes]
+        tallies = [np.arange(rows.size), rows.ravel(), strays.ravel()]
+        yield pa.record_batch(tallies, names=["cell", "rows", "strays"])
+
+    tallies = hashed.mapInArrow(count_strays, "cell bigint, rows bigint, strays bigint")
+    passes = F.sum("strays") <= tolerance * F.sum("rows")
     passed = tallies.groupBy("cell").agg(passes.alias("passes")).where("passes").collect()
     cells = [Dependency(lhs, (name,)) for lhs in determinants for name in names]
     return [cells[n] for n, _ in sorted(passed) if cells[n].rhs[0] not in cells[n].lhs]
 
 
+def _codes(values: pa.Array) -> np.ndarray:
+    """Small numbers that are equal where the values are, null being a value."""
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _codes(pa.array(first << 32 | second))
+
+
+def _strays(groups: np.ndarray, values: np.ndarray) -> int:
+    """How many rows lack the most usual value of their group."""
+    variants, counts = np.unique(groups << 32 | values, return_counts=True)
+    usual = np.zeros(groups.max(initial=0) + 1, np.int64)
+    np.maximum.at(usual, variants >> 32, counts)
+    return len(groups) - usual.sum()
+
+
 def _errors(hashed: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, float]:
     """The error over the whole table of each dependency whose determinant repeats often enough.
 

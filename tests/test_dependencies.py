@@ -7,15 +7,16 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tamis.operators import dependencies
 from tamis.operators.constraints import ForeignKey, NotNull, PrimaryKey, check_constraints
 from tamis.operators.dependencies import Dependency
-from tamis.operators.normalization import decompose
+from tamis.operators.normalization import decompose, near_dependencies
 from tamis.plans.profiling.normal_form import store_normalized
 from tamis.plans.profiling.queries import normalize_by_discovery
-from tamis.sources.tables import literal_table
-from tests.support import FEW_EXAMPLES, assert_rows, data_dir
+from tamis.sources.tables import literal_table, read_table
+from tests.support import FEW_EXAMPLES, assert_rows, data_dir, settings
 
 CELL = st.sampled_from([None, "", "x", "X"])
 
@@ -156,6 +157,30 @@ def test_decomposition_finds_transitive_and_composite_dependencies(spark):
     assert_rows(parts.restore(), rows)
 
 
+@pytest.mark.parametrize("n_rows", [100, 10_000])
+def test_a_dependency_with_few_strays_is_found_at_any_size(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id % 7 AS k", "if(id % 50 = 0, -id - 1, id % 7) AS v")
+    assert Dependency(("k",), ("v",)) in near_dependencies(rows, [("k",)], 0.1)
+
+
+def test_discovery_ignores_row_order_partitions_and_batch_size(spark):
+    clustered = spark.range(200_000).selectExpr(
+        "if(id < 40000, 0, id DIV 4) AS k", "if(id < 12000, -id, if(id < 40000, 0, id DIV 4)) AS v"
+    )
+    expected = {Dependency(("k",), ("v",)): pytest.approx(11_999 / 159_999)}
+    assert near_dependencies(clustered, [("k",)], 0.1) == expected
+    shuffled = clustered.orderBy(F.rand(1)).repartition(3)
+    for batch_size in ("500", "100000"):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+            assert near_dependencies(shuffled, [("k",)], 0.1) == expected
+
+
+def test_a_dependency_is_found_whatever_other_columns_there_are(spark):
+    purchases = read_table(spark, data_dir("sf0.1"), "wine_purchases")
+    found = near_dependencies(purchases.select("nb", "nom", "prenom", "type"), [("nb",)], 0.1)
+    assert sorted(rhs for _, (rhs,) in found) == ["nom", "prenom", "type"]
+
+
 def test_an_empty_table_stays_whole(spark, warehouse):
     report = store_normalized(warehouse, "t", literal_table(spark, [], "a int, b string"))
     assert_rows(
