@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.numbers import rate
 from tamis.operators.joins import balanced_join, recode
-from tamis.workspace import Measured, materialize, measure
+from tamis.operators.ranking import with_position
+from tamis.workspace import Measured, as_table, materialize
 
-MAX_FLAG_COLUMNS = 2_000
+FLAGS_PER_GROUP = 500
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -88,20 +89,25 @@ def element_counts(df: DataFrame, keep: Sequence[str], elements: Column, name: s
     )
 
 
-def multi_hot(
-    df: DataFrame, elements: Column, prefix: str, max_columns: int = MAX_FLAG_COLUMNS
-) -> DataFrame:
-    """Add one boolean column per distinct element of an array, in code point order.
+def flag_groups(
+    df: DataFrame, elements: Column, prefix: str, group_size: int = FLAGS_PER_GROUP
+) -> Iterator[list[Column]]:
+    """A boolean column per distinct element of an array, in code point order, a group at a time.
 
-    Data with more distinct elements than a table can sensibly have columns is refused whole;
-    `element_counts` holds the same facts in long form.
+    Only one group's elements are fetched at once, so there may be any number of them.
     """
+    distinct = df.select(F.explode(elements).alias("element")).dropna().distinct()
+    vocabulary = as_table(with_position(distinct, ["element"], start=0))
+    for first in range(0, vocabulary.count(), group_size):
+        group = vocabulary.where(F.col("position").between(first, first + group_size - 1))
+        yield [
+            F.array_contains(elements, element).alias(f"{prefix}{element}")
+            for element, _ in sorted(group.collect())
+        ]
+
+
+def multi_hot(df: DataFrame, elements: Column, prefix: str) -> DataFrame:
+    """Add all `flag_groups` to one table. Beyond some thousands, store the groups apart instead."""
     rows = df.withColumn("_elements", elements)
-    vocabulary = measure(rows.select(F.explode("_elements")).dropna().distinct())
-    if vocabulary.n_rows > max_columns:
-        raise ValueError(f"{vocabulary.n_rows} distinct elements exceed {max_columns} columns.")
-    flags = [
-        F.array_contains("_elements", element).alias(f"{prefix}{element}")
-        for (element,) in sorted(vocabulary.rows.collect())
-    ]
-    return rows.select(*df.columns, *flags)
+    groups = flag_groups(rows, F.col("_elements"), prefix)
+    return rows.select(*df.columns, *(flag for group in groups for flag in group))

@@ -2,27 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.logic import filled
 from tamis.functions.numbers import plain_decimal, rate
+from tamis.operators.joins import balanced_join
 from tamis.operators.reshaping import sums_by, with_share
-from tamis.sources.delimited import read_csv
+from tamis.sources.delimited import CsvFormat, read_csv
 from tamis.sources.lookups import FIELDS, first_lines
 from tamis.sources.tables import SCHEMAS, text_schema
 
 POPULATIONS = {"Population municipale": "pop_municipale", "Population totale": "pop_totale"}
+# How census exports head the columns that they do not call by our names.
+COMMUNE_HEADINGS = {"dept_code": "Code département", "region_code": "Code région"}
 
 
-def read_commune_files(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
+def read_commune_files(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    encoding: str = "utf-8",
+    headings: Mapping[str, str] = COMMUNE_HEADINGS,
+) -> DataFrame:
     """Headed files in the shape of the `communes` table; codes such as `01` stay text."""
-    return read_csv(spark, path, SCHEMAS["communes"], separator)
+    form = CsvFormat(separator, encoding, headings=headings)
+    return read_csv(spark, path, SCHEMAS["communes"], form)
 
 
-def read_area_files(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
+def read_area_files(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    encoding: str = "utf-8",
+    headings: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Headed files of department codes, names and areas, with `line_no` in file order."""
-    return read_csv(spark, path, text_schema(FIELDS["areas.csv"]), separator, row_number="line_no")
+    form = CsvFormat(separator, encoding, multiline=True, headings=headings or {})
+    return read_csv(spark, path, text_schema(FIELDS["areas.csv"]), form, row_number="line_no")
+
+
+def _departments(areas: DataFrame) -> DataFrame:
+    named = first_lines(areas, F.col("code_insee").alias("dept_code"), "nom", "surf_km2")
+    area = plain_decimal("surf_km2").alias("surf_km2")
+    return named.select("dept_code", F.col("nom").alias("dept_name"), area)
+
+
+def with_departments(communes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every count with the `dept_name` and `surf_km2` of its department's first area line."""
+    named = balanced_join(communes, _departments(areas), "dept_code", "left")
+    return named.select(*communes.columns, "dept_name", "surf_km2")
 
 
 def department_report(
@@ -35,15 +66,14 @@ def department_report(
     """
     placed = communes.where(filled("dept_code", "region_code"))
     counts = sums_by(placed, ["dept_code", "region_code"], "variable", F.col("value"), POPULATIONS)
-    named = first_lines(areas, F.col("code_insee").alias("dept_code"), "nom", "surf_km2")
-    shares = with_share(counts.join(named, "dept_code"), ["region_code"], basis, "region_share")
-    return shares.select(
+    named = counts.join(_departments(areas), "dept_code")
+    return with_share(named, ["region_code"], basis, "region_share").select(
         "dept_code",
         "region_code",
-        F.col("nom").alias("dept_name"),
+        "dept_name",
         "pop_municipale",
         "pop_totale",
         rate("pop_municipale", "pop_totale", 100).alias("pct_municipale"),
         "region_share",
-        rate(basis, plain_decimal("surf_km2")).alias("density"),
+        rate(basis, "surf_km2").alias("density"),
     )

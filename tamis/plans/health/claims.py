@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tamis.functions.logic import filled
 from tamis.functions.numbers import finite, plain_integer
 from tamis.operators.joins import recode
 from tamis.operators.reshaping import sums_by
-from tamis.sources.delimited import read_csv
+from tamis.sources.delimited import MISSHAPEN, CsvFormat, read_csv, read_fields
 from tamis.sources.lookups import first_lines, lookup_file
 from tamis.sources.tables import SCHEMAS
+from tamis.sources.text import FILE_ORDER
 from tamis.sources.warehouse import Warehouse
-from tamis.workspace import in_parallel
+from tamis.workspace import in_parallel, materialize
 
 # The regions of the patient's home, the payer, the provider, the prescriber and their two sites.
 REGION_COLUMNS = "ben_res_reg org_cle_reg exe_ins_reg pre_ins_reg ete_reg_cod etp_reg_cod".split()
@@ -26,8 +28,14 @@ QUARANTINE_TABLE = "claims_quarantine"
 
 
 def read_claim_files(spark: SparkSession, path: str, encoding: str = "cp1252") -> DataFrame:
-    """Headed, semicolon-separated files in the shape of the `health_claims` table."""
-    return read_csv(spark, path, SCHEMAS["health_claims"], ";", encoding)
+    """Headed, semicolon-separated files as the `health_claims` table. A bad line fails the job."""
+    return read_csv(spark, path, SCHEMAS["health_claims"], CsvFormat(";", encoding))
+
+
+def read_claim_lines(spark: SparkSession, path: str, encoding: str = "cp1252") -> DataFrame:
+    """The same files with every field as text, so that `ingest_claims` can set bad lines aside."""
+    names = StructType.fromDDL(SCHEMAS["health_claims"]).names
+    return read_fields(spark, path, names, CsvFormat(";", encoding)).drop(*FILE_ORDER)
 
 
 def region_codes(lookup_lines: DataFrame) -> DataFrame:
@@ -42,29 +50,43 @@ def readable_names(lookup_lines: DataFrame, columns: list[str]) -> dict[str, str
     return dict(first_lines(entries, "code", "label").dropna().collect())
 
 
-def decode_regions(claims: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace the six region codes by names, keeping them in `raw_codes`, and add `accepted`."""
-    with_raw = claims.withColumn("raw_codes", F.struct(*REGION_COLUMNS))
-    decoded = recode(with_raw, REGION_COLUMNS, codes)
-    return decoded.withColumn("accepted", filled(*REGION_COLUMNS))
+def decode_claims(claims: DataFrame, codes: DataFrame) -> DataFrame:
+    """Type claims, which may be text, and replace their six region codes by names.
+
+    A claim that fails gets a `reason`, and is kept as it came in the struct `raw`.
+    """
+    schema = StructType.fromDDL(SCHEMAS["health_claims"])
+    typed = [F.col(field.name).try_cast(field.dataType) for field in schema]
+    decoded = recode(claims.select(F.struct("*").alias("raw"), *typed), REGION_COLUMNS, codes)
+    raw, faults = F.col("raw"), {}
+    if MISSHAPEN in claims.columns:
+        faults["wrong number of fields"] = raw[MISSHAPEN].isNotNull()
+    for field in schema:
+        value = raw[field.name]
+        is_unreadable = value.isNotNull() & value.try_cast(field.dataType).isNull()
+        faults[f"unreadable {field.name}"] = is_unreadable
+    faults |= {f"unknown region in {name}": F.col(name).isNull() for name in REGION_COLUMNS}
+    reason = F.coalesce(*(F.when(fault, text) for text, fault in faults.items()))
+    return decoded.withColumn("reason", reason).withColumn("raw", F.when(filled("reason"), raw))
 
 
 def ingest_claims(claims: DataFrame, lookup_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store claims whose regions are all known under readable names, and quarantine the others.
+    """Store the claims that `decode_claims` accepts under readable names; quarantine the others.
 
-    Quarantined rows are stored as they came, so they can be loaded again once the dictionary
-    knows their codes. Returns all claims as `decode_regions` gives them.
+    Quarantined rows are stored as they came, with a `reason`, so they can be mended or loaded
+    again once the dictionary knows their codes. Returns all decoded claims, with `accepted`.
     """
-    decoded = decode_regions(claims, region_codes(lookup_lines))
-    names = readable_names(lookup_lines, claims.columns)
-    raw = [f"raw_codes.{name}" if name in REGION_COLUMNS else name for name in claims.columns]
-    readable = [F.col(name).alias(names.get(name, name)) for name in claims.columns]
+    decoded = materialize(decode_claims(claims, region_codes(lookup_lines)))
+    columns = decoded.drop("raw", "reason").columns
+    names = readable_names(lookup_lines, columns)
+    readable = [F.col(name).alias(names.get(name, name)) for name in columns]
+    accepted = F.col("reason").isNull()
     tables = {
-        ACCEPTED_TABLE: decoded.where("accepted").select(*readable),
-        QUARANTINE_TABLE: decoded.where("NOT accepted").select(*raw),
+        ACCEPTED_TABLE: decoded.where(accepted).select(readable),
+        QUARANTINE_TABLE: decoded.where(~accepted).select("raw.*", "reason"),
     }
     in_parallel(claims.sparkSession, lambda name: warehouse.store(name, tables[name]), tables)
-    return decoded
+    return decoded.select(*columns, accepted.alias("accepted"))
 
 
 def excess_by_care_month(claims: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions import numbers
 from tamis.functions.numbers import rate
-from tamis.functions.text import clean_label
+from tamis.functions.text import clean_label, without
 from tamis.operators.columns import with_columns_once
 from tamis.operators.joins import recode
-from tamis.operators.reshaping import merge_members, stack, with_subtotals
+from tamis.operators.reshaping import merge_members, stack, stack_labelled, with_subtotals
 from tamis.operators.statistics import with_fitted_line
 from tamis.plans.health.claims import EXCESS, region_codes
-from tamis.sources.lookups import first_lines, lookup_file
+from tamis.sources.lookups import Sheet, first_lines, lookup_file, read_sheet
 from tamis.workspace import Measured, measure
 
 PER_INHABITANTS = 100_000
@@ -25,6 +27,23 @@ SUBTOTAL_LABELS = {"general": "Total Généralistes", "special": "Total Spécial
 FEE_MEASURES = """
     population headcount excess_fees total_fees excess_per_100k excess_per_doctor doctors_per_100k
 """.split()
+# Any number of so many digits fits a bigint.
+_COUNT_DIGITS = 18
+
+
+def read_regional_counts(spark: SparkSession, sheets: Mapping[str, Sheet]) -> DataFrame:
+    """Population and doctor files in long form: a row per line and `measure`, dropping no line.
+
+    `raw_value` is the field as written, and `value` the count that it spells, if any.
+    """
+
+    def counts(file_name: str) -> DataFrame:
+        wide = read_sheet(spark, file_name, sheets[file_name])
+        return wide.unpivot("region", None, "measure", "raw_value")
+
+    fits = F.length(without("raw_value", numbers.THOUSANDS_SPACES)) <= _COUNT_DIGITS
+    long = stack_labelled("file_name", {file_name: counts(file_name) for file_name in sheets})
+    return long.withColumn("value", F.when(fits, numbers.spaced_count("raw_value")))
 
 
 def _region_names(lookup_lines: DataFrame) -> Measured:

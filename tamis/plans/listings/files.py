@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.sources.delimited import read_multiline_csv
+from tamis.sources.delimited import CsvFormat, read_csv
 from tamis.sources.tables import SCHEMAS, read_table, write_table
 
 
 def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
     """A headed export in the shape of the `listings` table."""
-    return read_multiline_csv(spark, path, SCHEMAS["listings"])
+    return read_csv(spark, path, SCHEMAS["listings"], CsvFormat(multiline=True))
 
 
 def ingest_listing_export(spark: SparkSession, path: str, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tamis.functions.text import split_field
 from tamis.operators.columns import with_columns_once
 from tamis.operators.nearest import nearest_place
 from tamis.operators.ranking import keep_first
-from tamis.sources.delimited import read_csv
+from tamis.sources.delimited import CsvFormat, read_csv
 from tamis.sources.tables import PEOPLE_FIELDS, text_schema
 from tamis.workspace import spread
 
@@ -32,9 +32,9 @@ def read_contact_files(
     spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8"
 ) -> DataFrame:
     """Headed contact files in the shape of the `people` table, with `row_no` in file order."""
-    heading = ["email address" if name == "email_address" else name for name in PEOPLE_FIELDS]
-    people = read_csv(spark, path, text_schema(heading), separator, encoding, row_number="row_no")
-    return people.withColumnRenamed("email address", "email_address")
+    headings = {"email_address": "email address"}
+    form = CsvFormat(separator, encoding, multiline=True, short_records=True, headings=headings)
+    return read_csv(spark, path, text_schema(PEOPLE_FIELDS), form, row_number="row_no")
 
 
 def type_contacts(people: DataFrame, worth: Mapping[str, float] = DOLLARS_PER_UNIT) -> DataFrame:

@@ -10,8 +10,9 @@ from tamis.functions.numbers import plain_decimal, rate
 from tamis.functions.text import content_words, pieces, split_field
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranges import narrowest_range
-from tamis.operators.reshaping import multi_hot
-from tamis.sources.delimited import read_csv
+from tamis.operators.reshaping import flag_groups, multi_hot
+from tamis.sources.delimited import CsvFormat, read_csv
+from tamis.sources.filesystem import require_absent
 from tamis.sources.lookups import first_lines, lookup_file
 from tamis.sources.tables import PRODUCT_FIELDS, text_schema
 
@@ -21,7 +22,8 @@ FILLER_WORDS = ("and", "may", "contains", "contain", "ingredients")
 
 def read_product_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """Headed, semicolon-separated files in the shape of the `products` table."""
-    return read_csv(spark, path, text_schema(PRODUCT_FIELDS), ";", encoding, row_number="row_no")
+    form = CsvFormat(";", encoding, multiline=True, short_records=True)
+    return read_csv(spark, path, text_schema(PRODUCT_FIELDS), form, row_number="row_no")
 
 
 def country_currencies(lookup_lines: DataFrame) -> DataFrame:
@@ -65,3 +67,23 @@ def clean_products(
 def with_ingredient_flags(cleaned: DataFrame) -> DataFrame:
     """Cleaned products with one boolean `has_*` column per ingredient that any of them lists."""
     return multi_hot(cleaned, pieces("ingredients", " "), prefix="has_")
+
+
+def ingredient_rows(cleaned: DataFrame) -> DataFrame:
+    """The flags in long form: one `row_no, ingredient` row for each that is set."""
+    return cleaned.select("row_no", F.explode(pieces("ingredients", " ")).alias("ingredient"))
+
+
+def write_ingredient_flags(cleaned: DataFrame, folder: str) -> None:
+    """Store every flag, however many ingredients there are, as Parquet tables in a new folder.
+
+    `products` holds the cleaned products, `ingredients` the long form, and `flags_00000` and so
+    on a group of `has_*` columns each. All are keyed by `row_no`.
+    """
+    require_absent(cleaned.sparkSession, folder)
+    cleaned.write.parquet(f"{folder}/products")
+    stored = cleaned.sparkSession.read.parquet(f"{folder}/products")
+    ingredient_rows(stored).write.parquet(f"{folder}/ingredients")
+    listed = stored.select("row_no", pieces("ingredients", " ").alias("listed"))
+    for number, flags in enumerate(flag_groups(listed, F.col("listed"), prefix="has_")):
+        listed.select("row_no", *flags).write.parquet(f"{folder}/flags_{number:05}")

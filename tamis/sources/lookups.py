@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamis.functions.text import join_fields
 from tamis.operators.columns import with_columns_once
-from tamis.sources.text import FILE_ORDER, with_file_order
+from tamis.operators.reshaping import stack
+from tamis.sources.delimited import CsvFormat, read_csv
+from tamis.sources.filesystem import list_names
+from tamis.sources.tables import SCHEMAS, literal_table, text_schema
+from tamis.workspace import in_parallel
 
 # Each file's fields by position. All are text; the header line is not trusted to name them.
 FIELDS = {
@@ -23,15 +31,49 @@ FIELDS = {
 }
 
 
-def read_lookup_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name, line_no, line` table for the lookup files that lie in a folder."""
-    scan = spark.read.text(folder, pathGlobFilter="{" + ",".join(FIELDS) + "}")
-    in_file = Window.partitionBy("_file").orderBy(*FILE_ORDER)
-    return with_file_order(scan).select(
-        F.substring_index("_file", "/", -1).alias("file_name"),
-        F.row_number().over(in_file).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
+class Sheet(NamedTuple):
+    """Where a lookup file lies and how it is written."""
+
+    path: str
+    separator: str = ";"
+    encoding: str = "utf-8"
+
+
+def read_sheet(
+    spark: SparkSession, file_name: str, sheet: Sheet, row_number: str | None = None
+) -> DataFrame:
+    """A headed lookup file's `FIELDS` as text. An empty or missing field is null."""
+    form = CsvFormat(
+        sheet.separator, sheet.encoding, multiline=True, short_records=True, by_position=True
     )
+    return read_csv(spark, sheet.path, text_schema(FIELDS[file_name]), form, row_number)
+
+
+def with_sheets(lines: DataFrame, sheets: Mapping[str, Sheet]) -> DataFrame:
+    """The table of lines with the named files read from `sheets` in place of its own."""
+
+    def as_lines(file_name: str) -> DataFrame:
+        fields = FIELDS[file_name].split()
+        line = join_fields(fields, ";")
+        complaint = F.concat(F.lit(f"A field of {file_name} holds a semicolon: "), line)
+        ambiguous = F.when(F.concat_ws("", *fields).contains(";"), F.raise_error(complaint))
+        return read_sheet(lines.sparkSession, file_name, sheets[file_name], "record_no").select(
+            F.lit(file_name).alias("file_name"),
+            (F.col("record_no") + 1).alias("line_no"),
+            ambiguous.otherwise(line).alias("line"),
+        )
+
+    others = lines.where(~F.col("file_name").isin(list(sheets)))
+    return stack([others, *in_parallel(lines.sparkSession, as_lines, sheets)])
+
+
+def read_lookup_lines(
+    spark: SparkSession, folder: str, separator: str = ";", encoding: str = "utf-8"
+) -> DataFrame:
+    """The `file_name, line_no, line` table for the lookup files that lie in a folder."""
+    present = [name for name in list_names(spark, folder) if name in FIELDS]
+    sheets = {name: Sheet(f"{folder}/{name}", separator, encoding) for name in present}
+    return with_sheets(literal_table(spark, [], SCHEMAS["lookup_lines"]), sheets)
 
 
 def lookup_file(lines: DataFrame, file_name: str) -> DataFrame:

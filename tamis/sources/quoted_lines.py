@@ -1,4 +1,4 @@
-"""Line-wise work on CSV files whose quoted values span lines, without one task per file.
+"""Line-wise repair of CSV files whose quoted values span lines, without one task per file.
 
 Spark cuts a large file into splits at arbitrary lines. Whether a split starts inside a quoted
 value follows from the number of quotes in the splits before it, so the lines that finish an
@@ -16,54 +16,57 @@ from tamis.sources.filesystem import require_absent
 from tamis.sources.text import FILE_ORDER, with_file_order
 from tamis.workspace import materialize
 
+MAX_RECORD_BYTES = 16 << 20
 
-def _lines_by_chunk(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as `value`, with `FILE_ORDER` and a `_chunk` of their file that holds whole records."""
+
+def strip_doubled_quotes(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    single_file: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> None:
+    """Copy CSV files to a new folder with every `""` deleted, for readers that cannot handle it.
+
+    Each record's lines stay together and in order. A quote that stays open for more than
+    `max_record_bytes` is taken for a stray one, and the lines after it are not gathered. The
+    quotes themselves are lost, so prefer `read_csv` where there is a choice. `single_file` writes
+    through one task.
+    """
+    require_absent(spark, target)
+    lines = with_file_order(spark.read.text(source))
+    if single_file:
+        ordered = lines.repartition(1).sortWithinPartitions(*FILE_ORDER)
+    else:
+        ordered = _with_whole_records(lines, max_record_bytes)
+    ordered.select(F.replace("value", F.lit('""'))).write.text(target)
+
+
+def _with_whole_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The lines in their order, each split in one partition with the rest of its last record."""
     quotes = F.octet_length("value") - F.octet_length(without("value", '"'))
-    lines = with_file_order(spark.read.text(path)).withColumn("_toggles", quotes % 2 == 1)
-    lines = materialize(lines)
+    lines = materialize(lines.withColumn("_toggles", quotes % 2 == 1))
+    marked = balanced_join(lines, _continued_splits(lines), ["_file", "_split"], "left")
+    is_rest = F.col("_opened_in").isNotNull() & (F.col("_row") <= F.coalesce("_closing", "_row"))
+    marked = marked.withColumn("_opened_in", F.when(is_rest, F.col("_opened_in")))
 
+    rests = marked.where(is_rest).groupBy("_file", "_opened_in")
+    is_short = F.sum(F.octet_length("value") + 1) <= max_record_bytes
+    short = rests.agg(is_short.alias("_moves")).where("_moves")
+    home = F.when(F.col("_moves"), F.col("_opened_in")).otherwise(F.col("_split"))
+    placed = balanced_join(marked, short, ["_file", "_opened_in"], "left")
+    return placed.repartition("_file", home).sortWithinPartitions(*FILE_ORDER)
+
+
+def _continued_splits(lines: DataFrame) -> DataFrame:
+    """The splits that start inside a value, where it was `_opened_in`, and its `_closing` row."""
     splits = lines.groupBy("_file", "_split").agg(
         F.count_if("_toggles").alias("toggles"),
-        F.min(F.when(F.col("_toggles"), F.col("_row"))).alias("_closing_row"),
+        F.min(F.when(F.col("_toggles"), F.col("_row"))).alias("_closing"),
     )
     in_file = Window.partitionBy("_file").orderBy("_split")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     opened_in = F.max(F.when(F.col("toggles") > 0, F.col("_split"))).over(earlier)
     starts_inside = F.sum("toggles").over(earlier) % 2 == 1
-    continued = splits.withColumn("_opened_in", F.when(starts_inside, opened_in)).drop("toggles")
-
-    is_own = F.col("_opened_in").isNull() | (F.col("_row") > F.col("_closing_row"))
-    chunk = F.when(is_own, F.col("_split")).otherwise(F.col("_opened_in"))
-    return balanced_join(lines, continued, ["_file", "_split"]).withColumn("_chunk", chunk)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One unparsed `record` per row, its lines joined by line feeds. A file's first `is_first`."""
-    so_far = Window.partitionBy("_file", "_chunk").orderBy("_split", "_row")
-    toggles = F.col("_toggles").cast("int")
-    starts_record = (F.sum(toggles).over(so_far) - toggles) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))
-    return (
-        _lines_by_chunk(spark, path)
-        .withColumn("_starts", starts_record)
-        .withColumn("_record", F.count_if("_starts").over(so_far))
-        .groupBy("_file", "_chunk", "_record")
-        .agg(F.array_join(in_order["value"], "\n").alias("record"))
-        .select("record", F.expr("_chunk = 0 AND _record = 1").alias("is_first"))
-    )
-
-
-def strip_doubled_quotes(
-    spark: SparkSession, source: str, target: str, single_file: bool = False
-) -> None:
-    """Copy CSV files to a new folder with every `""` deleted, for readers that cannot handle it.
-
-    Each record's lines stay together and in order. The quotes themselves are lost, so prefer
-    `read_multiline_csv` where there is a choice. `single_file` writes through one task.
-    """
-    require_absent(spark, target)
-    lines = _lines_by_chunk(spark, source)
-    gathered = lines.repartition(1) if single_file else lines.repartition("_file", "_chunk")
-    repaired = gathered.sortWithinPartitions(*FILE_ORDER).select(F.replace("value", F.lit('""')))
-    repaired.write.text(target)
+    continued = splits.withColumn("_opened_in", F.when(starts_inside, opened_in))
+    return continued.dropna(subset="_opened_in").drop("toggles")

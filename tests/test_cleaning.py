@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tamis.plans.census import departments
@@ -45,6 +46,28 @@ def test_contacts_from_a_file(spark, tmp_path):
     )
 
 
+def test_an_address_of_two_lines_stays_one_contact(spark, tmp_path):
+    (tmp_path / "contacts.csv").write_text(CONTACT_FILE.replace('"Ys, ', '"1 Quay\nYs, '))
+    cleaned = contacts.clean_contacts(contacts.read_contact_files(spark, str(tmp_path)))
+    expected = [(2, "Avalon", "soup"), (4, None, "cake"), (5, None, None)]
+    assert_rows(cleaned.select("row_no", "country", "preference"), expected)
+
+
+def test_every_flag_of_5000_ingredients_is_stored(spark, tmp_path):
+    lists = {n: {f"i{k}" for k in range(n, 5000, 7)} for n in range(7)} | {7: set()}
+    rows = [(n, " ".join(sorted(own))) for n, own in lists.items()]
+    cleaned = literal_table(spark, rows, "row_no bigint, ingredients string").coalesce(1)
+    cleaning.write_ingredient_flags(cleaned, f"{tmp_path}/out")
+    found = {n: set() for n in lists}
+    for group in tmp_path.glob("out/flags_*"):
+        for row in pq.read_table(group).to_pylist():
+            own = found[row.pop("row_no")]
+            own |= {name.removeprefix("has_") for name, is_set in row.items() if is_set}
+    assert found == lists
+    long_form = [(n, name) for n, own in lists.items() for name in own]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/ingredients"), long_form)
+
+
 def test_products_from_a_file(spark, tmp_path):
     (tmp_path / "products.csv").write_text(
         "product;price;ip_address;infos\n"
@@ -81,12 +104,17 @@ def test_departments_from_files_keep_codes_as_text(spark, tmp_path):
         "2;B;2A;84;Population totale;300\n3;C;1;84;Population totale;999\n"
     )
     (tmp_path / "areas.csv").write_text("code;name;km2\n01;First;50\n01;Again;1\n2A;Island;0\n")
-    report = departments.department_report(
-        departments.read_commune_files(spark, f"{tmp_path}/communes.csv"),
-        departments.read_area_files(spark, f"{tmp_path}/areas.csv"),
+    headings = {"commune_id": "id", "dept_code": "dept", "region_code": "region"}
+    headings |= {"code_insee": "code", "nom": "name", "surf_km2": "km2"}
+    written = {"separator": ";", "headings": headings}
+    communes = departments.read_commune_files(spark, f"{tmp_path}/communes.csv", **written)
+    areas = departments.read_area_files(spark, f"{tmp_path}/areas.csv", **written)
+    assert_rows(
+        departments.with_departments(communes, areas).select("value", "dept_name", "surf_km2"),
+        [(90, "First", 50.0), (100, "First", 50.0), (300, "Island", 0.0), (999, None, None)],
     )
     assert_rows(
-        report,
+        departments.department_report(communes, areas),
         [
             ("01", "84", "First", 90, 100, 90.0, 25.0, 2.0),
             ("2A", "84", "Island", None, 300, None, 75.0, None),

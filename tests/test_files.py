@@ -7,17 +7,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tamis.plans.health.claims import read_claim_files
+from tamis.plans.health.regions import read_regional_counts
 from tamis.plans.listings.files import ingest_listing_export
 from tamis.plans.listings.queries import listings_prepare
 from tamis.plans.words.files import count_files
-from tamis.sources.delimited import WHOLE_FILE_BYTES, read_csv, read_multiline_csv, write_csv
+from tamis.sources.delimited import CsvFormat, read_csv, write_csv
 from tamis.sources.filesystem import replace_output
-from tamis.sources.lookups import first_lines, lookup_file, read_lookup_lines
+from tamis.sources.lookups import Sheet, first_lines, lookup_file, read_lookup_lines
 from tamis.sources.quoted_lines import strip_doubled_quotes
 from tamis.sources.tables import read_table
 from tests.support import MANY_PARTITIONS, assert_rows, data_dir, settings
@@ -92,17 +92,40 @@ def test_code_page_files_keep_accents_signs_and_zeros(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
         _as_csv([("x", "y", "z"), *rows], delimiter=";").encode("cp1252")
     )
-    assert_rows(
-        read_csv(spark, str(tmp_path), "x string, `y y` string, z string", ";", "cp1252"), rows
-    )
+    form = CsvFormat(";", "cp1252", by_position=True)
+    assert_rows(read_csv(spark, str(tmp_path), "x string, `y y` string, z string", form), rows)
     with pytest.raises(ValueError):
-        read_csv(spark, str(tmp_path), "x string", encoding="utf-16")
+        read_csv(spark, str(tmp_path), "x string", CsvFormat(encoding="utf-16"))
+
 
+@pytest.fixture(params=[False, True], ids=["one line each", "multiline"])
+def form(request):
+    return CsvFormat(multiline=request.param)
 
-@pytest.mark.parametrize("read", [read_csv, read_multiline_csv])
-def test_declared_columns_are_found_in_a_wider_export(spark, tmp_path, read):
+
+def test_declared_columns_are_found_in_a_wider_export(spark, tmp_path, form):
     (tmp_path / "wide.csv").write_text("url,CODE,note,id\nu,01,n,7\n")
-    assert_rows(read(spark, str(tmp_path), "id int, code string"), [(7, "01")])
+    assert_rows(read_csv(spark, str(tmp_path), "id int, code string", form), [(7, "01")])
+
+
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole files", "tiny splits"])
+def test_each_file_is_read_by_its_own_heading(spark, tmp_path, form, splits):
+    rows = [(n, f"x{n}", f"y{n}") for n in range(300)]
+    (tmp_path / "a").write_text("\r\n\r\n" + _as_csv([("id", "x", "y"), *rows[:100]]))
+    (tmp_path / "b [1]").write_text(_as_csv([("y", "x", "id"), *(r[::-1] for r in rows[100:])]))
+    (tmp_path / "c").write_text('\ufeffid,more,x,y\n-1,,32" tv,\uffff\n')
+    (tmp_path / "empty").touch()
+    with settings(spark, splits):
+        found = read_csv(spark, str(tmp_path), "id int, x string, y string", form)
+        assert_rows(found, [*rows, (-1, '32" tv', "\uffff")])
+
+
+@pytest.mark.parametrize("heading", ["id,y", "id;x;y", "id,x,x,y"])
+def test_a_file_without_one_column_per_heading_is_refused(spark, tmp_path, form, heading):
+    (tmp_path / "good").write_text("id,x,y\n1,a,b\n")
+    (tmp_path / "bad").write_text(f"{heading}\n2,c\n")
+    with pytest.raises(ValueError, match="bad needs one column"):
+        read_csv(spark, str(tmp_path), "id int, x string, y string", form)
 
 
 def test_claims_come_from_a_wider_file_with_an_upper_case_heading(spark, tmp_path):
@@ -138,8 +161,7 @@ def test_row_numbers_follow_the_files_across_splits(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["by file", "by split"])
-def test_multiline_records_survive(spark, tmp_path, whole_file_bytes, line_end):
+def test_multiline_records_survive(spark, tmp_path, line_end):
     records = _records(120)
     breaks = [(500, "a\r\nb\rc", ""), (501, "\r", "\n")]
     for name, rows in (("a", records[:100]), ("b", records[100:] + breaks), ("c", [])):
@@ -147,17 +169,29 @@ def test_multiline_records_survive(spark, tmp_path, whole_file_bytes, line_end):
             _as_csv([("id", "x", "y"), *rows], lineterminator=line_end).encode()
         )
     with settings(spark, TINY_SPLITS):
-        found = read_multiline_csv(
-            spark, str(tmp_path), "id int, x string, y string", whole_file_bytes
+        found = read_csv(
+            spark, str(tmp_path), "id int, x string, y string", CsvFormat(multiline=True)
         )
         assert_rows(found, [*records, (500, "a\nb\nc", None), (501, "\n", "\n")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["by file", "by split"])
-def test_a_misshapen_record_fails_the_load(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "a").write_text("id,x\n1,a,surplus\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_multiline_csv(spark, str(tmp_path), "id int, x string", whole_file_bytes).collect()
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [("1,a,surplus", "Misshapen"), ("1", "Misshapen"), ("one,a", "Unreadable value in id: one")],
+)
+def test_a_bad_record_fails_the_load(spark, tmp_path, form, record, complaint):
+    (tmp_path / "a").write_text(f"id,x\n{record}\n")
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        read_csv(spark, str(tmp_path), "id int, x string", form).collect()
+
+
+def test_short_records_may_be_allowed_but_long_ones_never(spark, tmp_path):
+    lenient = CsvFormat(multiline=True, short_records=True)
+    (tmp_path / "short").write_text('x,y\n"a,b,c"\n')
+    assert_rows(read_csv(spark, str(tmp_path), "x string, y string", lenient), [("a,b,c", None)])
+    (tmp_path / "long").write_text("x,y\na,,c\n")
+    with pytest.raises(SparkRuntimeException, match="Misshapen"):
+        read_csv(spark, str(tmp_path), "x string, y string", lenient).count()
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -174,6 +208,15 @@ def test_repair_keeps_each_record_together(spark, tmp_path, single_file):
     assert all(any(f"\n{record}" in f"\n{part}" for part in parts) for record in repaired)
 
 
+def test_a_stray_quote_does_not_send_a_file_to_one_task(spark, tmp_path):
+    lines = ['1,32" tv', *(f'{n},"a ""b"""' for n in range(2, 900))]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    with settings(spark, TINY_SPLITS):
+        strip_doubled_quotes(spark, f"{tmp_path}/export.csv", f"{tmp_path}/o", max_record_bytes=999)
+    assert _written_lines(tmp_path / "o") == Counter(line.replace('""', "") for line in lines)
+    assert max(part.count("\n") for part in _parts(tmp_path / "o")) < len(lines) / 3
+
+
 def test_existing_targets_are_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         strip_doubled_quotes(spark, str(tmp_path), str(tmp_path))
@@ -186,3 +229,20 @@ def test_lookup_files_go_by_position_and_first_line(spark, tmp_path):
     (tmp_path / "unrelated.txt").write_text("a\nb\n")
     records = lookup_file(read_lookup_lines(spark, str(tmp_path)), "currencies.csv")
     assert_rows(first_lines(records, "country_code", "codes"), [("NA", "NAD,ZAR"), ("AQ", None)])
+
+
+def test_regional_counts_from_a_code_page_keep_every_line(spark, tmp_path):
+    text = 'Région,a,b,c,d,e\n"Côte, Œ",1\xa0000, 2 ,nc,,1234567890123456789\n,7\n'
+    (tmp_path / "sheet").write_bytes(text.encode("cp1252"))
+    found = read_regional_counts(spark, {"doctors.csv": Sheet(f"{tmp_path}/sheet", ",", "cp1252")})
+    assert found.count() == 10
+    assert_rows(
+        found.dropna(subset="raw_value").drop("file_name"),
+        [
+            ("Côte, Œ", "generalists", "1\xa0000", 1000),
+            ("Côte, Œ", "specialists", " 2 ", 2),
+            ("Côte, Œ", "surgeons", "nc", None),
+            ("Côte, Œ", "paediatricians", "1234567890123456789", None),
+            (None, "generalists", "7", 7),
+        ],
+    )

@@ -47,13 +47,13 @@ def test_element_counts_need_no_shuffle(spark):
     )
 
 
-def test_multi_hot_refuses_rather_than_truncates(spark):
+def test_every_element_gets_a_flag_in_some_group(spark):
     table = literal_table(spark, [(1, ["b", "a.`c"]), (2, [])], "id int, items array<string>")
     wide = reshaping.multi_hot(table, F.col("items"), "has_").drop("items")
     assert wide.columns == ["id", "has_a.`c", "has_b"]
     assert_rows(wide, [(1, True, True), (2, False, False)])
-    with pytest.raises(ValueError):
-        reshaping.multi_hot(table, F.col("items"), "has_", max_columns=1)
+    groups = reshaping.flag_groups(table, F.col("items"), "has_", group_size=1)
+    assert [table.select(group).columns for group in groups] == [["has_a.`c"], ["has_b"]]
 
 
 def test_subtotals_tell_a_null_detail_from_a_total(spark):
