@@ -1,6 +1,7 @@
 """Wine jobs over `wine_harvests` and `wine_purchases`.
 
 Jobs that store tables use a new database in the shared folder, so runs never disturb each other.
+Those that only read stored tables can be given a `warehouse` that holds them already.
 """
 
 from __future__ import annotations
@@ -41,9 +42,11 @@ def wine_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("table_name", stored).select("table_name", *schema.COLUMN_TYPES)
 
 
-def wine_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_schema_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the six tables and list their columns, types and keys as the catalog has them."""
-    warehouse = scratch_cellar(spark, wine_tables(spark, data_dir), *schema.RELATIONS)
+    warehouse = warehouse or scratch_cellar(spark, wine_tables(spark, data_dir), *schema.RELATIONS)
     return warehouse.describe(list(schema.RELATIONS))
 
 
@@ -58,16 +61,20 @@ def normalization_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.rejoin_outcomes(purchases, wine_tables(spark, data_dir))
 
 
-def buyer_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_views(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The rows of the three client views, each with its `view_name`."""
-    warehouse = scratch_cellar(spark, wine_tables(spark, data_dir), "client", "vente")
+    warehouse = warehouse or scratch_cellar(spark, wine_tables(spark, data_dir), "client", "vente")
     clients.create_buyer_views(warehouse)
     return stack_labelled("view_name", {name: warehouse.read(name) for name in clients.BUYER_VIEWS})
 
 
-def place_cru_totals(spark: SparkSession, data_dir: str, year: int = SALES_YEAR) -> DataFrame:
+def place_cru_totals(
+    spark: SparkSession, data_dir: str, year: int = SALES_YEAR, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The view of a year's bottles by place and vineyard, numbered from the smallest total."""
-    warehouse = scratch_cellar(spark, wine_tables(spark, data_dir), "vin", "vente")
+    warehouse = warehouse or scratch_cellar(spark, wine_tables(spark, data_dir), "vin", "vente")
     view = clients.create_place_totals_view(warehouse, year)
     return with_position(warehouse.read(view), ["bottles", "lieu", "cru"])
 

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tamis.functions.logic import filled
 from tamis.operators.constraints import ForeignKey, NotNull, PrimaryKey, Tables
 from tamis.operators.joins import balanced_join
 from tamis.operators.relational import with_membership
 from tamis.sources.warehouse import Warehouse
-from tamis.workspace import in_parallel
+from tamis.workspace import in_parallel, materialize
 
 COLUMN_TYPES = {
     "nv": "bigint",
@@ -87,11 +88,11 @@ def normalize(harvests: DataFrame, purchases: DataFrame) -> dict[str, DataFrame]
 
 
 def store_tables(warehouse: Warehouse, tables: Tables) -> None:
-    """Create and fill each of the given normalized tables, in place of any earlier one."""
+    """Store each of the given normalized tables with its types and key, replacing any earlier."""
 
     def store(name: str) -> None:
-        warehouse.create_table(name, RELATIONS[name].schema, RELATIONS[name].key)
-        warehouse.insert(name, tables[name])
+        declared = StructType.fromDDL(RELATIONS[name].schema)
+        warehouse.store(name, tables[name].to(declared), RELATIONS[name].key)
 
     in_parallel(warehouse.spark, store, tables)
 
@@ -100,21 +101,24 @@ def rejoin_outcomes(purchases: DataFrame, tables: Tables) -> DataFrame:
     """Count purchases and bottles by what joining the normalized tables would make of them.
 
     Descriptions are reduced to one row per key first, so the audit multiplies nothing itself.
+    Purchases meet the wines only; clients and places are joined to their totals.
     """
     description = F.struct("cru", "degre", "mill")
     wines = tables["vin"].groupBy("nv")
     wines = wines.agg(F.count("*").alias("n_wines"), F.min(description).alias("wine"))
-    joined = balanced_join(purchases, wines, "nv", "left")
-    for name, key in (("client", "nb"), ("lieu_region", "lieu")):
-        ambiguous = tables[name].groupBy(key).count().where("count > 1")
-        joined = with_membership(joined, ambiguous, key, f"ambiguous_{key}")
     outcome = (
         F.when(~filled(*SALES.required), "not_a_sale")
         .when(F.col("n_wines").isNull(), "unknown_wine")
-        .when(F.expr("n_wines > 1 OR ambiguous_nb OR ambiguous_lieu"), "multiplied")
+        .when(F.col("n_wines") > 1, "multiplied")
         .when(F.col("wine") != description, "altered")
         .otherwise("restored")
     )
-    return joined.groupBy(outcome.alias("outcome")).agg(
-        F.count("*").alias("n_rows"), F.sum("qte").alias("bottles")
-    )
+    by_wine = balanced_join(purchases, wines, "nv", "left", spread_by=["nb"])
+    totals = by_wine.groupBy(outcome.alias("outcome"), "nb", "lieu")
+    totals = materialize(totals.agg(F.count("*").alias("n_rows"), F.sum("qte").alias("bottles")))
+    for name, key in (("client", "nb"), ("lieu_region", "lieu")):
+        ambiguous = tables[name].groupBy(key).count().where("count > 1")
+        totals = with_membership(totals, ambiguous, key, f"ambiguous_{key}")
+    multiplied = F.expr("outcome IN ('altered', 'restored') AND (ambiguous_nb OR ambiguous_lieu)")
+    outcome = F.when(multiplied, "multiplied").otherwise(F.col("outcome")).alias("outcome")
+    return totals.groupBy(outcome).agg(*(F.sum(name).alias(name) for name in ("n_rows", "bottles")))

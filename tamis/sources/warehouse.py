@@ -69,18 +69,28 @@ class Warehouse:
         rows.write.format("parquet").mode("append").saveAsTable(self.full_name(name))
 
     def store(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Freeze rows as a new table: later changes to it or to their source stay apart."""
-        self.create_table(name, rows.schema.toNullable().toDDL(), key)
-        self.insert(name, rows)
+        """Freeze rows as a table: later changes to it or to their source stay apart.
+
+        An earlier table of the name stays readable until the new files are complete, and for good
+        if writing them fails. If its columns and key stay, the switch is a single catalog change.
+        """
+        version = self._write_version(name, rows)
+        if (
+            self.spark.catalog.tableExists(self.full_name(name))
+            and self.read(name).dtypes == rows.dtypes
+            and self._key(name) == list(key)
+        ):
+            self._point_at(name, version)
+        else:
+            self.drop_table(name)
+            self._register(name, rows.schema.toNullable().toDDL(), key, version)
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Give a table new content, which may be computed from its present content.
 
         The switch is a single catalog change made after the new files are complete.
         """
-        version = self._new_version(name)
-        rows.to(self.read(name).schema).write.parquet(version)
-        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_text(version)}")
+        self._point_at(name, self._write_version(name, rows.to(self.read(name).schema)))
 
     def create_view(self, name: str, query: str) -> None:
         """Name a SQL query, in place of any earlier view. It runs anew on every read."""
@@ -95,9 +105,12 @@ class Warehouse:
         columns = [column for name in names for column in self._describe(name)]
         return literal_table(self.spark, columns, DESCRIPTION_SCHEMA)
 
-    def _describe(self, name: str) -> list[tuple]:
+    def _key(self, name: str) -> list[str]:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect())
-        key = properties.get(KEY_PROPERTY, "").split(",")
+        return [column for column in properties.get(KEY_PROPERTY, "").split(",") if column]
+
+    def _describe(self, name: str) -> list[tuple]:
+        key = self._key(name)
         return [
             (
                 name,
@@ -117,6 +130,14 @@ class Warehouse:
             f"LOCATION {_text(version)} TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(key))})"
         )
 
+    def _write_version(self, name: str, rows: DataFrame) -> str:
+        version = self._new_version(name)
+        rows.write.parquet(version)
+        return version
+
+    def _point_at(self, name: str, version: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_text(version)}")
+
     def _versions(self, name: str) -> list[str]:
         folder = f"{self.folder}/{name}"
         return [f"{folder}/{version}" for version in list_names(self.spark, folder)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tamis.plans.health.claims import REGION_COLUMNS, ingest_claims
+from tamis.plans.health.claims import REGION_COLUMNS, ingest_claims, read_claim_lines
 from tamis.plans.social.posts import append_posts
 from tamis.plans.wine import clients, queries, schema
 from tamis.sources.tables import literal_table, read_table
@@ -147,6 +147,41 @@ def test_claims_are_accepted_or_quarantined(spark, warehouse):
     accepted = warehouse.read("claims")
     assert len(accepted.columns) == 19
     assert_rows(accepted.select("home_region", "etp_reg_cod"), [("Not stated", "Not stated")] * 2)
+    quarantined = warehouse.read("claims_quarantine")
+    assert_rows(quarantined.drop("reason"), raw_table(spark, "health_claims", rejected).collect())
+
+
+def test_unreadable_claim_lines_reach_the_quarantine_as_written(spark, warehouse, tmp_path):
+    names = raw_table(spark, "health_claims", []).columns
+    changes = [{}, {"ben_res_reg": "2A"}, {"prs_dep_mnt": "12,50"}]
+    lines = [names, *([changed.get(name, "99") for name in names] for changed in changes)]
+    (tmp_path / "claims.csv").write_text("\n".join(map(";".join, [*lines, ["99"] * 9])))
+    lookups = lookup_table(spark, region_codes=["99;Not stated"])
+    ingest_claims(read_claim_lines(spark, str(tmp_path)), lookups, warehouse)
+    assert_rows(warehouse.read("claims").select("prs_nat", "prs_dep_mnt"), [(99, 99.0)])
+    shown = "reason", "ben_res_reg", "prs_dep_mnt", "misshapen_record"
     assert_rows(
-        warehouse.read("claims_quarantine"), raw_table(spark, "health_claims", rejected).collect()
+        warehouse.read("claims_quarantine").select(*shown),
+        [
+            ("unreadable ben_res_reg", "2A", "99", None),
+            ("unreadable prs_dep_mnt", "99", "12,50", None),
+            ("wrong number of fields", "99", None, ";".join(["99"] * 9)),
+        ],
     )
+
+
+def test_a_failed_reload_leaves_the_old_rows_readable(spark, warehouse):
+    warehouse.store("t", spark.range(5))
+    failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(F.col("id"))
+    for column in ("id", "renamed"):
+        with pytest.raises(SparkRuntimeException, match="stopped"):
+            warehouse.store("t", spark.range(9).select(failing.alias(column)))
+        assert warehouse.read("t").count() == 5
+    warehouse.store("t", warehouse.read("t").where("id < 2"))
+    warehouse.store("t", warehouse.read("t").selectExpr("id + 1 AS next"), key=["next"])
+    assert_rows(warehouse.read("t").select("next"), [(1,), (2,)])
+
+
+def test_reports_can_read_a_warehouse_that_exists(spark, cellar):
+    totals = queries.place_cru_totals(spark, "no raw tables", warehouse=cellar)
+    assert_rows(totals.select("lieu", "cru", "bottles"), [("Dijon", "Pommard", 201)])
