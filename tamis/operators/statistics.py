@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.numbers import finite, is_finite
-from tamis.operators.joins import with_totals
+from tamis.operators.joins import balanced_join, with_totals
 from tamis.sources.tables import literal_table
-from tamis.workspace import materialize, materialize_with
+from tamis.workspace import materialize, materialize_with, measure
 
-HISTOGRAM_SCHEMA = "bin int, bin_low double, bin_high double, n bigint, density double"
 DENSITY_SCHEMA = "point_no int, x double, density double, bandwidth double"
 
 
@@ -84,27 +83,36 @@ def _value_counts(df: DataFrame, value: Column) -> tuple[DataFrame, dict]:
     )
 
 
-def histogram(df: DataFrame, value: Column, bins: int = 20) -> DataFrame:
-    """Counts and densities in equal bins from the least to the greatest value, numbered from 1.
+def histogram(df: DataFrame, value: Column, bins: int = 20, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group, counts and densities in equal bins over its own values, numbered from 1.
 
     Empty bins are listed, the last bin holds its upper edge, and a single value gets a range
-    of 0.5 to either side.
+    of 0.5 to either side. Null is a key like any other; a group without values has no rows.
     """
-    counts, totals = _value_counts(df, value)
-    if not totals["n"]:
-        return literal_table(df.sparkSession, [], HISTOGRAM_SCHEMA)
-    margin = 0.5 if totals["low"] == totals["high"] else 0.0
-    low, high = totals["low"] - margin, totals["high"] + margin
+    values = df.select(F.struct(F.lit(0), *keys).alias("_group"), finite(value).alias("value"))
+    counts = materialize(values.dropna().groupBy("_group", "value").count())
+    margin = F.when(_varies("value"), 0.0).otherwise(0.5)
+    spans = measure(
+        counts.groupBy("_group").agg(
+            (F.min("value") - margin).alias("low"),
+            (F.max("value") + margin).alias("high"),
+            _varies("value").alias("varies"),
+            F.sum("count").alias("total"),
+        )
+    )
+    low, high, number = F.col("low"), F.col("high"), F.col("bin")
     width = (high - low) / bins
-    number = F.least(F.floor((F.col("value") - low) / width) + 1, F.lit(bins))
-    empty_bins = df.sparkSession.range(1, bins + 1, numPartitions=1).select("id", F.lit(0))
-    filled = counts.select(number.alias("bin"), "count").union(empty_bins)
-    return filled.groupBy("bin").agg(F.sum("count").alias("n")).select(
-        F.col("bin").cast("int"),
-        (low + (F.col("bin") - 1) * width).alias("bin_low"),
-        F.when(F.col("bin") < bins, low + F.col("bin") * width).otherwise(high).alias("bin_high"),
-        "n",
-        (F.col("n") / (width * totals["n"])).alias("density"),
+    below = F.when(F.col("varies"), F.floor((F.col("value") - low) / width)).otherwise(bins // 2)
+    own_bin = F.least(below + 1, F.lit(bins)).alias("bin")
+    filled = balanced_join(counts, spans, "_group", "left").groupBy("_group", own_bin)
+    every_bin = spans.rows.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return every_bin.join(filled.agg(F.sum("count").alias("n")), ["_group", "bin"], "left").select(
+        *(F.col("_group")[key].alias(key) for key in keys),
+        "bin",
+        (low + (number - 1) * width).alias("bin_low"),
+        F.when(number < bins, low + number * width).otherwise(high).alias("bin_high"),
+        F.zeroifnull("n").alias("n"),
+        (F.zeroifnull("n") / (width * F.col("total"))).alias("density"),
     )
 
 

@@ -146,6 +146,28 @@ FROM bins LEFT JOIN logs ON v >= bin_low AND (v < bin_high OR bin = 20)
 GROUP BY bin, bin_low, bin_high, area
 """
 
+CLAIM_HISTOGRAMS_BY_REGION = """
+WITH logs AS (
+    SELECT ben_res_reg AS region, measure AS kind, ln(amount) AS v
+    FROM (UNPIVOT health_claims ON prs_pai_mnt, prs_rem_bse, prs_rem_mnt, prs_dep_mnt
+          INTO NAME measure VALUE amount)
+    WHERE isfinite(amount) AND amount > 0
+), span AS (
+    SELECT region AS ben_res_reg, kind AS measure, min(v) = max(v) AS is_single,
+           min(v) - if(is_single, 0.5, 0) AS low,
+           if(is_single, 1, max(v) - min(v)) / 20 AS width, count(*) AS total
+    FROM logs GROUP BY region, kind
+), bins AS (
+    SELECT ben_res_reg, measure, is_single, bin::INT AS bin, low + (bin - 1) * width AS bin_low,
+           low + bin * width AS bin_high, width * total AS area
+    FROM (SELECT *, unnest(range(1, 21)) AS bin FROM span)
+)
+SELECT ben_res_reg, measure, bin, bin_low, bin_high, count(v) AS n, count(v) / area AS density
+FROM bins LEFT JOIN logs ON region IS NOT DISTINCT FROM ben_res_reg AND kind = measure
+    AND if(is_single, bin = 11, v >= bin_low AND (v < bin_high OR bin = 20))
+GROUP BY ben_res_reg, measure, bin, bin_low, bin_high, area
+"""
+
 EXCESS_FEE_DENSITY = f"""
 WITH logs AS (SELECT ln(prs_dep_mnt) AS v FROM {_OVERBILLED}),
 span AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamis.operators import statistics
 from tamis.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -12,7 +13,8 @@ from tamis.sources.tables import read_table
 from tamis.sources.warehouse import Warehouse
 from tamis.workspace import spread
 
-CLAIM_MEASURES = "prs_act_qte prs_rem_tau prs_pai_mnt prs_rem_bse prs_rem_mnt prs_dep_mnt".split()
+CLAIM_AMOUNTS = ["prs_pai_mnt", "prs_rem_bse", "prs_rem_mnt", "prs_dep_mnt"]
+CLAIM_MEASURES = ["prs_act_qte", "prs_rem_tau", *CLAIM_AMOUNTS]
 MEDIAN_AND_CUT_OFF = {"q50": 0.5, "q95": 0.95}
 
 
@@ -62,6 +64,13 @@ def excess_fee_histogram(spark: SparkSession, data_dir: str, bins: int = 20) ->
     return statistics.histogram(overbilled, claims.log_excess(), bins)
 
 
+def claim_histograms_by_region(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """A histogram of the logarithm of each kind of amount in each home region."""
+    amounts = _claims(spark, data_dir).unpivot("ben_res_reg", CLAIM_AMOUNTS, "measure", "amount")
+    keys = ["ben_res_reg", "measure"]
+    return statistics.histogram(amounts.where("amount > 0"), F.log("amount"), bins, keys)
+
+
 def excess_fee_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """A smooth density of the logarithm of excess fees."""
     overbilled = claims.overbilled(_claims(spark, data_dir))
