@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.joins import balanced_join
-from tamis.workspace import as_table, materialize, materialize_with, measure
+from tamis.workspace import Measured, as_table, materialize, materialize_with, measure
 
 _PASSES_PER_TABLE = 9
+_POINTER_BYTES = 48
 
 
 def hops_from(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:
@@ -75,7 +76,7 @@ def _trace_roots(nodes: DataFrame) -> DataFrame:
         (~is_root).cast("bigint").alias("steps"),
         is_root.alias("rooted"),
     )
-    rooted, pending = pointers.where("rooted"), pointers.where("NOT rooted")
+    rooted, pending, n_nodes = pointers.where("rooted"), pointers.where("NOT rooted"), nodes.count()
     for number in itertools.count(1):
         if number % _PASSES_PER_TABLE == 0:
             # Checkpoints keep their size estimate, which every self-join squares until mere
@@ -85,8 +86,9 @@ def _trace_roots(nodes: DataFrame) -> DataFrame:
         targets = rooted.union(pending).select(
             F.col("id").alias("above"), F.struct("above", "steps", "rooted").alias("target")
         )
-        # Both sides are plain shuffles and targets are unique, so Spark splits a hot one itself.
-        moved = pending.join(targets, "above").select(
+        sized = Measured(targets, n_nodes, n_nodes * _POINTER_BYTES)
+        moved = balanced_join(pending, sized, "above", "left", spread_by=["id"])
+        moved = moved.where("target IS NOT NULL").select(
             "id",
             "children",
             "target.above",

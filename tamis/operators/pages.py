@@ -17,8 +17,6 @@ from tamis.workspace import spread
 Record = Sequence[str | None]
 Extractor = Callable[[Element], Iterable[Record]]
 
-_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
-
 
 def _extract(pages: DataFrame, markup: str, extractor: Extractor, number: str) -> DataFrame:
     """One row per record that `extractor` finds, numbered from 1 and held in the array `_texts`."""
@@ -80,11 +78,8 @@ def with_link_targets(pages: DataFrame, markup: str, name: str) -> DataFrame:
 def with_json(responses: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
     """The responses that are wholly valid JSON of `data_type`, with that value in place of text.
 
-    JSON lets a name repeat within an object, which variants refuse by default. Unless the session
-    has chosen otherwise, it is set to let the last one count.
+    JSON lets a name repeat within an object, which variants refuse by default. Under the session
+    setting `REPEATED_JSON_NAMES`, the last one counts.
     """
-    settings = responses.sparkSession.conf
-    if settings.get(_REPEATED_NAMES, None) is None:
-        settings.set(_REPEATED_NAMES, "true")
     parsed = with_columns_once(spread(responses), {name: parse_json(text, data_type)})
     return parsed.where(F.col(name).isNotNull()).drop(text)

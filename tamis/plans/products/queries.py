@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans.products import cleaning
-from tamis.plans.web.responses import latest_rates
+from tamis.plans.web.queries import exchange_rates
 from tamis.sources.tables import read_table
 from tamis.workspace import materialize
 
@@ -28,7 +28,7 @@ def products_clean(
         read_table(spark, data_dir, "products") if products is None else products,
         read_table(spark, data_dir, "places"),
         cleaning.country_currencies(read_table(spark, data_dir, "lookup_lines")),
-        latest_rates(read_table(spark, data_dir, "web_fetches")),
+        exchange_rates(spark, data_dir),
     )
 
 

@@ -13,6 +13,7 @@ from tamis.operators.joins import balanced_join
 from tamis.operators.pages import table_cells, with_json
 from tamis.operators.ranking import keep_first
 from tamis.plans.web.responses import latest, successful
+from tamis.workspace import materialize
 
 
 def list_cells(fetches: DataFrame, *kinds: str) -> DataFrame:
@@ -47,9 +48,8 @@ def _stars_per_user(fetches: DataFrame, host_url: str) -> DataFrame:
 
 def contributor_ranking(fetches: DataFrame, host_url: str) -> DataFrame:
     """The users of each page, ranked by the mean stars of their repositories; none scores 0."""
-    users = balanced_join(
-        _contributors(fetches), _stars_per_user(fetches, host_url), "handle", "left"
-    )
+    listed = materialize(_contributors(fetches))
+    users = balanced_join(listed, _stars_per_user(fetches, host_url), "handle", "left")
     scored = users.withColumn("mean_stars", F.zeroifnull(rate("stars", "n_repos")))
     on_page = Window.partitionBy("fetch_id").orderBy(F.desc("mean_stars"), "first_row")
     return scored.select(

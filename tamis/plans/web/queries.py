@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tamis.operators.ranking import keep_first
 from tamis.plans.web import lists, responses, shops, wiki
+from tamis.session import REPEATED_JSON_NAMES, prefer
 from tamis.sources.tables import read_table
 
 SHOP_URL = "https://brew.example"
@@ -20,6 +21,7 @@ MAX_DEPTH = 3
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer(spark, REPEATED_JSON_NAMES)
     return read_table(spark, data_dir, "web_fetches")
 
 

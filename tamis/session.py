@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 # Arrow batches of long texts would otherwise take some 200 MB per task, outside the heap.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
+    **REPEATED_JSON_NAMES,
     **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -2,9 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from tamis.operators import graphs
 from tamis.operators.graphs import hops_from, hops_to, tree_sizes
 from tamis.sources.tables import literal_table
-from tests.support import assert_rows
+from tests.support import MANY_PARTITIONS, NO_BROADCAST, assert_rows, settings
 
 
 def _edges(spark):
@@ -49,6 +52,14 @@ def test_tree_sizes_with_a_deep_chain_cycles_and_orphans(spark):
     assert_rows(found, [(root, s.count(1), len(s), max(s, default=0)) for root, s in below.items()])
 
 
+def test_a_hot_ancestor_is_dealt_over_the_tasks(spark):
+    nodes = spark.range(20_000).selectExpr("id", "if(id = 0, NULL, 0L) parent_id", "1 children")
+    with settings(spark, NO_BROADCAST | MANY_PARTITIONS):
+        traced = graphs._trace_roots(nodes)
+        sizes = [size for _, size in traced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 7_000
+
+
 def test_tree_sizes_without_any_reply(spark):
     assert_rows(
         tree_sizes(literal_table(spark, [(1, None)], "id int, parent_id int")), [(1, 0, 0, 0)]

@@ -1,12 +1,16 @@
 """Balanced joins and the relational operators built on them."""
 
+import re
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tamis.operators import joins, relational
+from tamis.plans.products.queries import ip_currency_lookup
+from tamis.plans.web.queries import rank_contributors
 from tamis.sources.tables import literal_table
-from tests.support import NO_BROADCAST, assert_rows, physical_plan, settings
+from tests.support import NO_BROADCAST, assert_rows, data_dir, physical_plan, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -56,6 +60,27 @@ def test_salts_are_the_same_when_a_stage_is_computed_again(spark):
     assert sorted(first) == sorted(again)
 
 
+def test_a_hot_key_in_one_partition_is_dealt_out_by_named_columns(spark):
+    facts = spark.range(0, 8000, 1, 1).selectExpr("0L AS k", "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_join(facts, spark.range(99).toDF("k"), "k", spread_by=["id"])
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
+def test_map_columns_pass_through_on_both_sides(spark, either_join):
+    left, right = (spark.range(9).selectExpr("1 AS k", f"map('a', id) AS {m}") for m in "xy")
+    assert joins.balanced_join(left, right, "k").where("x['a'] = y['a']").count() == 9
+
+
+def test_both_ways_of_joining_read_the_same_columns(spark, either_join):
+    plan = physical_plan(ip_currency_lookup(spark, data_dir("sf0.001")))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<row_no:bigint,ip_address:string>"]
+
+
+def test_pages_are_not_parsed_again_for_their_join(spark, either_join):
+    assert "ArrowEvalPython" not in physical_plan(rank_contributors(spark, data_dir("sf0.001")))
+
+
 def test_joins_that_cannot_be_balanced_are_refused(spark):
     with pytest.raises(ValueError):
         joins.balanced_join(spark.range(1), spark.range(1), "id", "full")
