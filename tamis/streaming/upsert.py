@@ -19,8 +19,8 @@ class UpsertTable:
 
     A batch writes only the rows it changes, to a new subfolder that counts once it is complete.
     Reading keeps each key's winning row: the first by `precedence`, or else the latest. A batch
-    that is replayed after a stop therefore changes nothing. Every `compact_every` batches, and
-    after `catch_up`, the winners are written out as a snapshot that supersedes all before it.
+    that is replayed after a stop therefore changes nothing. Only every `compact_every` batches
+    are the winners written out, as a snapshot that supersedes all before it.
     """
 
     def __init__(
@@ -47,7 +47,6 @@ class UpsertTable:
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived since the last run, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
-        self.compact()
         return self.read()
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
