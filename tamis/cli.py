@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamis import plans
 from tamis.operators.text import most_frequent
-from tamis.plans.census.departments import read_commune_files
-from tamis.plans.health.claims import ingest_claims, read_claim_files
-from tamis.plans.listings import prediction
+from tamis.plans.census.departments import department_report, read_area_files, read_commune_files
+from tamis.plans.health import regions
+from tamis.plans.health.claims import ingest_claims, read_claim_files, read_claim_lines
+from tamis.plans.listings import prediction, pricing
 from tamis.plans.listings.files import read_listing_export
 from tamis.plans.people.contacts import read_contact_files
-from tamis.plans.products.cleaning import read_product_files
+from tamis.plans.products.cleaning import read_product_files, write_ingredient_flags
+from tamis.plans.products.queries import products_clean
 from tamis.plans.wine import clients
 from tamis.plans.wine.queries import SALES_YEAR, wine_tables
 from tamis.plans.wine.schema import CLIENTS, SALES, store_tables
 from tamis.plans.words.files import count_files
 from tamis.session import build_session
-from tamis.sources.lookups import read_lookup_lines
+from tamis.sources.lookups import FIELDS, Sheet, read_lookup_lines, with_sheets
 from tamis.sources.quoted_lines import strip_doubled_quotes
 from tamis.sources.tables import read_table, write_table
 from tamis.sources.warehouse import Warehouse
@@ -46,6 +48,11 @@ STREAMS = {
     "people": jobs.running_contacts,
     "wine_purchases": jobs.running_buyer_totals,
 }
+REGIONAL_REPORTS = {
+    "doctors": regions.doctor_density,
+    "fees": regions.fees_by_region,
+    "overbilling": regions.density_and_excess,
+}
 TARGETS = {"price": prediction.PRICE, "score": prediction.SCORE}
 
 
@@ -67,7 +74,12 @@ def find_queries() -> dict[str, Query]:
 def _keyword_arguments(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Read each `NAME=VALUE` as the type of that parameter's default."""
     parameters = inspect.signature(function).parameters
-    readers = {int: int, datetime.date: datetime.date.fromisoformat, tuple: lambda v: v.split(",")}
+    readers = {
+        int: int,
+        datetime.date: datetime.date.fromisoformat,
+        tuple: lambda text: text.split(","),
+        dict: lambda text: dict(pair.split(":", 1) for pair in text.split(",")),
+    }
     arguments = {}
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parameters:
@@ -76,6 +88,13 @@ def _keyword_arguments(function: Callable, assignments: Sequence[str]) -> dict[s
     return arguments
 
 
+def _deliver(result: DataFrame, into: str | None) -> None:
+    if into:
+        result.write.parquet(into)
+    else:
+        result.show(truncate=False)
+
+
 def list_queries() -> None:
     """List the queries."""
     for name, query in find_queries().items():
@@ -87,11 +106,7 @@ def run_query(
 ) -> None:
     """Run a query on a folder of raw tables, and show or store its result."""
     query = find_queries()[name]
-    result = query(spark, data_dir, **_keyword_arguments(query, param))
-    if into:
-        result.write.parquet(into)
-    else:
-        result.show(truncate=False)
+    _deliver(query(spark, data_dir, **_keyword_arguments(query, param)), into)
 
 
 def import_files(
@@ -102,6 +117,32 @@ def import_files(
     write_table(reader(spark, source, **_keyword_arguments(reader, param)), data_dir, table)
 
 
+def census_report(
+    spark: SparkSession, communes: str, areas: str, into: str | None, param: Sequence[str]
+) -> None:
+    """Report population and density per department from census and area files."""
+    options = _keyword_arguments(read_commune_files, param)
+    counts = read_commune_files(spark, communes, **options)
+    _deliver(department_report(counts, read_area_files(spark, areas, **options)), into)
+
+
+def regional_report(
+    spark: SparkSession, report: str, data_dir: str, into: str | None, sheet: Sequence[list[str]]
+) -> None:
+    """Report on doctors and fees per region, with some lookup files read from elsewhere."""
+    sheets = {name: Sheet(*written) for name, *written in sheet}
+    if unknown := sheets.keys() - FIELDS.keys():
+        raise SystemExit(f"No lookup file is called {', '.join(sorted(unknown))}.")
+    lines = with_sheets(read_table(spark, data_dir, "lookup_lines"), sheets)
+    claims = [read_table(spark, data_dir, "health_claims")] if report == "overbilling" else []
+    _deliver(REGIONAL_REPORTS[report](*claims, lines), into)
+
+
+def ingredient_flags(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the cleaned products and a flag for every ingredient, in groups of columns."""
+    write_ingredient_flags(products_clean(spark, data_dir), folder)
+
+
 def word_count(spark: SparkSession, source: str, output: str, lower: bool, top: int) -> None:
     """Count the words of a text file or folder into `word count` files, and show the top ones."""
     counts = count_files(spark, source, output, lower)
@@ -113,9 +154,15 @@ def repair_csv(spark: SparkSession, source: str, target: str, single_file: bool)
     strip_doubled_quotes(spark, source, target, single_file)
 
 
-def load_claims(spark: SparkSession, data_dir: str, database: str, folder: str) -> None:
-    """Store decoded claims, and quarantine those with an unknown region."""
-    claims, lookups = (read_table(spark, data_dir, t) for t in ("health_claims", "lookup_lines"))
+def load_claims(
+    spark: SparkSession, data_dir: str, database: str, folder: str, files: str | None, encoding: str
+) -> None:
+    """Store decoded claims, and quarantine those that are unreadable or have an unknown region."""
+    if files:
+        claims = read_claim_lines(spark, files, encoding)
+    else:
+        claims = read_table(spark, data_dir, "health_claims")
+    lookups = read_table(spark, data_dir, "lookup_lines")
     ingest_claims(claims, lookups, Warehouse(spark, database, folder))
 
 
@@ -142,6 +189,17 @@ def model_errors(spark: SparkSession, target: str, data_dir: str) -> None:
     predicted.select("rmse_linear", "rmse_forest").distinct().show()
 
 
+def learn_prices(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Learn the weekly-price models from the raw listings and store them in a new folder."""
+    listings, lookups = (read_table(spark, data_dir, t) for t in ("listings", "lookup_lines"))
+    pricing.store_price_models(listings, lookups, store)
+
+
+def suggest_prices(spark: SparkSession, data_dir: str, store: str, into: str | None) -> None:
+    """Suggest a weekly price for every raw listing from stored models."""
+    _deliver(pricing.suggest_prices(read_table(spark, data_dir, "listings"), store), into)
+
+
 def stream(spark: SparkSession, table: str, source: str, folder: str, every: str | None) -> None:
     """Keep a running table up to date from arriving Parquet files of a raw table."""
     running = STREAMS[table](jobs.arriving_files(spark, source, table), folder)
@@ -167,22 +225,33 @@ def build_parser() -> argparse.ArgumentParser:
     parameter = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     command("list", list_queries)
     query = command("query", run_query, "data_dir", name=find_queries())
-    query.add_argument("--into", help="a new folder for the whole result, as Parquet")
     query.add_argument("--param", help="such as vintage=1983", **parameter)
     files = command("import", import_files, "source", "data_dir", table=FILE_READERS)
     files.add_argument("--param", help="such as encoding=cp1252", **parameter)
+    census = command("census-report", census_report, "communes", "areas")
+    census.add_argument("--param", help="such as headings=dept_code:DEP,nom:NAME", **parameter)
+    regional = command("regional-report", regional_report, "data_dir", report=REGIONAL_REPORTS)
+    described = "FILE_NAME", "PATH", "SEPARATOR", "ENCODING"
+    regional.add_argument("--sheet", action="append", default=[], nargs=4, metavar=described)
+    command("ingredient-flags", ingredient_flags, "data_dir", "folder")
     words = command("word-count", word_count, "source", "output")
     words.add_argument("--lower", action="store_true", help="ignore case, split at white space")
     words.add_argument("--top", type=int, default=50)
     repair = command("repair-csv", repair_csv, "source", "target")
     repair.add_argument("--single-file", action="store_true")
-    command("load-claims", load_claims, "data_dir", "database", "folder")
+    claims = command("load-claims", load_claims, "data_dir", "database", "folder")
+    claims.add_argument("--files", help="semicolon-separated files to load instead of the table")
+    claims.add_argument("--encoding", default="cp1252")
     wine = command("load-wine", load_wine, "data_dir", "database", "folder")
     wine.add_argument("--year", type=int, default=SALES_YEAR, help="for the view of place totals")
     command("promote", promote, "database", "folder")
     command("model", model_errors, "data_dir", target=TARGETS)
+    command("learn-prices", learn_prices, "data_dir", "store")
+    prices = command("suggest-prices", suggest_prices, "data_dir", "store")
     streaming = command("stream", stream, "source", "folder", table=STREAMS)
     streaming.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+    for reporting in (query, census, regional, prices):
+        reporting.add_argument("--into", help="a new folder for the whole result, as Parquet")
     return parser
 
 

@@ -1,10 +1,18 @@
 """The command line, run inside the tests' Spark session."""
 
+import csv
+
 import pytest
 
-from tamis.cli import main
+from tamis.cli import find_queries, main
+from tamis.sources.tables import read_table
 from tests.support import assert_rows, data_dir
 
+CENSUS_FILE = """\
+commune_id,commune,Code département,Code région,variable,value
+1,A,01,84,Population totale,100
+"""
+
 
 def test_list_needs_no_spark(capsys):
     main(["list"])
@@ -20,8 +28,8 @@ def test_query_takes_parameters(spark, tmp_path):
 
 def test_imported_files_feed_the_queries(spark, tmp_path):
     (tmp_path / "lookups").mkdir()
-    (tmp_path / "lookups" / "areas.csv").write_text("heading\n01;Forêt;4\n")
-    (tmp_path / "communes.csv").write_text("a,b,c,d,e,f\n1,A,01,84,Population totale,100\n")
+    (tmp_path / "lookups" / "areas.csv").write_text("any;three;headings\n01;Forêt;4\n")
+    (tmp_path / "communes.csv").write_text(CENSUS_FILE)
     tables = f"{tmp_path}/tables"
     main(["import", "lookup_lines", f"{tmp_path}/lookups", tables])
     main(["import", "communes", f"{tmp_path}/communes.csv", tables, "--param", "separator=,"])
@@ -31,6 +39,31 @@ def test_imported_files_feed_the_queries(spark, tmp_path):
     )
 
 
+def test_a_census_report_from_files(spark, tmp_path):
+    (tmp_path / "communes").write_bytes(CENSUS_FILE.encode("cp1252"))
+    (tmp_path / "areas").write_bytes("nom,surf_km2,code_insee\nForêt,4,01\n".encode("cp1252"))
+    paths = [f"{tmp_path}/communes", f"{tmp_path}/areas", "--into", f"{tmp_path}/o"]
+    main(["census-report", *paths, "--param", "encoding=cp1252"])
+    report = spark.read.parquet(f"{tmp_path}/o")
+    assert_rows(report.select("dept_code", "dept_name", "density"), [("01", "Forêt", 25.0)])
+
+
+@pytest.mark.parametrize(
+    ("report", "query"),
+    [("doctors", "doctor_density_long"), ("overbilling", "density_vs_overbilling")],
+)
+def test_code_page_sheets_give_the_reports_of_the_tables(spark, tmp_path, report, query):
+    folder, options = data_dir("sf0.001"), ["--into", f"{tmp_path}/o"]
+    lines = sorted(read_table(spark, folder, "lookup_lines").collect())
+    for name, separator in (("population.csv", ";"), ("doctors.csv", ",")):
+        own = [line.replace("\u202f", "\xa0").split(";") for file, _, line in lines if file == name]
+        with open(tmp_path / name, "w", encoding="cp1252", newline="") as sheet:
+            csv.writer(sheet, delimiter=separator).writerows(own)
+        options += ["--sheet", name, f"{tmp_path}/{name}", separator, "cp1252"]
+    main(["regional-report", report, folder, *options])
+    assert_rows(spark.read.parquet(f"{tmp_path}/o"), find_queries()[query](spark, folder).collect())
+
+
 def test_file_jobs(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text('1,"to ""be"" or not to be"\n')
     main(["repair-csv", f"{tmp_path}/in.csv", f"{tmp_path}/repaired", "--single-file"])
