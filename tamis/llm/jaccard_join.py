@@ -31,9 +31,17 @@ from pyspark.sql import functions as F
 from tamis.llm.arrays import gathered, owners, runs, window_hashes
 from tamis.llm.components import connected_components, with_component
 from tamis.llm.corpus import one_per_id, without_ids
-from tamis.llm.packing import PACKS, RECORDS_PER_STEP, as_records, bucket_count, pack, unpack
+from tamis.llm.packing import (
+    PACKS,
+    RECORDS_PER_STEP,
+    as_records,
+    bucket_count,
+    pack,
+    spread_keys,
+    unpack,
+)
 from tamis.llm.texts import LOWER_CASE, small_batches, texts_of, word_hashes, words_of
-from tamis.operators.joins import balanced_join
+from tamis.operators.joins import balanced_join, salted_join
 from tamis.workspace import Measured, as_table, materialize, materialize_with, measure, spread
 
 # Shingles are counted in a table of this fixed size. It decides their order and so the cost of
@@ -41,6 +49,8 @@ from tamis.workspace import Measured, as_table, materialize, materialize_with, m
 _COUNT_SLOTS = 1 << 22
 _SHINGLES_PER_COUNT = 1 << 22
 _COMMON_FROM = 3
+# A list of which one step of a task holds more entries than this does not meet in one bucket.
+_LONG_LIST = 4
 # So many groups of a list are tried against all of it in the first pass, and more in each next.
 _FIRST_PROBES = 64
 _PROBE_GROWTH = 32
@@ -48,19 +58,19 @@ _PROBE_GROWTH = 32
 _SIGNATURES = """
     doc_id long, n_shingles long, set_key binary, group_key binary, prefix binary, typical int"""
 # A group on the list of a shingle. `reach` is the size of the largest set it can link with if
-# this is the first shingle they share. `pivot` is a group to try first, or else its own.
-_ENTRIES = "shingle long, group_id long, size int, reach int, pivot long"
+# this is the first shingle they share.
+_ENTRIES = "shingle long, group_id long, size int, reach int, typical short"
 _ENTRY = np.dtype(
     [
         ("shingle", "<i8"),
         ("group_id", "<i8"),
         ("size", "<i4"),
         ("reach", "<i4"),
-        ("to_pivot", "<i8"),
         ("typical", "<i2"),
-        ("shared", "?"),
+        ("crowded", "?"),
     ]
 )
+_PASSES_FILTERS = "size <= probe_reach AND probe_size <= reach"
 
 
 class Similarity(NamedTuple):
@@ -195,7 +205,7 @@ def _members(signatures: DataFrame) -> DataFrame:
 def _shared_entries(
     signatures: DataFrame, members: DataFrame, similarity: Similarity, n_entries: float
 ) -> DataFrame:
-    """The lists of the shingles that are in the prefixes of several groups."""
+    """The entries of all groups' prefixes, but for those that no other entry can pair with."""
     n_buckets = bucket_count(signatures.sparkSession, n_entries)
 
     def entries_of(groups: pa.RecordBatch) -> np.ndarray:
@@ -212,42 +222,40 @@ def _shared_entries(
         )
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only a task's pivot goes to the shingle's bucket, so a long list never meets whole."""
+        """Of a list that is long here, one entry alone goes to the shingle's bucket to say so."""
         parts = map(entries_of, small_batches(batches, "prefix"))
         for entries in gathered(parts, RECORDS_PER_STEP):
-            keys = np.where(_choose_pivots(entries), entries["shingle"], entries["group_id"])
-            yield pack(entries, keys % n_buckets)
+            yield pack(entries, spread_keys(entries, "shingle", "group_id", _LONG_LIST) % n_buckets)
 
-    def keep_shared(packs: pa.Table) -> pa.Table:
+    def keep_pairable(packs: pa.Table) -> pa.Table:
         entries = unpack(packs, _ENTRY)
-        _choose_pivots(entries)
-        entries = entries[entries["shared"]]
-        columns = {name: entries[name].copy() for name in ("shingle", "group_id", "size", "reach")}
-        return pa.table({**columns, "pivot": entries["group_id"] + entries["to_pivot"]})
+        entries = entries.take(np.argsort(entries["shingle"]))
+        sizes = runs(entries["shingle"])[1]
+        shared = entries[np.repeat(sizes > 1, sizes) | entries["crowded"]]
+        kept = shared[_may_pair(shared)]
+        return pa.table({name: kept[name].copy() for name in _ENTRY.names[:-1]})
 
     leaders = members.where("set_id = group_id").select(F.col("group_id").alias("doc_id"))
     groups = signatures.select("doc_id", "n_shingles", "prefix", "typical")
     packs = balanced_join(groups, leaders, "doc_id", "left_semi").mapInArrow(scatter, PACKS)
-    return as_table(packs.groupBy("bucket").applyInArrow(keep_shared, _ENTRIES))
-
-
-def _choose_pivots(entries: np.ndarray) -> np.ndarray:
-    """Which entries are the most typical of their list here. Marks the others with that pivot."""
-    order = np.argsort(entries["shingle"])
-    sizes = runs(entries["shingle"][order])[1]
-    shared = order[np.repeat(sizes > 1, sizes)]
-    entries["shared"][shared] = True
-    own = entries.take(shared)
-    ranked = np.lexsort([own["group_id"], -own["typical"], own["shingle"]])
-    shared, own = shared[ranked], own.take(ranked)
-    firsts, sizes = runs(own["shingle"])
-    pivot = own.take(np.repeat(firsts, sizes))
-    fits = (own["size"] <= pivot["reach"]) & (pivot["size"] <= own["reach"])
-    fits &= own["to_pivot"] == 0
-    entries["to_pivot"][shared[fits]] = (pivot["group_id"] - own["group_id"])[fits]
-    is_pivot = np.ones(len(entries), bool)
-    is_pivot[np.delete(shared, firsts)] = False
-    return is_pivot
+    return as_table(packs.groupBy("bucket").applyInArrow(keep_pairable, _ENTRIES))
+
+
+def _may_pair(lists: np.ndarray) -> np.ndarray:
+    """Whether an entry's list has others of a size and a reach to suit it, or is not all here."""
+    firsts, sizes = runs(lists["shingle"])
+
+    def per_list(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(reduce.reduceat(values, firsts), sizes)
+
+    def least_of_others(values: np.ndarray) -> np.ndarray:
+        least = per_list(np.minimum, values)
+        second = per_list(np.minimum, np.where(values == least, np.inf, values))
+        return np.where((values == least) & (per_list(np.add, values == least) == 1), second, least)
+
+    small_enough = least_of_others(lists["size"]) <= lists["reach"]
+    far_enough = -least_of_others(-lists["reach"]) >= lists["size"]
+    return small_enough & far_enough | per_list(np.logical_or, lists["crowded"])
 
 
 def _link(
@@ -255,15 +263,14 @@ def _link(
 ) -> Measured:
     """The connected components of the sets."""
     followers = members.where("set_id != group_id")
-    to_pivots = entries.where("group_id != pivot").select("group_id", "pivot")
-    tried = as_table(_unordered(to_pivots.union(followers.select("set_id", "group_id"))))
+    to_leaders = followers.select("set_id", "group_id")
+    tried = as_table(_unordered(_pivot_pairs(entries).union(to_leaders)))
     components = connected_components(_verified(tried, corpus, similarity))
 
     # The members of one group meet on a list of their own, under a number that no shingle has.
     own_list = F.xxhash64("group_id").bitwiseOR(F.lit(-(1 << 63)))
-    own_lists = followers.select(own_list, "group_id", F.lit(0), F.lit(0)).distinct()
-    entries = entries.drop("pivot").union(own_lists)
-    n_probes = _FIRST_PROBES
+    own_lists = followers.select(own_list, "group_id", F.lit(0), F.lit(0), F.lit(0)).distinct()
+    entries, n_probes = entries.union(own_lists), _FIRST_PROBES
     while True:
         sets = measure(with_component(members.drop("set_key"), "set_id", components))
         lists, most_outside = _divided_lists(entries, sets.rows)
@@ -281,6 +288,16 @@ def _link(
         tried, n_probes = tried.union(pairs.rows), n_probes * _PROBE_GROWTH
 
 
+def _pivot_pairs(entries: DataFrame) -> DataFrame:
+    """Each group with the most typical one of each of its lists, if the pair passes the filters."""
+    best = F.max(F.struct("typical", "group_id", "size", "reach")).alias("best")
+    fields = [F.col("best")[name].alias(f"probe_{name}") for name in ("group_id", "size", "reach")]
+    pivots = entries.groupBy("shingle").agg(best).select("shingle", *fields)
+    pairs = salted_join(entries, pivots, "shingle", "left", spread_by=["group_id"])
+    passing = pairs.where(f"group_id != probe_group_id AND {_PASSES_FILTERS}")
+    return passing.select("group_id", "probe_group_id")
+
+
 def _divided_lists(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, int | None]:
     """The lists that span several classes, with an entry for each class of a group's members.
 
@@ -310,9 +327,7 @@ def _group_pairs(lists: DataFrame, n_probes: int) -> DataFrame:
     fields = ["group_id", "component_id", "size", "reach"]
     probes = lists.where((F.col("component_id") != F.col("main")) & has_turn)
     probes = probes.select("shingle", *(F.col(name).alias(f"probe_{name}") for name in fields))
-    may_link = F.expr(
-        "component_id != probe_component_id AND size <= probe_reach AND probe_size <= reach"
-    )
+    may_link = F.expr(f"component_id != probe_component_id AND {_PASSES_FILTERS}")
     pairs = balanced_join(lists, probes, "shingle", where=may_link, spread_by=["group_id"])
     return pairs.select(*fields[:2], "probe_group_id", "probe_component_id").distinct()
 
@@ -341,8 +356,7 @@ def _verified(pairs: DataFrame, corpus: DataFrame, similarity: Similarity) -> Da
 
     ends = pairs.columns
     wanted = pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct()
-    texts = measure(balanced_join(corpus, wanted, "doc_id", "left_semi"))
+    texts = materialize(balanced_join(corpus, wanted, "doc_id", "left_semi"))
     for end in ends:
-        side = texts._replace(rows=texts.rows.toDF(end, f"{end}_text"))
-        pairs = balanced_join(pairs, side, end, "left", spread_by=ends)
+        pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), end, "left", spread_by=ends)
     return pairs.mapInArrow(verify, "first long, second long")

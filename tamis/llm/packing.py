@@ -16,7 +16,7 @@ from tamis.llm.arrays import runs
 
 PACKS = "bucket long, records binary"
 # So many records are pre-aggregated and packed together.
-RECORDS_PER_STEP = 1 << 20
+RECORDS_PER_STEP = 1 << 19
 
 _RECORDS_PER_BUCKET = 1 << 19
 
@@ -35,6 +35,22 @@ def as_records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def spread_keys(records: np.ndarray, key: str, salt: str, limit: int) -> np.ndarray:
+    """What to bucket records by so that no key sends more than `limit` of them to one bucket.
+
+    The records of a key that has more get their field `crowded` set. One of them keeps the key,
+    to tell its bucket, and the others go by their field `salt`.
+    """
+    keys = records[key].copy()
+    order = np.argsort(keys)
+    firsts, sizes = runs(keys[order])
+    crowded = np.repeat(sizes > limit, sizes)
+    records["crowded"][order[crowded]] = True
+    crowded[firsts] = False
+    keys[order[crowded]] = records[salt][order[crowded]]
+    return keys
+
+
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. Like bytes of its records stand together, which compresses well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")

@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from tamis.llm.arrays import gathered, runs, sliding, window_hashes
 from tamis.llm.corpus import one_per_id, text_bytes
 from tamis.llm.expressions import let
-from tamis.llm.packing import PACKS, RECORDS_PER_STEP, as_records, bucket_count, pack, unpack
+from tamis.llm.packing import (
+    PACKS,
+    RECORDS_PER_STEP,
+    as_records,
+    bucket_count,
+    pack,
+    spread_keys,
+    unpack,
+)
 from tamis.llm.texts import Texts, small_batches, texts_of, word_hashes, words_of
 from tamis.workspace import materialize_with, spread
 
@@ -187,20 +195,13 @@ def _stretches(block: Block, windows: Windows, anchor: int) -> Iterator[np.ndarr
 def _anchor_documents(
     batches: Iterator[pa.RecordBatch], windows: Windows, anchor: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack stretches by anchor. Of an anchor that is crowded here, one alone goes to its bucket."""
     blocks = (
         Block(texts_of(batch["text"]), batch["doc_id"].to_numpy(), np.zeros(len(batch), int))
         for batch in small_batches(batches)
     )
     parts = (part for block in blocks for part in _stretches(block, windows, anchor))
     for stretches in gathered(parts, RECORDS_PER_STEP):
-        order = np.argsort(stretches["anchor"])
-        firsts, sizes = runs(stretches["anchor"][order])
-        crowded = np.repeat(sizes > _LOCAL_MEETING_SIZE, sizes)
-        stretches["crowded"][order[crowded]] = True
-        crowded[firsts] = False
-        keys = stretches["anchor"].copy()
-        keys[order[crowded]] = stretches["doc_id"][order[crowded]]
+        keys = spread_keys(stretches, "anchor", "doc_id", _LOCAL_MEETING_SIZE)
         yield pack(stretches, keys % n_buckets)
 
 

@@ -16,11 +16,17 @@ from tamis.llm.substring_dedup import remove_repeated_words
 from tamis.llm.suffix_dedup import remove_repeated_bytes
 from tamis.llm.tables import read_table
 from tamis.llm.toxicity import score_toxicity
+from tamis.session import SMALL_ARROW_BATCHES, prefer
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer(spark, SMALL_ARROW_BATCHES)
+    return read_table(spark, data_dir, "documents")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share 75% of their five-word shingles, directly or in a chain."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"), 5, 0.75)
+    return near_duplicate_classes(_documents(spark, data_dir), 5, 0.75)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of the corpus."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     held_out = recipe.held_out_of_language_model()
     model = train_language_model(documents.where(~held_out))
     return score_documents(documents, model).select(
@@ -46,7 +52,7 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside the target of its source."""
-    shares = recipe.mix(read_table(spark, data_dir, "documents")).shares
+    shares = recipe.mix(_documents(spark, data_dir)).shares
     taken = (F.col("size") * F.col("repeats")).alias("taken")
     return shares.select("doc_id", "size", "source_size", "target", taken)
 
@@ -55,12 +61,12 @@ def token_store(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Store all documents as token ids, and give each one's place and checksum as read back."""
-    return recipe.stored_tokens(read_table(spark, data_dir, "documents"), output, tokenizer)
+    return recipe.stored_tokens(_documents(spark, data_dir), output, tokenizer)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from three quarters of the labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     model = recipe.toxicity_model(documents, read_table(spark, data_dir, "labels"))
     return score_toxicity(documents, model).select(
         "doc_id",
@@ -72,7 +78,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that also start earlier."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), 100).select(
+    return remove_repeated_bytes(_documents(spark, data_dir), 100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -83,7 +89,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 35 words that also occur elsewhere."""
-    return remove_repeated_words(read_table(spark, data_dir, "documents"), 35).select(
+    return remove_repeated_words(_documents(spark, data_dir), 35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
 
@@ -99,7 +105,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
     base = F.filter("spans", lambda span: span["is_base"])
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(_documents(spark, data_dir)).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -109,5 +115,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has 11 of 13 consecutive words in common with a benchmark item."""
-    documents, benchmark = (read_table(spark, data_dir, n) for n in ("documents", "benchmark"))
-    return contamination_report(documents, benchmark)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return contamination_report(_documents(spark, data_dir), benchmark)
