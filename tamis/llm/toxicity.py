@@ -84,7 +84,8 @@ def train_toxicity_model(
     boosting = GBTClassifier(
         maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=seed, predictionCol=""
     )
-    trees = boosting.setMinWeightFractionPerNode(0.002).fit(fitting)
+    # Small leaves would take the odd style of a few mislabelled texts for toxicity.
+    trees = boosting.setMinInstancesPerNode(math.isqrt(found["n"])).fit(fitting)
     calibration = IsotonicRegression(featuresCol="probability", featureIndex=1)
     calibration = calibration.setPredictionCol("score").fit(trees.transform(calibrating))
     lexicon = Lexicon(stems, strengths[:, _FOLDS:])
