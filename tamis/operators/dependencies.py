@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.hashing import digest
 from tamis.sources.tables import literal_table
 
 Columns = tuple[str, ...]
@@ -45,9 +44,8 @@ def column_sets(columns: Iterable[str], max_width: int) -> list[Columns]:
 def check_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """For each dependency: `lhs`, `rhs`, its `n_groups`, the `n_broken` ones, and `holds`.
 
-    One scan serves all. A group is broken if the least and greatest 64-bit digest of its right
-    sides differ, so it needs two numbers of state however large it is. The chance that a broken
-    group passes is 2**-64.
+    One scan serves all. A group is broken if the least and the greatest of its right sides
+    differ, so it needs two values of state however large it is.
     """
     by_lhs: dict[Columns, list[Dependency]] = defaultdict(list)
     for dependency in dependencies:
@@ -71,13 +69,14 @@ def check_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> Dat
 def _count_groups(df: DataFrame, by_lhs: dict[Columns, list[Dependency]]) -> DataFrame:
     """Per left side, numbered as `_set`: `n_groups`, and the `_broken` ones per right side."""
     column = {name: F.col(f"`{name}`") for name in df.columns}
+    spelled = {name: _comparable(name, kind).cast("string") for name, kind in df.dtypes}
     keys = {f"_key_{n}": name for n, name in enumerate(sorted(set(itertools.chain(*by_lhs))))}
     slots = [f"_slot_{n}" for n in range(max(map(len, by_lhs.values())))]
     nothing = F.lit(None)
 
     def entry(number: int, lhs: Columns) -> Column:
         values = [column[name] if name in lhs else nothing for name in keys.values()]
-        values += [digest([column[name] for name in rhs]) for _, rhs in by_lhs[lhs]]
+        values += [F.array([spelled[name] for name in rhs]) for _, rhs in by_lhs[lhs]]
         fields = itertools.zip_longest(values, [*keys, *slots], fillvalue=nothing)
         return F.struct(F.lit(number).alias("_set"), *(value.alias(name) for value, name in fields))
 
@@ -115,8 +114,10 @@ def _refuted_locally(df: DataFrame, candidates: Sequence[Dependency]) -> set[Dep
 
 
 def _comparable(name: str, data_type: str) -> Column:
-    """Arrow compares floats by their bits, whereas Spark has one zero and one NaN."""
+    """A column whose bits, and whose spellings, are equal just where Spark calls it equal."""
     value = F.col(f"`{name}`")
+    if data_type == "timestamp":
+        return F.unix_micros(value).alias(name)
     if data_type in ("float", "double"):
         return F.nanvl(value + 0.0, F.lit(float("nan"))).alias(name)
     return value
