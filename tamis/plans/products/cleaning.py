@@ -35,10 +35,12 @@ def country_currencies(lookup_lines: DataFrame) -> DataFrame:
 
 def locate_sellers(products: DataFrame, places: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add the seller's `ip_number`, the `country_code` it lies in, and that country's currency."""
-    blocks = places.select("place_id", "country_code", F.inline("ip_blocks").alias("low", "high"))
+    country = F.struct("country_code", "currency").alias("_country")
+    towns = places.join(currencies, "country_code", "left")
+    blocks = towns.select("place_id", country, F.inline("ip_blocks").alias("low", "high"))
     numbered = products.withColumn("ip_number", ipv4_number("ip_address"))
-    located = narrowest_range(numbered, "ip_number", blocks, "place_id", "country_code")
-    return balanced_join(located, currencies, "country_code", "left")
+    located = narrowest_range(numbered, "ip_number", blocks, "place_id", "_country")
+    return located.select(*numbered.columns, "_country.*")
 
 
 def clean_products(
