@@ -2,8 +2,8 @@
 
 The join is a grouped prefix join (Bouros, Ge and Mamoulis, 2012):
 
-1. Shingles are ordered with the common ones last. Two sets that are similar enough then share a
-   shingle among their first few, their prefixes.
+1. Shingles are counted over the whole corpus and ordered from rare to common. Two sets that are
+   similar enough then share a shingle among their first few, their prefixes.
 2. Documents with the same prefix and size collapse into a group, which is indexed once.
 3. Groups on the list of one prefix shingle are paired if their sizes and the shingle's positions
    leave room for enough overlap.
@@ -24,11 +24,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.arrays import gathered, owners, runs, window_hashes
+from tamis.llm.arrays import gathered, mix, runs, window_hashes
 from tamis.llm.components import connected_components, with_component
 from tamis.llm.corpus import one_per_id, without_ids
 from tamis.llm.packing import (
@@ -36,40 +35,29 @@ from tamis.llm.packing import (
     RECORDS_PER_STEP,
     as_records,
     bucket_count,
+    mark_crowded,
     pack,
-    spread_keys,
     unpack,
 )
 from tamis.llm.texts import LOWER_CASE, small_batches, texts_of, word_hashes, words_of
 from tamis.operators.joins import balanced_join, salted_join
-from tamis.workspace import Measured, as_table, materialize, materialize_with, measure, spread
-
-# Shingles are counted in a table of this fixed size. It decides their order and so the cost of
-# the join, never its result.
-_COUNT_SLOTS = 1 << 22
-_SHINGLES_PER_COUNT = 1 << 22
-_COMMON_FROM = 3
-# A list of which one step of a task holds more entries than this does not meet in one bucket.
-_LONG_LIST = 4
+from tamis.workspace import (
+    Measured,
+    as_table,
+    as_table_with,
+    materialize,
+    materialize_with,
+    measure,
+    spread,
+)
+
+# A shingle that one step of a task sees more often than this does not meet in one bucket.
+_CROWDED_FROM = 8
 # So many groups of a list are tried against all of it in the first pass, and more in each next.
 _FIRST_PROBES = 64
 _PROBE_GROWTH = 32
 
-_SIGNATURES = """
-    doc_id long, n_shingles long, set_key binary, group_key binary, prefix binary, typical int"""
-# A group on the list of a shingle. `reach` is the size of the largest set it can link with if
-# this is the first shingle they share.
-_ENTRIES = "shingle long, group_id long, size int, reach int, typical short"
-_ENTRY = np.dtype(
-    [
-        ("shingle", "<i8"),
-        ("group_id", "<i8"),
-        ("size", "<i4"),
-        ("reach", "<i4"),
-        ("typical", "<i2"),
-        ("crowded", "?"),
-    ]
-)
+_USE = np.dtype([("shingle", "<i8"), ("set_id", "<i8"), ("crowded", "?")])
 _PASSES_FILTERS = "size <= probe_reach AND probe_size <= reach"
 
 
@@ -80,12 +68,12 @@ class Similarity(NamedTuple):
     above: int
     below: int
 
-    def prefix_length(self, size: int) -> int:
-        return size * (self.below - self.above) // self.below + 1
+    def is_in_prefix(self, size: Column, position: Column) -> Column:
+        return (size - position) * self.below >= size * self.above
 
-    def reach(self, size: np.ndarray, position: np.ndarray) -> np.ndarray:
-        largest = (size - position) * (self.above + self.below) // self.above - size
-        return np.minimum(largest, np.iinfo(np.int32).max)
+    def reach(self, size: Column, position: Column) -> Column:
+        """The largest set that one can link with if their first common shingle is at `position`."""
+        return F.floor((size - position) * (self.above + self.below) / self.above) - size
 
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         shared = len(np.intersect1d(first, second, assume_unique=True))
@@ -109,23 +97,19 @@ def near_duplicate_classes(
         raise ValueError("Shingles need a word at least, and the threshold must lie in (0, 1].")
     similarity = Similarity(width, *Fraction(threshold).limit_denominator().as_integer_ratio())
     corpus = one_per_id(documents, "doc_id", "text")
-    commonness = corpus.sparkSession.sparkContext.broadcast(_commonness(corpus, width))
-    signatures, totals = materialize_with(
-        spread(corpus).mapInArrow(lambda rows: _sign(rows, similarity, commonness), _SIGNATURES),
-        n_entries=F.sum(F.length("prefix")) / 8,
-    )
+    signatures, totals = as_table_with(_signatures(corpus, width), n_uses=F.sum("n_shingles"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    members = _members(signatures.where(linkable))
-    entries = _shared_entries(signatures, members, similarity, totals["n_entries"] or 0)
-    classes = with_component(members, "set_id", _link(corpus, members, entries, similarity))
-
-    sets = signatures.select("doc_id", "n_shingles", "set_key")
-    classes = classes.select("set_key", "component_id")
-    return balanced_join(sets, classes, "set_key", "left", spread_by=["doc_id"]).select(
-        "doc_id",
-        "n_shingles",
-        F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    sets = signatures.where(linkable).groupBy("set_key")
+    sets = measure(sets.agg(F.min("doc_id").alias("set_id"), F.min("n_shingles").alias("size")))
+    copies = balanced_join(signatures, sets, "set_key", "left", linkable, spread_by=["doc_id"])
+    copies = as_table(copies.select("doc_id", "n_shingles", "set_id"))
+
+    distinct = without_ids(corpus.dropna(subset="doc_id"), copies.where("doc_id != set_id"))
+    uses = _shared_shingles(distinct, width, totals["n_uses"] or 0)
+    members, entries = _grouped(_prefixes(uses, sets.rows.drop("set_key"), similarity))
+    classes = with_component(copies, "set_id", _link(corpus, members, entries, similarity))
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return classes.select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(
@@ -149,113 +133,86 @@ def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return shingles.view(np.int64) & _COUNT_SLOTS - 1
-
-
-def _commonness(corpus: DataFrame, width: int) -> np.ndarray:
-    """Per slot, log2 of the documents that have its commonest shingle; 0 if no task saw several."""
+def _signatures(corpus: DataFrame, width: int) -> DataFrame:
+    """Each document's `n_shingles`, and a `set_key` that equal sets share."""
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = (s for batch in small_batches(batches) for s in _shingle_sets(batch["text"], width))
-        for shingles in gathered(sets, _SHINGLES_PER_COUNT):
-            shingles.sort()
-            lag = _COMMON_FROM - 1
-            again = shingles[lag:][shingles[lag:] == shingles[:-lag]]
-            firsts, counts = runs(again)
-            yield pa.record_batch({"shingle": again[firsts].view(np.int64), "n": counts + lag})
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = list(_shingle_sets(batch["text"], width))
+            sizes, keys = list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys})
 
-    counts = spread(corpus.select("text")).mapInArrow(common, "shingle long, n long")
-    slot = F.col("shingle").bitwiseAND(_COUNT_SLOTS - 1).cast("int").alias("slot")
-    totals = counts.groupBy("shingle").agg(F.sum("n").alias("n"))
-    filled = totals.groupBy(slot).agg(F.log2(F.max("n")).cast("byte").alias("level")).toArrow()
-    levels = np.zeros(_COUNT_SLOTS, np.uint8)
-    levels[filled["slot"].to_numpy()] = filled["level"].to_numpy()
-    return levels
+    return spread(corpus).mapInArrow(sign, "doc_id long, n_shingles long, set_key binary")
 
 
-def _sign(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, commonness: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Each document's size and prefix, and how `typical`, that is how common, its shingles are."""
-
-    def signature(shingles: np.ndarray) -> tuple:
-        size = len(shingles)
-        levels = commonness.value[_slots(shingles)].astype(np.uint64)
-        prefix = np.sort(levels << 57 | shingles >> 7)[: similarity.prefix_length(size)].tobytes()
-        keys = xxhash.xxh3_128_digest(shingles), xxhash.xxh3_128_digest(prefix, seed=size)
-        return size, *keys, prefix, 16 * int(levels.sum()) // max(size, 1)
-
-    names = ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "typical"]
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
-    for batch in small_batches(batches):
-        columns = zip(*map(signature, _shingle_sets(batch["text"], similarity.width)))
-        yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)], names)
-
-
-def _members(signatures: DataFrame) -> DataFrame:
-    """The distinct sets with their groups. Both are named by their smallest `doc_id`."""
-    sets = signatures.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("set_id"))
-    sets = materialize(sets)
-    groups = sets.groupBy("group_key").agg(F.min("set_id").alias("group_id"))
-    members = balanced_join(sets, groups, "group_key", "left", spread_by=["set_id"])
-    return as_table(members.drop("group_key"))
+def _shared_shingles(distinct: DataFrame, width: int, n_uses: int) -> DataFrame:
+    """Each `set_id` with every `shingle` that other sets have too, and its `frequency`.
 
+    From here on, a shingle is its bucket and 32 more bits. Two that coincide in those can add a
+    candidate, but cannot hide one.
+    """
+    n_buckets = bucket_count(distinct.sparkSession, n_uses)
 
-def _shared_entries(
-    signatures: DataFrame, members: DataFrame, similarity: Similarity, n_entries: float
-) -> DataFrame:
-    """The entries of all groups' prefixes, but for those that no other entry can pair with."""
-    n_buckets = bucket_count(signatures.sparkSession, n_entries)
-
-    def entries_of(groups: pa.RecordBatch) -> np.ndarray:
-        data, bounds = texts_of(groups["prefix"])
-        group = owners(bounds // 8)
-        size = groups["n_shingles"].to_numpy()[group]
-        return as_records(
-            _ENTRY,
-            shingle=data.view("<i8"),
-            group_id=groups["doc_id"].to_numpy()[group],
-            size=size,
-            reach=similarity.reach(size, np.arange(len(group)) - bounds[group] // 8),
-            typical=groups["typical"].to_numpy()[group],
-        )
+    def uses_in(batch: pa.RecordBatch) -> np.ndarray:
+        sets = list(_shingle_sets(batch["text"], width))
+        owners = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
+        return as_records(_USE, shingle=np.concatenate(sets) % (n_buckets << 32), set_id=owners)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of a list that is long here, one entry alone goes to the shingle's bucket to say so."""
-        parts = map(entries_of, small_batches(batches, "prefix"))
-        for entries in gathered(parts, RECORDS_PER_STEP):
-            yield pack(entries, spread_keys(entries, "shingle", "group_id", _LONG_LIST) % n_buckets)
-
-    def keep_pairable(packs: pa.Table) -> pa.Table:
-        entries = unpack(packs, _ENTRY)
-        entries = entries.take(np.argsort(entries["shingle"]))
-        sizes = runs(entries["shingle"])[1]
-        shared = entries[np.repeat(sizes > 1, sizes) | entries["crowded"]]
-        kept = shared[_may_pair(shared)]
-        return pa.table({name: kept[name].copy() for name in _ENTRY.names[:-1]})
-
-    leaders = members.where("set_id = group_id").select(F.col("group_id").alias("doc_id"))
-    groups = signatures.select("doc_id", "n_shingles", "prefix", "typical")
-    packs = balanced_join(groups, leaders, "doc_id", "left_semi").mapInArrow(scatter, PACKS)
-    return as_table(packs.groupBy("bucket").applyInArrow(keep_pairable, _ENTRIES))
-
-
-def _may_pair(lists: np.ndarray) -> np.ndarray:
-    """Whether an entry's list has others of a size and a reach to suit it, or is not all here."""
-    firsts, sizes = runs(lists["shingle"])
-
-    def per_list(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(reduce.reduceat(values, firsts), sizes)
-
-    def least_of_others(values: np.ndarray) -> np.ndarray:
-        least = per_list(np.minimum, values)
-        second = per_list(np.minimum, np.where(values == least, np.inf, values))
-        return np.where((values == least) & (per_list(np.add, values == least) == 1), second, least)
-
-    small_enough = least_of_others(lists["size"]) <= lists["reach"]
-    far_enough = -least_of_others(-lists["reach"]) >= lists["size"]
-    return small_enough & far_enough | per_list(np.logical_or, lists["crowded"])
+        for uses in gathered(map(uses_in, small_batches(batches)), RECORDS_PER_STEP):
+            buckets = uses["shingle"] >> 32
+            elsewhere = mark_crowded(uses, "shingle", _CROWDED_FROM)
+            buckets[elsewhere] = mix(uses["set_id"][elsewhere].view(np.uint64)) % n_buckets
+            yield pack(uses, buckets)
+
+    def count(packs: pa.Table) -> pa.Table:
+        """The frequency of a crowded shingle is left open, since its uses are not all here."""
+        uses = unpack(packs, _USE)
+        order = np.argsort(uses["shingle"].copy())
+        firsts, sizes = runs(uses["shingle"][order])
+        is_crowded = np.logical_or.reduceat(uses["crowded"][order], firsts)
+        frequency = np.repeat(np.where(is_crowded, 0, sizes), sizes)
+        shared, frequency = order[frequency != 1], frequency[frequency != 1]
+        columns = {name: uses[name][shared] for name in ("shingle", "set_id")}
+        return pa.table({**columns, "frequency": pa.array(frequency, mask=frequency == 0)})
+
+    buckets = spread(distinct).mapInArrow(scatter, PACKS).groupBy("bucket")
+    uses = as_table(buckets.applyInArrow(count, "shingle long, set_id long, frequency long"))
+    crowded = uses.where("frequency IS NULL").drop("frequency")
+    totals = crowded.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    counted = balanced_join(crowded, totals, "shingle", "left", spread_by=["set_id"])
+    return uses.where("frequency IS NOT NULL").union(counted)
+
+
+def _prefixes(uses: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """An entry for each shared shingle in a set's prefix, with the set's `size` and `reach`.
+
+    A set's own shingles come first, and most sets have enough of them to fill their prefix. The
+    others are the more `typical` the more common their shingles are.
+    """
+    size = F.col("size")
+    sharing = uses.groupBy("set_id").agg(
+        F.count("*").alias("n_shared"), F.sum(F.floor(16 * F.log2("frequency"))).alias("weight")
+    )
+    n_own, typical = size - F.col("n_shared"), F.col("weight") / size
+    open_sets = sharing.join(sets, "set_id").where(similarity.is_in_prefix(size, n_own))
+    open_sets = open_sets.select("set_id", size, n_own.alias("n_own"), typical.alias("typical"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("frequency", "shingle"))
+    ranked = balanced_join(uses, open_sets, "set_id").withColumn("at", F.col("n_own") + rank - 1)
+    reach = similarity.reach(size, F.col("at")).alias("reach")
+    prefixes = ranked.where(similarity.is_in_prefix(size, F.col("at")))
+    return as_table(prefixes.select("shingle", "set_id", size, reach, "typical", "at"))
+
+
+def _grouped(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `set_id` with the `group_id` of its prefix and size, and the entries of the groups."""
+    own_shingles = F.when(F.min("at") > 0, F.col("set_id"))
+    key = F.struct(F.min("size"), own_shingles, F.bit_xor(F.xxhash64("shingle", "at")))
+    keyed = materialize(prefixes.groupBy("set_id").agg(key.alias("key")))
+    groups = measure(keyed.groupBy("key").agg(F.min("set_id").alias("group_id")))
+    members = balanced_join(keyed, groups, "key", "left", spread_by=["set_id"]).drop("key")
+    entries = prefixes.withColumnRenamed("set_id", "group_id").drop("at")
+    return as_table(members), balanced_join(entries, groups, "group_id", "left_semi")
 
 
 def _link(

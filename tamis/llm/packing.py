@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tamis.llm.arrays import runs
+from tamis.llm.arrays import ranges, runs
 
 PACKS = "bucket long, records binary"
 # So many records are pre-aggregated and packed together.
@@ -35,20 +35,16 @@ def as_records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def spread_keys(records: np.ndarray, key: str, salt: str, limit: int) -> np.ndarray:
-    """What to bucket records by so that no key sends more than `limit` of them to one bucket.
+def mark_crowded(records: np.ndarray, key: str, limit: int) -> np.ndarray:
+    """Set the field `crowded` where over `limit` records share a key, and list those to spread.
 
-    The records of a key that has more get their field `crowded` set. One of them keeps the key,
-    to tell its bucket, and the others go by their field `salt`.
+    One record of each such key is not listed. It goes to the key's bucket and tells it.
     """
-    keys = records[key].copy()
-    order = np.argsort(keys)
-    firsts, sizes = runs(keys[order])
-    crowded = np.repeat(sizes > limit, sizes)
-    records["crowded"][order[crowded]] = True
-    crowded[firsts] = False
-    keys[order[crowded]] = records[salt][order[crowded]]
-    return keys
+    order = np.argsort(records[key].copy())
+    firsts, sizes = runs(records[key][order])
+    firsts, sizes = firsts[sizes > limit], sizes[sizes > limit]
+    records["crowded"][order[ranges(firsts, sizes)]] = True
+    return order[ranges(firsts + 1, sizes - 1)]
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.arrays import gathered, runs, sliding, window_hashes
+from tamis.llm.arrays import gathered, mix, runs, sliding, window_hashes
 from tamis.llm.corpus import one_per_id, text_bytes
 from tamis.llm.expressions import let
 from tamis.llm.packing import (
@@ -34,8 +34,8 @@ from tamis.llm.packing import (
     RECORDS_PER_STEP,
     as_records,
     bucket_count,
+    mark_crowded,
     pack,
-    spread_keys,
     unpack,
 )
 from tamis.llm.texts import Texts, small_batches, texts_of, word_hashes, words_of
@@ -201,7 +201,9 @@ def _anchor_documents(
     )
     parts = (part for block in blocks for part in _stretches(block, windows, anchor))
     for stretches in gathered(parts, RECORDS_PER_STEP):
-        keys = spread_keys(stretches, "anchor", "doc_id", _LOCAL_MEETING_SIZE)
+        keys = stretches["anchor"].copy()
+        elsewhere = mark_crowded(stretches, "anchor", _LOCAL_MEETING_SIZE)
+        keys[elsewhere] = mix(stretches["doc_id"][elsewhere].view(np.uint64))
         yield pack(stretches, keys % n_buckets)
 
 
