@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.joins import balanced_join
+from tamis.workspace import spread
 
 
 def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
@@ -21,6 +22,15 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return greatest.select(key, "row.*").union(rows.where(F.col(key).isNull()))
 
 
+def in_fixed_order(documents: DataFrame) -> DataFrame:
+    """Documents spread over all cores, in an order that a task finds again when it is retried.
+
+    A task that decides where to send a record by the records around it needs that. Otherwise, after
+    a lost executor, some buckets could hold one attempt's choices and the rest another's.
+    """
+    return spread(documents).sortWithinPartitions("doc_id")
+
+
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts together, from which operators size their groups."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tamis.llm.arrays import gathered, mix, runs, window_hashes
 from tamis.llm.components import connected_components, with_component
-from tamis.llm.corpus import one_per_id, without_ids
+from tamis.llm.corpus import in_fixed_order, one_per_id, without_ids
 from tamis.llm.packing import (
     PACKS,
     RECORDS_PER_STEP,
@@ -176,7 +176,7 @@ def _shared_shingles(distinct: DataFrame, width: int, n_uses: int) -> DataFrame:
         columns = {name: uses[name][shared] for name in ("shingle", "set_id")}
         return pa.table({**columns, "frequency": pa.array(frequency, mask=frequency == 0)})
 
-    buckets = spread(distinct).mapInArrow(scatter, PACKS).groupBy("bucket")
+    buckets = in_fixed_order(distinct).mapInArrow(scatter, PACKS).groupBy("bucket")
     uses = as_table(buckets.applyInArrow(count, "shingle long, set_id long, frequency long"))
     crowded = uses.where("frequency IS NULL").drop("frequency")
     totals = crowded.groupBy("shingle").agg(F.count("*").alias("frequency"))

@@ -12,7 +12,8 @@ between shards. So passages are dealt to blocks by their content:
    Equal ones meet in sets of bounded size, each of which includes the last of the set before.
 
 Hence every occurrence of a window but the first shares a block with an earlier one, and the first
-shares one with a later one. Hashes only choose blocks; what repeats is decided on the text.
+shares one with a later one, unless two windows of step 3 have the same 64-bit hash. Hashes only
+choose blocks; what repeats is decided on the text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.arrays import gathered, mix, runs, sliding, window_hashes
-from tamis.llm.corpus import one_per_id, text_bytes
+from tamis.llm.corpus import in_fixed_order, one_per_id, text_bytes
 from tamis.llm.expressions import let
 from tamis.llm.packing import (
     PACKS,
@@ -39,7 +40,7 @@ from tamis.llm.packing import (
     unpack,
 )
 from tamis.llm.texts import Texts, small_batches, texts_of, word_hashes, words_of
-from tamis.workspace import materialize_with, spread
+from tamis.workspace import materialize_with
 
 _BLOCK_BYTES = 128 << 10
 # Windows that meet an occurrence in the same region of a document go to the same block.
@@ -109,7 +110,7 @@ def _blocks(corpus: DataFrame, by_id: DataFrame, windows: Windows) -> DataFrame:
     anchor = math.ceil(windows.length / 3)
     n_units = text_bytes(corpus) / (_TYPICAL_WORD_BYTES if windows.of_words else 1)
     n_buckets = bucket_count(corpus.sparkSession, 2 * n_units / (windows.length - anchor + 2))
-    packs = spread(corpus).mapInArrow(
+    packs = in_fixed_order(corpus).mapInArrow(
         lambda batches: _anchor_documents(batches, windows, anchor, n_buckets), PACKS
     )
     routes = packs.groupBy("bucket").applyInArrow(_route_by_anchor, _ROUTES)
