@@ -15,6 +15,7 @@ executor nor a speculative task can damage a store. Tasks reach the folder throu
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import math
@@ -34,15 +35,17 @@ from tamis.llm.arrays import binary_column, bounds_of, ranges, runs
 from tamis.llm.corpus import text_bytes
 from tamis.llm.texts import slices
 from tamis.llm.tokenizing import Encoder
+from tamis.operators.joins import balanced_join
 from tamis.sources.filesystem import absolute, require_absent
 from tamis.sources.tables import literal_table
-from tamis.workspace import materialize_with, unique_name
+from tamis.workspace import materialize, materialize_with, measure, unique_name
 
 _TEXT_BYTES_PER_STEP = 4 << 20
 _KEYS_PER_BUCKET = 1 << 18
 # Wanted bytes are read in one go across a gap of less than this, up to a limit.
 _GAP_BYTES = 16 << 10
 _READ_BYTES = 4 << 20
+_TOKENS_PER_BATCH = 1 << 20
 _BUCKET_SEED, _FINGERPRINT_SEED = 1 << 32, 1 << 33
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
@@ -107,30 +110,32 @@ def write_token_store(
 
 
 class TokenStore:
-    """A stored corpus. Opening it loads the lists of its files, one row per file."""
+    """A stored corpus, for single documents and for jobs over many."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self.folder = spark, absolute(spark, folder)
+        self.folder = absolute(spark, folder)
         with _open(self.folder, "store.json") as description:
             self.description = json.loads(description.read())
-        self._shards, self._buckets = (
-            {number: rest for number, *rest in self._table(name, schema).collect()}
-            for name, schema in (("shards", _SHARDS), ("buckets", _BUCKETS))
+        self._keys, self._shards, self._buckets = (
+            spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+            for name, schema in (("keys", _KEYS), ("shards", _SHARDS), ("buckets", _BUCKETS))
         )
 
     def keys(self) -> DataFrame:
         """The `doc_id` and `copy` of every stored document."""
-        return self._table("keys", _KEYS)
+        return self._keys
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """One document's ids, or None, in five reads and without a Spark job."""
+        """One document's ids, or None, in five reads. The first call loads the lists of files."""
+        indexes, shards = self._files
         key = _key_rows(pa.array([doc_id], pa.int64()), pa.array([copy]))
-        index = self._buckets.get(int(_buckets_of(key, self.description["n_buckets"])[0]))
-        for slot in _look_up(key, self.folder, index)[1]:
-            with _open(self.folder, self._shards[int(slot["shard"])][0]) as payload:
-                kind = np.dtype(self.description["ids"])
-                return _read(payload, 0, kind, int(slot["offset"]), int(slot["n_tokens"]))
-        return None
+        index = indexes.get(_buckets_of(key, self.description["n_buckets"])[0])
+        slots = _look_up(key, self.folder, index)[1] if index else []
+        if not len(slots):
+            return None
+        _, offset, shard, n_tokens = slots[0].tolist()
+        with _open(self.folder, shards[shard]) as payload:
+            return _read(payload, 0, np.dtype(self.description["ids"]), offset, n_tokens)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The stored documents among `keys`, found through the index and read from the shards.
@@ -139,38 +144,36 @@ class TokenStore:
         before, `n_tokens`, and the `ids` as little-endian unsigned 32-bit integers.
         """
         folder, kind = self.folder, np.dtype(self.description["ids"])
-        files = self._spark.sparkContext.broadcast((self._buckets, self._shards))
 
-        def locate(asked: pa.Table) -> pa.Table:
-            index = files.value[0].get(asked["bucket"][0].as_py())
-            rows, slots = _look_up(_key_rows(asked["doc_id"], asked["copy"]), folder, index)
-            found = asked.select(["doc_id", "copy"]).take(rows)
-            for name in ("shard", "offset", "n_tokens"):
-                found = found.append_column(name, pa.array(slots[name].astype(np.int64)))
-            return found
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first, count in zip(*runs(batch["bucket"].to_numpy())):
+                    yield _places(batch.slice(first, count), folder)
 
         def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shards = batch["shard"].to_numpy()
-                part = np.cumsum(batch["n_tokens"].to_numpy()) * 4 // _READ_BYTES
-                for first, count in zip(*runs(shards << 32 | part)):
-                    file, start, _ = files.value[1][shards[first]]
-                    yield _read_documents(batch.slice(first, count), folder, file, start, kind)
+                part = np.cumsum(batch["n_tokens"].to_numpy()) // _TOKENS_PER_BATCH
+                for first, count in zip(*runs(batch["shard"].to_numpy() << 32 | part)):
+                    yield _read_documents(batch.slice(first, count), folder, kind)
 
         copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
         asked = keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy"))
         asked = asked.withColumn("bucket", _bucket(self.description["n_buckets"]))
+        asked = balanced_join(asked, self._buckets, "bucket").hint("rebalance", "bucket")
+        places = materialize(asked.sortWithinPartitions("bucket").mapInArrow(locate, _PLACES))
         stretch = F.floor(F.col("offset") * kind.itemsize / _READ_BYTES)
+        shards = measure(self._shards.drop("n_tokens"))
         return (
-            asked.groupBy("bucket")
-            .applyInArrow(locate, _PLACES)
-            .repartition(len(self._shards) or 1, "shard", stretch)
+            balanced_join(places, shards, "shard")
+            .repartition(shards.n_rows or 1, "shard", stretch)
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(load, f"{_KEYS}, start long, n_tokens long, ids binary")
         )
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    @functools.cached_property
+    def _files(self) -> tuple[dict[int, dict], dict[int, str]]:
+        indexes = {index.bucket: index.asDict() for index in self._buckets.collect()}
+        return indexes, dict(self._shards.select("shard", "file").collect())
 
 
 def _resolve(folder: str, name: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -270,30 +273,36 @@ def _write_index(places: pa.Table, folder: str) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _look_up(keys: np.ndarray, folder: str, index: list | None) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(keys: np.ndarray, folder: str, index: dict) -> tuple[np.ndarray, np.ndarray]:
     """Which keys a bucket holds, and their slots. Any other key fails on the fingerprint."""
-    if index is None:
-        return np.zeros(0, np.int64), np.zeros(0, _SLOT)
-    name, seed, n_cells, n_keys = index
-    with _open(folder, name) as file:
-        cells = _read_items(file, 0, np.dtype("<u4"), perfect_hash.cells_of(keys, n_cells, seed))
-        numbers = np.bitwise_xor.reduce(cells, axis=1) % n_keys
-        slots = _read_items(file, n_cells * cells.itemsize, _SLOT, numbers)
+    wanted = perfect_hash.cells_of(keys, index["n_cells"], index["seed"])
+    with _open(folder, index["file"]) as file:
+        cells = _read_items(file, 0, np.dtype("<u4"), wanted)
+        numbers = np.bitwise_xor.reduce(cells, axis=1) % index["n_keys"]
+        slots = _read_items(file, index["n_cells"] * cells.itemsize, _SLOT, numbers)
     held = slots["fingerprint"] == perfect_hash.hash_keys(keys, _FINGERPRINT_SEED)
     return np.flatnonzero(held), slots[held]
 
 
-def _read_documents(
-    places: pa.RecordBatch, folder: str, file: str, shard_start: int, kind: np.dtype
-) -> pa.RecordBatch:
+def _places(asked: pa.RecordBatch, folder: str) -> pa.RecordBatch:
+    """The places of keys of one bucket, whose rows also describe that bucket's index."""
+    (index,) = asked[:1].to_pylist()
+    rows, slots = _look_up(_key_rows(asked["doc_id"], asked["copy"]), folder, index)
+    keys = {name: asked[name].take(rows) for name in ("doc_id", "copy")}
+    places = {name: slots[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}
+    return pa.record_batch(keys | places)
+
+
+def _read_documents(places: pa.RecordBatch, folder: str, kind: np.dtype) -> pa.RecordBatch:
+    """The documents at ascending places of one shard."""
     offsets, sizes = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
-    with _open(folder, file) as payload:
+    with _open(folder, places["file"][0].as_py()) as payload:
         ids = _read_ranges(payload, 0, kind, offsets, sizes).astype("<u4")
     return pa.record_batch(
         {
             "doc_id": places["doc_id"],
             "copy": places["copy"],
-            "start": shard_start + offsets,
+            "start": places["start"].to_numpy() + offsets,
             "n_tokens": sizes,
             "ids": binary_column(ids, bounds_of(sizes)),
         }
