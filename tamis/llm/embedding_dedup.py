@@ -100,7 +100,7 @@ def _is_comparable() -> Column:
     )
 
 
-def _families(points: DataFrame, leaf_size: int) -> DataFrame:
+def _families(points: DataFrame, leaf_size: int, overlap: float) -> DataFrame:
     """Per label and length, a number as `family` and the `depth` of its trees.
 
     Vectors that lean the same way are parted less often by a plane and need deeper trees.
@@ -112,7 +112,8 @@ def _families(points: DataFrame, leaf_size: int) -> DataFrame:
         F.avg("col").alias("mean"), F.count("*").alias("n"), F.min("point").alias("family")
     )
     mean_cosine = F.least(F.sum(F.col("mean") ** 2), F.lit(0.8))
-    stay_together = 1 - F.acos(mean_cosine) / math.pi
+    spilling = min(math.erf(overlap / math.sqrt(2)), 0.2)
+    stay_together = (1 - F.acos(mean_cosine) / math.pi) * (1 + spilling)
     depth = F.ceil(F.log(leaf_size / F.max("n")) / F.log(stay_together))
     return means.groupBy("label", "length").agg(
         F.min("family").alias("family"), F.least(depth, F.lit(_MAX_DEPTH)).alias("depth")
@@ -127,7 +128,8 @@ def _tiles(points: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
     def leaves(vectors: pa.Array, depths: pa.Array) -> pa.Array:
         return _leaves(vectors, depths.to_numpy(), overlap, forest)
 
-    placed = balanced_join(points, _families(points, forest.leaf_size), ["label", "length"])
+    families = _families(points, forest.leaf_size, overlap)
+    placed = balanced_join(points, families, ["label", "length"], spread_by=["point"])
     placed = placed.withColumn("leaves", leaves("embedding", "depth"))
     placed = as_table(placed.select("family", "point", "copies", "embedding", "leaves"))
     in_leaves = placed.withColumn("leaf", F.explode("leaves"))
