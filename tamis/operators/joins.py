@@ -40,12 +40,17 @@ def balanced_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys, right = _keys(on, how), measure(right)
-    limit = left.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if right.n_bytes <= int(limit):
+    if is_broadcast(right):
         return _join(left, F.broadcast(right.rows), keys, how, where)
     return salted_join(left, right.rows, keys, how, where, spread_by)
 
 
+def is_broadcast(side: Measured) -> bool:
+    """Whether `balanced_join` broadcasts this side, and so leaves the other's rows in place."""
+    limit = side.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return side.n_bytes <= int(limit)
+
+
 def _keys(on: str | Sequence[str], how: str) -> list[str]:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be balanced by copying right rows.")

@@ -1,8 +1,8 @@
 """Line-wise repair of CSV files whose quoted values span lines, without one task per file.
 
 Spark cuts a large file into splits at arbitrary lines. Whether a split starts inside a quoted
-value follows from the number of quotes in the splits before it, so the lines that finish an
-earlier split's record can be handed back to that split.
+value follows from the number of quotes in the splits before it. Only the lines of records that
+cross from one split into the next are brought together; all others stay where they are.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.text import without
-from tamis.operators.joins import balanced_join
+from tamis.operators.joins import balanced_join, is_broadcast
 from tamis.sources.filesystem import require_absent
 from tamis.sources.text import FILE_ORDER, with_file_order
-from tamis.workspace import materialize
+from tamis.workspace import materialize, measure
 
 MAX_RECORD_BYTES = 16 << 20
 
@@ -43,30 +43,47 @@ def strip_doubled_quotes(
 
 
 def _with_whole_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The lines in their order, each split in one partition with the rest of its last record."""
+    """The lines, with those of each record in one partition, together and in order."""
     quotes = F.octet_length("value") - F.octet_length(without("value", '"'))
     lines = materialize(lines.withColumn("_toggles", quotes % 2 == 1))
-    marked = balanced_join(lines, _continued_splits(lines), ["_file", "_split"], "left")
-    is_rest = F.col("_opened_in").isNotNull() & (F.col("_row") <= F.coalesce("_closing", "_row"))
-    marked = marked.withColumn("_opened_in", F.when(is_rest, F.col("_opened_in")))
-
-    rests = marked.where(is_rest).groupBy("_file", "_opened_in")
+    splits, row = measure(_open_ends(lines)), F.col("_row")
+    # A record that crosses is named by the split that it starts in.
+    crossing = F.coalesce(
+        F.when(row <= F.coalesce("_closing", row), F.col("_opened_in")),
+        F.when(row >= F.col("_opening"), F.col("_split")),
+    )
+    marked = balanced_join(lines, splits, ["_file", "_split"]).withColumn("_crossing", crossing)
     is_short = F.sum(F.octet_length("value") + 1) <= max_record_bytes
-    short = rests.agg(is_short.alias("_moves")).where("_moves")
-    home = F.when(F.col("_moves"), F.col("_opened_in")).otherwise(F.col("_split"))
-    placed = balanced_join(marked, short, ["_file", "_opened_in"], "left")
-    return placed.repartition("_file", home).sortWithinPartitions(*FILE_ORDER)
+    records = marked.dropna(subset="_crossing").groupBy("_file", "_crossing")
+    records = measure(records.agg(is_short.alias("_moves")))
+    placed = balanced_join(marked, records, ["_file", "_crossing"], "left").fillna(False, "_moves")
+
+    def gathered(rows: DataFrame, by: str) -> DataFrame:
+        return rows.repartition("_file", by).sortWithinPartitions(*FILE_ORDER)
+
+    staying = placed.where("NOT _moves")
+    if not (is_broadcast(splits) and is_broadcast(records)):
+        staying = gathered(staying, "_split")
+    return staying.union(gathered(placed.where("_moves"), "_crossing"))
 
 
-def _continued_splits(lines: DataFrame) -> DataFrame:
-    """The splits that start inside a value, where it was `_opened_in`, and its `_closing` row."""
+def _open_ends(lines: DataFrame) -> DataFrame:
+    """For each split, the records that it shares with others.
+
+    If it starts inside one, that was `_opened_in` an earlier split and ends at the row `_closing`,
+    or later. If it starts one that it does not end, `_opening` is that record's first row.
+    """
+    toggling = F.when(F.col("_toggles"), F.col("_row"))
     splits = lines.groupBy("_file", "_split").agg(
-        F.count_if("_toggles").alias("toggles"),
-        F.min(F.when(F.col("_toggles"), F.col("_row"))).alias("_closing"),
+        F.count(toggling).alias("n"), F.min(toggling).alias("first"), F.max(toggling).alias("last")
+    )
+    so_far = Window.partitionBy("_file").orderBy("_split")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    last_toggled = F.max(F.when(F.col("n") > 0, F.col("_split"))).over(earlier)
+    return splits.select(
+        "_file",
+        "_split",
+        F.when(F.sum("n").over(earlier) % 2 == 1, last_toggled).alias("_opened_in"),
+        F.col("first").alias("_closing"),
+        F.when(F.sum("n").over(so_far) % 2 == 1, F.col("last")).alias("_opening"),
     )
-    in_file = Window.partitionBy("_file").orderBy("_split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opened_in = F.max(F.when(F.col("toggles") > 0, F.col("_split"))).over(earlier)
-    starts_inside = F.sum("toggles").over(earlier) % 2 == 1
-    continued = splits.withColumn("_opened_in", F.when(starts_inside, opened_in))
-    return continued.dropna(subset="_opened_in").drop("toggles")

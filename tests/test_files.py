@@ -195,7 +195,7 @@ def test_short_records_may_be_allowed_but_long_ones_never(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_repair_keeps_each_record_together(spark, tmp_path, single_file):
+def test_repair_keeps_each_record_together(spark, tmp_path, single_file, either_join):
     records = [_as_csv([row], lineterminator="\n") for row in _records(150)]
     (tmp_path / "export.csv").write_text("".join(records))
     with settings(spark, TINY_SPLITS):

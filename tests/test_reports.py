@@ -15,9 +15,9 @@ def network(spark):
     """User 1 follows 2, twice, and 3. User 2 follows 3, and nobody follows 1."""
     links = [(1, 2), (1, 2), (1, 3), (2, 3), (None, 2), (4, None)]
     originals = [(10, 1, 99), (20, 2, 5), (21, 2, None), (30, 3, 5), (31, 3, 7)]
-    answered = [20, 30, 30, 10, 40]
+    replies = enumerate([20, 30, 30, 10, 40], start=40)
     posts = [{"id": n, "user_id": author, "likes": likes} for n, author, likes in originals]
-    posts += [{"id": n, "user_id": 2, "likes": 50, "parent_id": p} for n, p in enumerate(answered, 40)]
+    posts += [{"id": n, "user_id": 2, "likes": 50, "parent_id": parent} for n, parent in replies]
     friendships = [{"user_from": viewer, "user_to": author} for viewer, author in links]
     return raw_table(spark, "posts", posts), raw_table(spark, "friendships", friendships)
 
@@ -49,7 +49,7 @@ def sheets(spark):
         doctors=["North;100;50;1;1;1", "Upland;30;20;1;1;1", "South;100;50;1;1;1"],
         fees_general=["01- Family;11- Upland;10;0;300;0;900", "01- Family;North;30;0;500;0;1100"]
         + ["02- Night;North;10;0;200;0;400", "TOTAL;North;50;0;1000;0;2400"],
-        fees_special=["Eyes;South;5;0;100;0;600", "Ears;South;nc;0;1;0;1", "Eyes;Nowhere;1;0;1;0;1"],
+        fees_special=["Eyes;South;5;0;100;0;600", "Ears;South;nc;0;1;0;1", "Eyes;Moon;1;0;1;0;1"],
     )
 
 
