@@ -1,4 +1,4 @@
-"""Minimal perfect hashing by peeling a random hypergraph (Majewski, Wormald, Havas and Czech, 1996).
+"""Minimal perfect hashing by peeling a random hypergraph (Majewski and others, 1996).
 
 A key picks one cell in each third of a table, and the three cells XOR to the key's number. So `n`
 keys map onto `0..n-1` without collisions in three reads, and the keys themselves are not stored.

@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     clean = [*enumerate([*ODD_TEXTS, *halves]), (3, "one")]
     leaks = [(20, f"{prose(draw, 100_000)} {item}"), (21, item.replace(" w", ",\nW")), (21, item)]
     documents = with_clashing_columns(corpus(spark, [*clean, *leaks, (None, item)]).coalesce(1))
-    benchmark = with_clashing_columns(_benchmark(spark, [(1, item), (1, item), (None, item), (2, None)]))
+    items = [(1, item), (1, item), (None, item), (2, None)]
+    benchmark = with_clashing_columns(_benchmark(spark, items))
     expected = [(n, False, 0) for n in range(9)] + [(n, True, 2) for n in (20, 21, None)]
     assert_rows(contamination_report(documents, benchmark), expected)
     kept = drop_contaminated(documents, benchmark)

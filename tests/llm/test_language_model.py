@@ -62,7 +62,8 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
         true = odds[np.arange(7), classes]
         return np.log(true / (1 + true)).sum() - np.log1p(odds[:, noise]).sum()
 
-    expected = [(objective(flat + e) - objective(flat - e)) / 2e-5 for e in 1e-5 * np.eye(len(flat))]
+    steps = 1e-5 * np.eye(len(flat))
+    expected = [(objective(flat + step) - objective(flat - step)) / 2e-5 for step in steps]
     found = log_bilinear.contrast_gradient(shapes.refilled(flat), histories, classes, noise)
     np.testing.assert_allclose(found.flat(), expected, atol=1e-5)
 

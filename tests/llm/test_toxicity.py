@@ -1,4 +1,4 @@
-"""Toxicity features by hand and the model on held-out rows. All insults are made up for the test."""
+"""Toxicity features by hand and the model on held-out rows. All insults are made up."""
 
 import random
 
