@@ -277,15 +277,19 @@ def _divided_lists(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, int
 def _group_pairs(lists: DataFrame, n_probes: int) -> DataFrame:
     """Pairs from different classes that pass the size and position filters.
 
-    One end lies outside its list's main class, and is one of about `n_probes` such entries.
+    One end lies outside its list's main class, and is one of about `n_probes` such entries. The
+    filters are tried once per size and reach on a list, so a pair that fails them costs nothing.
     """
     draw = F.xxhash64("group_id", "component_id")
     has_turn = F.pmod(draw, F.ceil(F.col("n_outside") / n_probes)) == 0
     fields = ["group_id", "component_id", "size", "reach"]
     probes = lists.where((F.col("component_id") != F.col("main")) & has_turn)
     probes = probes.select("shingle", *(F.col(name).alias(f"probe_{name}") for name in fields))
-    may_link = F.expr(f"component_id != probe_component_id AND {_PASSES_FILTERS}")
-    pairs = balanced_join(lists, probes, "shingle", where=may_link, spread_by=["group_id"])
+    shape = ["shingle", "size", "reach"]
+    shapes, passes = lists.select(shape).distinct(), F.expr(_PASSES_FILTERS)
+    probes = balanced_join(probes, shapes, "shingle", where=passes, spread_by=["probe_group_id"])
+    apart = F.col("component_id") != F.col("probe_component_id")
+    pairs = balanced_join(lists, probes, shape, where=apart, spread_by=["group_id"])
     return pairs.select(*fields[:2], "probe_group_id", "probe_component_id").distinct()
 
 
