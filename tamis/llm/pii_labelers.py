@@ -95,7 +95,7 @@ FURTHER_KINDS = {
     ),
     "secret": Kind(
         r"(?=[A-Za-z_-]{0,40}+[0-9])[A-Za-z0-9_-]{20,}+",
-        form=r"^([0-9a-f]{32,64}|(AKIA|gh[pos]_|[sp]k[_-]|xox[bp]-).*)$",
+        form=r"^(AKIA|gh[pos]_|[sp]k[_-]|xox[bp]-)",
         cues="token|key|secret|password|passwd|bearer",
     ),
     "address": Kind(
@@ -161,7 +161,9 @@ def is_valid(span: Column) -> Column:
 def _has_form(span: Column) -> Column:
     # The further patterns of the base kinds are strict in themselves.
     is_strict = ~span["is_base"] & span["kind"].isin(*BASE_KINDS)
-    return F.when(is_strict, True).otherwise(_matches(span, "form"))
+    # A key and a checksum look alike, so only their context can tell.
+    is_hexadecimal = span["value"].rlike("^[0-9a-f]{32,64}$")
+    return F.when(is_strict, True).when(~is_hexadecimal, _matches(span, "form"))
 
 
 def _has_cue(span: Column) -> Column:
