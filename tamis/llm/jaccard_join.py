@@ -222,7 +222,7 @@ def _link(
     followers = members.where("set_id != group_id")
     to_leaders = followers.select("set_id", "group_id")
     tried = as_table(_unordered(_pivot_pairs(entries).union(to_leaders)))
-    components = connected_components(_verified(tried, corpus, similarity))
+    components = connected_components(_verified(tried, corpus, similarity).rows)
 
     # The members of one group meet on a list of their own, under a number that no shingle has.
     own_list = F.xxhash64("group_id").bitwiseOR(F.lit(-(1 << 63)))
@@ -236,13 +236,13 @@ def _link(
         pairs = _expanded(_group_pairs(lists, n_probes), sets)
         pairs = measure(pairs.join(tried, ["first", "second"], "left_anti"))
         if pairs.n_rows:
-            links = measure(_verified(pairs.rows, corpus, similarity))
+            links = _verified(pairs.rows, corpus, similarity)
             if links.n_rows:
                 components = connected_components(components.rows.union(links.rows))
         if most_outside <= n_probes:
             return components
         entries = lists.where(F.col("n_outside") > n_probes).select(*entries.columns).distinct()
-        tried, n_probes = tried.union(pairs.rows), n_probes * _PROBE_GROWTH
+        tried, n_probes = as_table(tried.union(pairs.rows)), n_probes * _PROBE_GROWTH
 
 
 def _pivot_pairs(entries: DataFrame) -> DataFrame:
@@ -307,7 +307,7 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
 
 
-def _verified(pairs: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, corpus: DataFrame, similarity: Similarity) -> Measured:
     """The pairs whose whole texts are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,4 +320,4 @@ def _verified(pairs: DataFrame, corpus: DataFrame, similarity: Similarity) -> Da
     texts = materialize(balanced_join(corpus, wanted, "doc_id", "left_semi"))
     for end in ends:
         pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), end, "left", spread_by=ends)
-    return pairs.mapInArrow(verify, "first long, second long")
+    return measure(pairs.mapInArrow(verify, "first long, second long"))

@@ -19,6 +19,7 @@ import functools
 import itertools
 import json
 import math
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -35,6 +36,7 @@ from tamis.llm.arrays import binary_column, bounds_of, ranges, runs
 from tamis.llm.corpus import text_bytes
 from tamis.llm.texts import slices
 from tamis.llm.tokenizing import Encoder
+from tamis.operators.columns import with_columns_once
 from tamis.operators.joins import balanced_join
 from tamis.sources.filesystem import absolute, require_absent
 from tamis.sources.tables import literal_table
@@ -158,7 +160,7 @@ class TokenStore:
 
         copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
         asked = keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy"))
-        asked = asked.withColumn("bucket", _bucket(self.description["n_buckets"]))
+        asked = with_columns_once(asked, {"bucket": _bucket(self.description["n_buckets"])})
         asked = balanced_join(asked, self._buckets, "bucket").hint("rebalance", "bucket")
         places = materialize(asked.sortWithinPartitions("bucket").mapInArrow(locate, _PLACES))
         stretch = F.floor(F.col("offset") * kind.itemsize / _READ_BYTES)
@@ -239,6 +241,8 @@ def _write_shard(
     first = next(steps, None)
     if first is None:
         return
+    # A task has one core; the tokenizer would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, shard, written = Encoder(*settings.value), TaskContext.get().partitionId(), 0
     file = f"payload/{unique_name(f'{shard:07}')}.bin"
     with _create(folder, file) as payload:

@@ -43,17 +43,25 @@ class Encoder:
             return _chained(lists), bounds_of(np.array([len(ids) for ids in lists]))
         if len(self._pieces) > _REMEMBERED_PIECES:
             self._forget()
-        texts, n_known = texts_of(column), len(self._pieces)
+        texts = texts_of(column)
         cuts = _safe_cuts(texts)
-        found = pa.concat_arrays([self._pieces, binary_column(texts.data, cuts)])
-        found = found.dictionary_encode()
-        self._pieces = found.dictionary
-        self._learn(self._pieces[n_known:])
-        pieces = found.indices.to_numpy()[n_known:]
-        sizes = np.diff(self._bounds).take(pieces)
-        ids = self._ids[ranges(self._bounds.take(pieces), sizes)]
+        pieces = binary_column(texts.data, cuts).dictionary_encode()
+        numbers, which = self._numbers(pieces.dictionary), pieces.indices.to_numpy()
+        starts, ends = self._bounds[numbers], self._bounds[numbers + 1]
+        sizes = (ends - starts).take(which)
+        ids = self._ids[ranges(starts.take(which), sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)]
 
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some pieces stands among the remembered ones, after learning new ones."""
+        found = pc.index_in(self._pieces, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -71,6 +79,7 @@ class Encoder:
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
         self._bounds = np.append(self._bounds, len(self._ids) + ends)
         self._ids = np.append(self._ids, ids)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
 
 
 def _chained(lists) -> np.ndarray:
