@@ -66,8 +66,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of the `text` column and train the network on all of them.
 
-    The network sees `history` tokens through vectors of `width` numbers. One shard is learned
-    first; all others then start from its weights, which lets their results be averaged.
+    The network sees `history` tokens through vectors of `width` numbers. Rows are sharded by
+    `doc_id` and text. One shard is learned first; all others then start from its weights, which
+    lets their results be averaged.
 
     A null text is empty and so has its end token alone. Repeated rows count each time. Without
     rows, every token is unknown. Other columns are ignored.
