@@ -14,7 +14,10 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
 
     Rows without a key all stay. The values are shuffled only if some key does repeat.
     """
-    rows = rows.select(F.col(key).cast("long"), *values)
+    rows = rows.select(key, *values)
+    # A needless cast would keep Spark from seeing that two shuffles of these rows are the same.
+    if rows.dtypes[0][1] != "bigint":
+        rows = rows.withColumn(key, F.col(key).cast("long"))
     named = rows.where(F.col(key).isNotNull())
     if named.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
