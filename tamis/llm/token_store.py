@@ -42,7 +42,7 @@ from tamis.sources.filesystem import absolute, require_absent
 from tamis.sources.tables import literal_table
 from tamis.workspace import materialize, materialize_with, measure, unique_name
 
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 2 << 20
 _KEYS_PER_BUCKET = 1 << 18
 # Wanted bytes are read in one go across a gap of less than this, up to a limit.
 _GAP_BYTES = 16 << 10

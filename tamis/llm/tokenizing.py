@@ -15,7 +15,7 @@ from tamis.llm.texts import Texts, texts_of
 
 _REMEMBERED_PIECES = 1 << 20
 _PIECES_PER_SEQUENCE = 256
-_SEQUENCES_PER_CALL = 64
+_SEQUENCES_PER_CALL = 16
 # UTF-8 starts all white space beyond ASCII with one of these bytes.
 _MAY_START_SPACE = 0xC2, 0xE1, 0xE2, 0xE3
 
@@ -80,6 +80,8 @@ class Encoder:
         self._bounds = np.append(self._bounds, len(self._ids) + ends)
         self._ids = np.append(self._ids, ids)
         self._pieces = pa.concat_arrays([self._pieces, pieces])
+        # Arrow's allocator would hold on to every outgrown copy.
+        pa.default_memory_pool().release_unused()
 
 
 def _chained(lists) -> np.ndarray:

@@ -36,7 +36,7 @@ _MIN_STRENGTH = 0.55
 _CLEAN_PER_TOXIC = 9
 _STEMS_PER_TEXT = 3
 _EXAMPLES_PER_TASK = 5000
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 2 << 20
 
 
 class ToxicityModel(NamedTuple):
