@@ -17,6 +17,7 @@ lie in different classes are formed. No link between two classes is missed.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -53,8 +54,8 @@ from tamis.workspace import (
 
 # A shingle that one step of a task sees more often than this does not meet in one bucket.
 _CROWDED_FROM = 8
-# So many groups of a list are tried against all of it in the first pass, and more in each next.
-_FIRST_PROBES = 64
+# The first pass forms at most about so many pairs per entry, and each next one many more.
+_FIRST_PROBES = 16
 _PROBE_GROWTH = 32
 
 _USE = np.dtype([("shingle", "<i8"), ("set_id", "<i8"), ("crowded", "?")])
@@ -230,18 +231,18 @@ def _link(
     entries, n_probes = entries.union(own_lists), _FIRST_PROBES
     while True:
         sets = measure(with_component(members.drop("set_key"), "set_id", components))
-        lists, most_outside = _divided_lists(entries, sets.rows)
-        if not most_outside:
+        lists = _divided_lists(entries, sets.rows)
+        if not lists.n_rows:
             return components
-        pairs = _expanded(_group_pairs(lists, n_probes), sets)
-        pairs = measure(pairs.join(tried, ["first", "second"], "left_anti"))
+        group_pairs, are_all = _group_pairs(lists.rows, n_probes * lists.n_rows)
+        pairs = measure(_expanded(group_pairs, sets).join(tried, ["first", "second"], "left_anti"))
         if pairs.n_rows:
             links = _verified(pairs.rows, corpus, similarity)
             if links.n_rows:
                 components = connected_components(components.rows.union(links.rows))
-        if most_outside <= n_probes:
+        if are_all:
             return components
-        entries = lists.where(F.col("n_outside") > n_probes).select(*entries.columns).distinct()
+        entries = lists.rows.select(*entries.columns).distinct()
         tried, n_probes = as_table(tried.union(pairs.rows)), n_probes * _PROBE_GROWTH
 
 
@@ -255,42 +256,40 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
     return passing.select("group_id", "probe_group_id")
 
 
-def _divided_lists(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, int | None]:
+def _divided_lists(entries: DataFrame, sets: DataFrame) -> Measured:
     """The lists that span several classes, with an entry for each class of a group's members.
 
-    A list has `n_outside` entries that are not in its `main` class; the largest is returned too.
+    A list's `main` class is the one with the most entries.
     """
     classes = sets.select("group_id", "component_id").distinct()
     labelled = balanced_join(entries, classes, "group_id", spread_by=["shingle"])
-    sizes = labelled.groupBy("shingle", "component_id").count()
-    divided = sizes.groupBy("shingle").agg(
-        F.max_by("component_id", "count").alias("main"),
-        (F.sum("count") - F.max("count")).alias("n_outside"),
-    )
-    lists, found = materialize_with(
-        balanced_join(labelled, divided.where("n_outside > 0"), "shingle", spread_by=["group_id"]),
-        most_outside=F.max("n_outside"),
-    )
-    return lists, found["most_outside"]
+    sizes = labelled.groupBy("shingle", "component_id").count().groupBy("shingle")
+    mains = sizes.agg(F.max_by("component_id", "count").alias("main"), F.count("*").alias("n"))
+    divided = mains.where("n > 1").drop("n")
+    return measure(balanced_join(labelled, divided, "shingle", spread_by=["group_id"]))
 
 
-def _group_pairs(lists: DataFrame, n_probes: int) -> DataFrame:
-    """Pairs from different classes that pass the size and position filters.
+def _group_pairs(lists: DataFrame, budget: float) -> tuple[DataFrame, bool]:
+    """Pairs from different classes that pass the size and position filters, and if they are all.
 
-    One end lies outside its list's main class, and is one of about `n_probes` such entries. The
-    filters are tried once per size and reach on a list, so a pair that fails them costs nothing.
+    One end, the probe, lies outside its list's main class. The filters are tried once per size and
+    reach on a list, which counts the pairs without forming them. If they exceed the budget, only a
+    share of the probes is used; the links that those find mostly make the other pairs needless.
     """
-    draw = F.xxhash64("group_id", "component_id")
-    has_turn = F.pmod(draw, F.ceil(F.col("n_outside") / n_probes)) == 0
-    fields = ["group_id", "component_id", "size", "reach"]
-    probes = lists.where((F.col("component_id") != F.col("main")) & has_turn)
+    shape, fields = ["shingle", "size", "reach"], ["group_id", "component_id", "size", "reach"]
+    shapes, passes = lists.groupBy(shape).count(), F.expr(_PASSES_FILTERS)
+    probes = lists.where("component_id != main")
     probes = probes.select("shingle", *(F.col(name).alias(f"probe_{name}") for name in fields))
-    shape = ["shingle", "size", "reach"]
-    shapes, passes = lists.select(shape).distinct(), F.expr(_PASSES_FILTERS)
-    probes = balanced_join(probes, shapes, "shingle", where=passes, spread_by=["probe_group_id"])
+    probes, found = as_table_with(
+        balanced_join(probes, shapes, "shingle", where=passes, spread_by=["probe_group_id"]),
+        n_pairs=F.sum("count"),
+    )
+    n_turns = math.ceil((found["n_pairs"] or 1) / budget)
+    turn = F.pmod(F.xxhash64("probe_group_id", "probe_component_id"), F.lit(n_turns))
     apart = F.col("component_id") != F.col("probe_component_id")
-    pairs = balanced_join(lists, probes, shape, where=apart, spread_by=["group_id"])
-    return pairs.select(*fields[:2], "probe_group_id", "probe_component_id").distinct()
+    pairs = balanced_join(lists, probes.where(turn == 0), shape, where=apart, spread_by=fields[:1])
+    pairs = pairs.select("group_id", "component_id", "probe_group_id", "probe_component_id")
+    return pairs.distinct(), n_turns == 1
 
 
 def _expanded(group_pairs: DataFrame, sets: Measured) -> DataFrame:

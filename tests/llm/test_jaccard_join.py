@@ -64,7 +64,8 @@ def test_the_threshold_itself_links(spark):
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 60)])
 def test_a_tiny_vocabulary_in_which_groups_have_many_members(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard_join, "_FIRST_PROBES", 4)
+    # So small a budget takes several passes.
+    monkeypatch.setattr(jaccard_join, "_FIRST_PROBES", 0.5)
     draw = random.Random(percent)
     texts = _numbered([prose(draw, draw.randrange(4, 12), 16 // width**2) for _ in range(250)])
     expected = _by_all_pairs(texts, width, percent)
