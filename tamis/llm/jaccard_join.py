@@ -42,15 +42,7 @@ from tamis.llm.packing import (
 )
 from tamis.llm.texts import LOWER_CASE, small_batches, texts_of, word_hashes, words_of
 from tamis.operators.joins import balanced_join, salted_join
-from tamis.workspace import (
-    Measured,
-    as_table,
-    as_table_with,
-    materialize,
-    materialize_with,
-    measure,
-    spread,
-)
+from tamis.workspace import Measured, as_table, as_table_with, materialize, measure, spread
 
 # A shingle that one step of a task sees more often than this does not meet in one bucket.
 _CROWDED_FROM = 8
