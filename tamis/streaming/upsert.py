@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ class UpsertTable:
 
     A batch writes only the rows it changes, to a new subfolder that counts once it is complete.
     Reading keeps each key's winning row: the first by `precedence`, or else the latest. A batch
-    that is replayed after a stop therefore changes nothing. Only every `compact_every` batches
-    are the winners written out, as a snapshot that supersedes all before it.
+    that is replayed after a stop therefore changes nothing. Every `compact_every` batches the
+    changes are folded into a snapshot. Keys are hashed into `buckets`, and a snapshot holds only
+    the buckets that changed; the others stay where an earlier one put them. The number of buckets
+    is fixed by a table's first snapshot.
     """
 
     def __init__(
@@ -30,6 +33,7 @@ class UpsertTable:
         key: Sequence[str],
         precedence: Order = (),
         compact_every: int = 20,
+        buckets: int = 256,
     ):
         self.stream = stream
         self.spark = stream.sparkSession
@@ -37,6 +41,8 @@ class UpsertTable:
         self.key = key
         self.precedence = precedence
         self.compact_every = compact_every
+        self._buckets = buckets
+        self._bucket_column = f"_bucket_of_{buckets}"
         self._stored_schema = f"{stream.schema.toNullable().toDDL()}, _batch bigint"
 
     def start(self, **trigger) -> StreamingQuery:
@@ -53,39 +59,70 @@ class UpsertTable:
         """Merge one batch. Without a `precedence` it must hold each key once, as aggregates do."""
         if self.precedence:
             batch = keep_first(batch, self.key, self.precedence)
-        self._write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id, "changes")
-        if len(self._live_parts()) > self.compact_every:
+        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        stamped.write.parquet(self._new_path(batch_id, "changes"))
+        if len(self._pending_changes()) > self.compact_every:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes since the last snapshot into a new one."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._write(self._merge(parts), int(parts[0].partition("_")[0]), "snapshot")
+        """Fold the changes since the last snapshot into new versions of the buckets they touch."""
+        pending = self._pending_changes()
+        if not pending:
+            return
+        changes = self._scan([self._path(part) for part in pending])
+        column, bucket = self._bucket_column, F.pmod(F.xxhash64(*self.key), F.lit(self._buckets))
+        touched = {f"{column}={row[0]}" for row in changes.select(bucket).distinct().collect()}
+        earlier = self._scan([path for name, path in self._settled().items() if name in touched])
+        merged = self._winners(changes.union(earlier)).withColumn(column, bucket)
+        snapshot = self._new_path(int(pending[0].partition("_")[0]), "snapshot")
+        merged.hint("rebalance", column).write.partitionBy(column).parquet(snapshot)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._merge(self._live_parts()).drop("_batch")
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        paths = self.live_paths()
+        rows = self._scan(paths)
+        if len(paths) > 1 and not all(self._bucket_column in path for path in paths):
+            rows = self._winners(rows)
+        return rows.drop("_batch")
+
+    def live_paths(self) -> list[str]:
+        """The folders that make up the table. Some may be old, so expire none of them by age."""
+        # In this order, changes that are compacted meanwhile are listed twice rather than never.
+        changes = [self._path(part) for part in self._pending_changes()]
+        return [*changes, *self._settled().values()]
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self.folder, "data", *names])
+
+    def _new_path(self, batch_id: int, kind: str) -> str:
         # Names sort by batch, and a batch's snapshot after its changes.
-        rows.write.parquet(f"{self.folder}/data/{unique_name(f'{batch_id:012d}_{kind}')}")
-
-    def _live_parts(self) -> list[str]:
-        """The complete subfolders from the newest back to the latest snapshot."""
-        parts = []
-        for name in reversed(list_names(self.spark, f"{self.folder}/data")):
-            if exists(self.spark, f"{self.folder}/data/{name}/_SUCCESS"):
-                parts.append(name)
-                if "_snapshot_" in name:
-                    break
-        return parts
-
-    def _merge(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        return self._path(unique_name(f"{batch_id:012d}_{kind}"))
+
+    def _complete(self, parts: Iterator[str]) -> Iterator[str]:
+        return (part for part in parts if exists(self.spark, self._path(part, "_SUCCESS")))
+
+    def _pending_changes(self) -> list[str]:
+        """The complete subfolders after the latest snapshot, the newest first."""
+        parts = self._complete(reversed(list_names(self.spark, self._path())))
+        return list(itertools.takewhile(lambda part: "_changes_" in part, parts))
+
+    def _settled(self) -> dict[str, str]:
+        """The path of each bucket's latest version, by the name of its folder."""
+        parts, paths = reversed(list_names(self.spark, self._path())), {}
+        for snapshot in self._complete(part for part in parts if "_snapshot_" in part):
+            for name in list_names(self.spark, self._path(snapshot)):
+                if name.startswith(f"{self._bucket_column}="):
+                    paths.setdefault(name, self._path(snapshot, name))
+                elif name.startswith(("_bucket_of_", "part-")):
+                    raise ValueError(f"{self.folder} is not kept in {self._buckets} buckets.")
+            if len(paths) == self._buckets:
+                break
+        return paths
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return literal_table(self.spark, [], self._stored_schema)
-        paths = [f"{self.folder}/data/{name}" for name in parts]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        if len(parts) == 1:
-            return rows
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.key, [*self.precedence, F.desc("_batch")])

@@ -5,7 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tamis.plans.people.contacts import CONTACT_COLUMNS, type_contacts
+from tamis.sources.tables import literal_table
 from tamis.streaming import expected_sql, jobs
+from tamis.streaming.upsert import UpsertTable
 from tests.support import assert_matches_sql, assert_rows, raw_table
 
 STREAMS = {
@@ -76,3 +78,24 @@ def test_upserts_survive_repeats_compaction_and_unfinished_writes(spark, tmp_pat
     (unfinished / "part-0.parquet").write_text("cut off")
     deliver(2, (5, "a", "50"), (8, "c", "80"))
     assert_rows(table.read().select("row_no", "age"), [(2, None), (7, 70.0), (8, 80.0)])
+
+
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, tmp_path):
+    schema = "word string, n long"
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path))
+    table = UpsertTable(stream, f"{tmp_path}/t", ["word"], buckets=8)
+    batches = [{f"w{n}": 1 for n in range(200)} | {None: 1}, {"w7": 2}, {}, {None: 3}]
+    expected = {}
+    for batch_id, counts in enumerate(batches):
+        expected |= counts
+        table.upsert(literal_table(spark, counts.items(), schema), batch_id)
+        assert_rows(table.read(), list(expected.items()))
+        table.compact()
+        assert_rows(table.read(), list(expected.items()))
+
+    table.compact()
+    snapshots = sorted((tmp_path / "t" / "data").glob("*snapshot*"))
+    assert [len(list(snapshot.glob("_bucket*"))) for snapshot in snapshots] == [8, 1, 0, 1]
+    assert len(table.live_paths()) == 8
+    with pytest.raises(ValueError, match="not kept in 16 buckets"):
+        UpsertTable(stream, f"{tmp_path}/t", ["word"], buckets=16).read()
