@@ -128,6 +128,15 @@ def test_a_file_without_one_column_per_heading_is_refused(spark, tmp_path, form,
         read_csv(spark, str(tmp_path), "id int, x string, y string", form)
 
 
+def test_the_number_of_different_headings_can_be_raised(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / str(number)).write_text(f"id,note{number}\n{number},a\n")
+    with pytest.raises(ValueError, match="max_headings"):
+        read_csv(spark, str(tmp_path), "id int", CsvFormat(max_headings=2))
+    found = read_csv(spark, str(tmp_path), "id int", CsvFormat(max_headings=3))
+    assert_rows(found, [(0,), (1,), (2,)])
+
+
 def test_claims_come_from_a_wider_file_with_an_upper_case_heading(spark, tmp_path):
     claims = read_table(spark, data_dir("sf0.001"), "health_claims")
     rows = claims.collect()
