@@ -1,4 +1,4 @@
-"""Classes of near-duplicate documents, by an exact Jaccard join on word shingles.
+"""Pairs and classes of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 The join is a grouped prefix join (Bouros, Ge and Mamoulis, 2012):
 
@@ -9,9 +9,10 @@ The join is a grouped prefix join (Bouros, Ge and Mamoulis, 2012):
    leave room for enough overlap.
 4. Pairs of groups are expanded into pairs of members, which are verified on their whole texts.
 
-A family of near copies would make steps 3 and 4 quadratic, although a link within a class changes
-nothing. So each group is first tried against one pivot per list, and afterwards only pairs that
-lie in different classes are formed. No link between two classes is missed.
+`similar_pairs` lists every link. `near_duplicate_classes` does not need to, since a link within a
+class changes nothing, and so avoids the quadratic work on a family of near copies: each group is
+first tried against one pivot per list, and afterwards only pairs that lie in different classes are
+formed. No link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -68,9 +69,33 @@ class Similarity(NamedTuple):
         """The largest set that one can link with if their first common shingle is at `position`."""
         return F.floor((size - position) * (self.above + self.below) / self.above) - size
 
-    def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
+    def of_link(self, first: np.ndarray, second: np.ndarray) -> float | None:
+        """The Jaccard index of two sets, if it is enough to link them."""
         shared = len(np.intersect1d(first, second, assume_unique=True))
-        return self.below * shared >= self.above * (len(first) + len(second) - shared)
+        union = len(first) + len(second) - shared
+        return shared / union if self.below * shared >= self.above * union else None
+
+
+class SimilarPairs(NamedTuple):
+    """The result of a join, in which copies are not expanded into pairs.
+
+    `copies` has every `doc_id` with its `n_shingles` and its `set_id`: the smallest id with the
+    same set, or null if it can link with nothing. `links` has each pair of different sets that
+    link, once, as `first` and `second` in ascending order, with their `jaccard` index.
+    """
+
+    copies: DataFrame
+    links: DataFrame
+
+
+class _PrefixIndex(NamedTuple):
+    """A corpus, the set of each document, the group of each set, and the lists of the groups."""
+
+    similarity: Similarity
+    corpus: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    entries: DataFrame
 
 
 def near_duplicate_classes(
@@ -86,6 +111,50 @@ def near_duplicate_classes(
     that share a `doc_id` are one document, with the greatest of their texts. Rows without one link
     with nothing and get a null class. Other columns are ignored, and no rows give no rows.
     """
+    index = _indexed(documents, width, threshold)
+    classes = with_component(index.copies, "set_id", _link(index))
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return classes.select("doc_id", "n_shingles", component)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """The rows, with all their columns, that have the smallest `doc_id` of their class, or none."""
+    classes = near_duplicate_classes(documents, width, threshold)
+    return without_ids(documents, classes.where(F.col("doc_id") != F.col("component_id")))
+
+
+def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> SimilarPairs:
+    """Every link between two different shingle sets, and the documents that have each set.
+
+    Sets, links and odd rows are as in `near_duplicate_classes`. Prefer that where classes are all
+    you need: `n` different texts that all resemble each other have `n * (n - 1) / 2` links.
+    """
+    index = _indexed(documents, width, threshold)
+    # With every group as a class of its own, no pair of groups is spared.
+    sets = measure(index.members.withColumn("component_id", F.col("group_id")))
+    across, _ = _group_pairs(_divided_lists(index.entries, sets.rows).rows, budget=math.inf)
+    with_itself = [F.col("group_id").alias(name) for name in across.columns]
+    within = sets.rows.where("set_id != group_id").select(with_itself).distinct()
+    candidates = as_table(_expanded(across.union(within), sets).where("first != second"))
+    return SimilarPairs(index.copies, _verified(candidates, index).rows)
+
+
+def link_counts(pairs: SimilarPairs) -> DataFrame:
+    """Every `doc_id` with `n_links`: how many other documents link with it, its copies included."""
+    linkable = F.col("set_id").isNotNull()
+    sizes = measure(pairs.copies.where(linkable).groupBy("set_id").count())
+    both_ways = pairs.links.select("first", "second").union(pairs.links.select("second", "first"))
+    partners = balanced_join(both_ways.toDF("own", "set_id"), sizes, "set_id", spread_by=["own"])
+    other_copies = sizes.rows.withColumn("count", F.col("count") - 1)
+    totals = other_copies.union(partners.select("own", "count")).groupBy("set_id")
+    totals = totals.agg(F.sum("count").alias("n_links"))
+    counted = balanced_join(pairs.copies, totals, "set_id", "left", spread_by=["doc_id"])
+    return counted.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _indexed(documents: DataFrame, width: int, threshold: float) -> _PrefixIndex:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must lie in (0, 1].")
     similarity = Similarity(width, *Fraction(threshold).limit_denominator().as_integer_ratio())
@@ -100,17 +169,7 @@ def near_duplicate_classes(
     distinct = without_ids(corpus.dropna(subset="doc_id"), copies.where("doc_id != set_id"))
     uses = _shared_shingles(distinct, width, totals["n_uses"] or 0)
     members, entries = _grouped(_prefixes(uses, sets.rows.drop("set_key"), similarity))
-    classes = with_component(copies, "set_id", _link(corpus, members, entries, similarity))
-    component = F.coalesce("component_id", "doc_id").alias("component_id")
-    return classes.select("doc_id", "n_shingles", component)
-
-
-def drop_near_duplicates(
-    documents: DataFrame, width: int = 5, threshold: float = 0.75
-) -> DataFrame:
-    """The rows, with all their columns, that have the smallest `doc_id` of their class, or none."""
-    classes = near_duplicate_classes(documents, width, threshold)
-    return without_ids(documents, classes.where(F.col("doc_id") != F.col("component_id")))
+    return _PrefixIndex(similarity, corpus, copies, members, entries)
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -208,30 +267,29 @@ def _grouped(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return as_table(members), balanced_join(entries, groups, "group_id", "left_semi")
 
 
-def _link(
-    corpus: DataFrame, members: DataFrame, entries: DataFrame, similarity: Similarity
-) -> Measured:
+def _link(index: _PrefixIndex) -> Measured:
     """The connected components of the sets."""
+    members, entries = index.members, index.entries
     followers = members.where("set_id != group_id")
     to_leaders = followers.select("set_id", "group_id")
     tried = as_table(_unordered(_pivot_pairs(entries).union(to_leaders)))
-    components = connected_components(_verified(tried, corpus, similarity).rows)
+    components = connected_components(_verified(tried, index).rows.drop("jaccard"))
 
     # The members of one group meet on a list of their own, under a number that no shingle has.
     own_list = F.xxhash64("group_id").bitwiseOR(F.lit(-(1 << 63)))
     own_lists = followers.select(own_list, "group_id", F.lit(0), F.lit(0), F.lit(0)).distinct()
     entries, n_probes = entries.union(own_lists), _FIRST_PROBES
     while True:
-        sets = measure(with_component(members.drop("set_key"), "set_id", components))
+        sets = measure(with_component(members, "set_id", components))
         lists = _divided_lists(entries, sets.rows)
         if not lists.n_rows:
             return components
         group_pairs, are_all = _group_pairs(lists.rows, n_probes * lists.n_rows)
         pairs = measure(_expanded(group_pairs, sets).join(tried, ["first", "second"], "left_anti"))
         if pairs.n_rows:
-            links = _verified(pairs.rows, corpus, similarity)
+            links = _verified(pairs.rows, index)
             if links.n_rows:
-                components = connected_components(components.rows.union(links.rows))
+                components = connected_components(components.rows.union(links.rows.drop("jaccard")))
         if are_all:
             return components
         entries = lists.rows.select(*entries.columns).distinct()
@@ -276,7 +334,7 @@ def _group_pairs(lists: DataFrame, budget: float) -> tuple[DataFrame, bool]:
         balanced_join(probes, shapes, "shingle", where=passes, spread_by=["probe_group_id"]),
         n_pairs=F.sum("count"),
     )
-    n_turns = math.ceil((found["n_pairs"] or 1) / budget)
+    n_turns = max(1, math.ceil((found["n_pairs"] or 0) / budget))
     turn = F.pmod(F.xxhash64("probe_group_id", "probe_component_id"), F.lit(n_turns))
     apart = F.col("component_id") != F.col("probe_component_id")
     pairs = balanced_join(lists, probes.where(turn == 0), shape, where=apart, spread_by=fields[:1])
@@ -298,17 +356,18 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
 
 
-def _verified(pairs: DataFrame, corpus: DataFrame, similarity: Similarity) -> Measured:
-    """The pairs whose whole texts are similar enough."""
+def _verified(pairs: DataFrame, index: _PrefixIndex) -> Measured:
+    """The pairs whose whole texts are similar enough, with their `jaccard` index."""
+    ends, similarity = pairs.columns, index.similarity
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "first_text"):
             sets = (_shingle_sets(batch[f"{end}_text"], similarity.width) for end in ends)
-            yield batch.select(ends).filter(pa.array(map(similarity.holds, *sets), pa.bool_()))
+            jaccard = pa.array(map(similarity.of_link, *sets), pa.float64())
+            yield batch.select(ends).append_column("jaccard", jaccard).drop_null()
 
-    ends = pairs.columns
     wanted = pairs.select(F.explode(F.array(*ends)).alias("doc_id")).distinct()
-    texts = materialize(balanced_join(corpus, wanted, "doc_id", "left_semi"))
+    texts = materialize(balanced_join(index.corpus, wanted, "doc_id", "left_semi"))
     for end in ends:
         pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), end, "left", spread_by=ends)
-    return measure(pairs.mapInArrow(verify, "first long, second long"))
+    return measure(pairs.mapInArrow(verify, "first long, second long, jaccard double"))

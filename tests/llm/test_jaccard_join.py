@@ -2,11 +2,17 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from tamis.llm import expected_sql, jaccard_join, queries
-from tamis.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from tamis.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     components,
@@ -20,17 +26,21 @@ from tests.llm.support import (
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
-def _by_all_pairs(texts: dict, width: int = 5, percent: int = 75) -> list[tuple]:
+def _sets_and_links(texts: dict, width: int, percent: int) -> tuple[dict, list[tuple]]:
     def shingles(parts: list[str]) -> set:
         starts = range(max(len(parts) - width + 1, 1)) if parts else ()
         return {tuple(parts[at : at + width]) for at in starts}
 
-    sets = {doc_id: shingles(words(lower(text))) for doc_id, text in texts.items()}
-    links = [
+    sets = {doc_id: shingles(words(lower(texts[doc_id]))) for doc_id in sorted(texts)}
+    return sets, [
         (a, b)
         for (a, x), (b, y) in itertools.combinations(sets.items(), 2)
         if x and (100 + percent) * len(x & y) >= percent * (len(x) + len(y))
     ]
+
+
+def _by_all_pairs(texts: dict, width: int = 5, percent: int = 75) -> list[tuple]:
+    sets, links = _sets_and_links(texts, width, percent)
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in components(sets, links).items()]
 
 
@@ -87,11 +97,35 @@ def test_a_large_family_costs_few_verifications(spark, monkeypatch):
     assert sum(counts) < 3 * len(texts)
 
 
+@pytest.mark.parametrize(("width", "percent"), [(1, 80), (5, 75)])
+def test_pairs_and_link_counts_lose_no_link(spark, either_join, width, percent):
+    draw = random.Random(width)
+    base = prose(draw, 120)
+    texts = [prose(draw, draw.randrange(4, 12), 14) for _ in range(200)] + [base] * 9
+    texts += [edited(draw, base, draw.randrange(5)) for _ in range(60)] + ODD_TEXTS * 2
+    texts = _numbered(texts)
+    sets, links = _sets_and_links(texts, width, percent)
+    first_copy = {a: next((b for b in sets if x and sets[b] == x), None) for a, x in sets.items()}
+    between_sets = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (first_copy[a], first_copy[b]) == (a, b)
+    ]
+    n_links = Counter(itertools.chain.from_iterable(links))
+    assert len(between_sets) > 100
+
+    pairs = similar_pairs(corpus(spark, texts), width, percent / 100)
+    assert_rows(pairs.copies, [(a, len(sets[a]), first_copy[a]) for a in sets])
+    assert_rows(pairs.links, between_sets)
+    assert_rows(link_counts(pairs), [(a, n_links[a]) for a in sets])
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "a b"), (3, "z"), (None, "a b")]
     documents = with_clashing_columns(corpus(spark, rows))
     expected = [(1, 1, 1), (2, 1, 1), (3, 1, 3), (None, 1, None)]
     assert_rows(near_duplicate_classes(documents), expected)
+    assert_rows(link_counts(similar_pairs(documents)), [(1, 1), (2, 1), (3, 0), (None, 0)])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] != 2])
@@ -99,5 +133,6 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     assert_rows(near_duplicate_classes(corpus(spark, [])), [])
+    assert_rows(link_counts(similar_pairs(corpus(spark, []))), [])
     with pytest.raises(ValueError):
         near_duplicate_classes(corpus(spark, []), threshold=0)
