@@ -5,7 +5,7 @@ over the whole corpus, expectation-maximisation estimates how reliable each labe
 likely each span. A logistic span classifier is trained on those soft labels and decides (Ratner
 and others, 2016). Valid matches of the four base patterns are reported whatever it says.
 
-Texts are read once and never shuffled; the spans of a document stay in an array on its row.
+Texts are never shuffled; the spans of a document stay in an array on its row.
 """
 
 from __future__ import annotations
@@ -52,6 +52,18 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6) -> DataFram
     return found.select("doc_id", chosen(F.col("candidates"), classifier, threshold).alias("spans"))
 
 
+def redact_personal_data(documents: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Every row, with all its columns, and in `text` a mark like `[EMAIL]` for each of its spans.
+
+    The spans are those of `find_personal_data`. Texts are searched twice, to learn and to redact,
+    so that none is shuffled. A null text stays null, and no rows give no rows.
+    """
+    text, rows = F.col("text"), spread(documents)
+    classifier = train_span_classifier(as_table(rows.select(candidates(text).alias("candidates"))))
+    spans = chosen(candidates(text), classifier, threshold)
+    return rows.withColumn("text", let(spans, lambda own: redacted(text, own)))
+
+
 def candidates(text: Column) -> Column:
     """The proposed spans of a text, each with its `features`: the votes, then the traits."""
 

@@ -119,6 +119,18 @@ def test_redaction_covers_overlapping_spans(spark):
     assert_rows(found, [("é [EMAIL], [PHONE][IP]!",), (None,), ("plain",)])
 
 
+def test_a_redacted_corpus_keeps_its_rows_and_columns(spark):
+    texts = {text: text for text in ODD_TEXTS}
+    texts["é a@b.c, SSN: 219-09-9999"] = "é [EMAIL], SSN: [SSN]"
+    rows = [(doc_id, text) for text in texts for doc_id in (1, 1, None)]
+    documents = with_clashing_columns(corpus(spark, rows))
+    found = pii.redact_personal_data(documents)
+    assert found.columns == documents.columns
+    assert_rows(found.select("doc_id", "text"), [(doc_id, texts[text]) for doc_id, text in rows])
+    assert not re.search("Python|Pandas|Arrow|SortMergeJoin|HashJoin", physical_plan(found))
+    assert_rows(pii.redact_personal_data(corpus(spark, [])), [])
+
+
 def test_odd_rows_and_no_python_in_the_plan(spark):
     rows = [*enumerate(ODD_TEXTS), (9, "a@b.c"), (9, "a@b.c"), (None, "a@b.c")]
     documents = with_clashing_columns(corpus(spark, rows))
