@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,6 +44,8 @@ from tamis.workspace import materialize, materialize_with, measure, unique_name
 
 _TEXT_BYTES_PER_STEP = 2 << 20
 _KEYS_PER_BUCKET = 1 << 18
+# So much of a text orders the rows of one id, which keeps the sampled shard bounds small.
+_ORDERING_CHARACTERS = 16
 # Wanted bytes are read in one go across a gap of less than this, up to a limit.
 _GAP_BYTES = 16 << 10
 _READ_BYTES = 4 << 20
@@ -70,8 +72,9 @@ def write_token_store(
     With `special_as_text`, the spelling of a special token in a text is encoded as ordinary text.
 
     A null text is empty, so it has the end id alone, and invalid UTF-8 is replaced. Rows that
-    share a `doc_id` are all stored, ordered by text; those without one come first. Other columns
-    are ignored, and no rows give an empty store.
+    share a `doc_id` are all stored, in as many shards as they need, ordered by the start of their
+    text and then by its hash; those without an id come first. Other columns are ignored, and no
+    rows give an empty store.
     """
     spark = documents.sparkSession
     require_absent(spark, folder)
@@ -83,12 +86,13 @@ def write_token_store(
 
     cores = spark.sparkContext.defaultParallelism
     n_shards = cores * (text_bytes(documents) // (cores * text_bytes_per_shard) + 1)
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).cast("long") - 1
+    order = ["doc_id", F.substring("text", 1, _ORDERING_CHARACTERS), F.xxhash64("text")]
     places, totals = materialize_with(
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(n_shards, "doc_id")
-        .select("doc_id", copy.alias("copy"), F.make_valid_utf8("text").alias("text"))
-        .sortWithinPartitions("doc_id")
+        # The partition that a row comes from lets even identical rows go to different shards.
+        documents.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
+        .repartitionByRange(n_shards, *order, "part")
+        .sortWithinPartitions(order)
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(
             lambda batches: _write_shard(batches, folder, settings, end_id, id_type),
             f"{_PLACES}, file string",
@@ -97,9 +101,10 @@ def write_token_store(
         n_tokens=F.coalesce(F.sum("n_tokens"), F.lit(0)),
     )
 
-    shards = sorted(places.groupBy("shard", "file").agg(F.sum("n_tokens")).collect())
-    starts = itertools.accumulate((size for *_, size in shards), initial=0)
-    listed = [(shard, file, start, size) for (shard, file, size), start in zip(shards, starts)]
+    shards = _shard_summaries(places)
+    places = _counted_across_shards(places, shards)
+    starts = itertools.accumulate((shard.n_tokens for shard in shards), initial=0)
+    listed = [(own.shard, own.file, start, own.n_tokens) for own, start in zip(shards, starts)]
     literal_table(spark, listed, _SHARDS).write.parquet(f"{folder}/shards")
     places.select("doc_id", "copy").write.parquet(f"{folder}/keys")
     n_buckets = max(4 * cores, math.ceil(totals["n_documents"] / _KEYS_PER_BUCKET))
@@ -246,7 +251,7 @@ def _write_shard(
     encoder, shard, written = Encoder(*settings.value), TaskContext.get().partitionId(), 0
     file = f"payload/{unique_name(f'{shard:07}')}.bin"
     with _create(folder, file) as payload:
-        for step in itertools.chain([first], steps):
+        for step in _with_copy_numbers(itertools.chain([first], steps)):
             ids, bounds = encoder.encode(step["text"])
             payload.write(np.insert(ids.astype(id_type), bounds[1:], end_id))
             bounds = written + bounds + np.arange(len(bounds))
@@ -263,6 +268,45 @@ def _write_shard(
             )
 
 
+def _with_copy_numbers(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `copy`, which counts a shard's consecutive rows with one `doc_id`."""
+    last_id, n_seen = None, 0
+    for step in steps:
+        doc_ids = step["doc_id"]
+        firsts, sizes = runs(doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy())
+        copies = np.arange(len(step)) - np.repeat(firsts, sizes)
+        if doc_ids[0].as_py() == last_id:
+            copies[: sizes[0]] += n_seen
+        last_id, n_seen = doc_ids[-1].as_py(), copies[-1] + 1
+        yield step.append_column("copy", pa.array(copies))
+
+
+def _shard_summaries(places: DataFrame) -> list[Row]:
+    """One row per shard, in order, with its size and the keys at its two ends."""
+    summaries = places.groupBy("shard", "file").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.min_by("doc_id", "offset").alias("first_id"),
+        F.max_by("doc_id", "offset").alias("last_id"),
+        F.max_by("copy", "offset").alias("last_copy"),
+    )
+    return sorted(summaries.collect())
+
+
+def _counted_across_shards(places: DataFrame, shards: list[Row]) -> DataFrame:
+    """Let the copies of an id that spans shards count on from where the shard before stopped."""
+    carried, last_id, n_seen = [], None, 0
+    for shard in shards:
+        if n_seen and shard.first_id == last_id:
+            carried.append((shard.shard, last_id, n_seen))
+        n_seen = shard.last_copy + 1 + (n_seen if shard.last_id == last_id else 0)
+        last_id = shard.last_id
+    if not carried:
+        return places
+    earlier = literal_table(places.sparkSession, carried, "shard long, first_id long, n_seen long")
+    joined = balanced_join(places, earlier, "shard", "left", F.expr("doc_id <=> first_id"))
+    return joined.withColumn("copy", F.col("copy") + F.zeroifnull("n_seen")).select(places.columns)
+
+
 def _write_index(places: pa.Table, folder: str) -> pa.Table:
     keys, bucket = _key_rows(places["doc_id"], places["copy"]), places["bucket"][0].as_py()
     cells, seed = perfect_hash.build(keys)

@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import hypothesis
@@ -15,7 +16,7 @@ from tamis.llm import perfect_hash, queries, tokenizing
 from tamis.llm.token_store import TokenStore, write_token_store
 from tamis.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, corpus, given_texts, tokenizer_file, with_clashing_columns
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, settings
 
 PARTS = [*"ab Z1\n\t\r.,'!é€😀\0\x1c\x85\xa0 　", " ", "\n", "'s", " the", "<|endoftext|>"]
 
@@ -105,6 +106,25 @@ def test_odd_rows_are_stored_in_order_and_found_by_key(spark, tokenizer, tmp_pat
     assert_rows(store.fetch(asked).select("doc_id", "n_tokens"), [(3, 2), (3, 2)])
 
 
+def test_the_rows_of_one_id_are_spread_over_shards(spark, tokenizer, tmp_path):
+    rows = [row for n in range(900) for row in [(None, f"text {n}"), (450, "the same"), (n, "a b")]]
+    documents = corpus(spark, rows).repartition(24)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        store = write_token_store(
+            documents, f"{tmp_path}/store", tokenizer_file(), 0, text_bytes_per_shard=1000
+        )
+    sizes = [shard.stat().st_size for shard in tmp_path.glob("store/payload/*")]
+    assert max(sizes) < sum(sizes) / 6
+
+    n_copies = Counter(doc_id for doc_id, _ in rows)
+    ascending = [None, *range(900)]
+    fetched = sorted(store.fetch(store.keys()).collect(), key=lambda row: row.start)
+    expected = [(doc_id, copy) for doc_id in ascending for copy in range(n_copies[doc_id])]
+    assert [(row.doc_id, row.copy) for row in fetched] == expected
+    texts = [tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in fetched]
+    assert Counter(zip((row.doc_id for row in fetched), texts)) == Counter(rows)
+
+
 def test_no_documents_and_no_second_write(spark, tmp_path):
     store = write_token_store(corpus(spark, []), f"{tmp_path}/store", tokenizer_file(), 0)
     assert store.get(1) is None and store.fetch(store.keys()).isEmpty()
