@@ -14,10 +14,28 @@ from tamis.llm.arrays import binary_column, bounds_of, ranges
 from tamis.llm.texts import Texts, texts_of
 
 _REMEMBERED_PIECES = 1 << 20
+_REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_SEQUENCE = 256
 _SEQUENCES_PER_CALL = 16
 # UTF-8 starts all white space beyond ASCII with one of these bytes.
 _MAY_START_SPACE = 0xC2, 0xE1, 0xE2, 0xE3
+# Pieces that the split pattern leaves whole, and that can therefore go straight to the model.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# A byte-level vocabulary spells these bytes by the characters from U+0100 on, others as in Latin-1.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+
+
+class _Lists:
+    """`count` lists of numbers, one after the other, in arrays that have room for more."""
+
+    def __init__(self, kind: type) -> None:
+        self.values, self.bounds, self.count = np.empty(0, kind), np.zeros(1, np.int32), 0
+
+    def extend(self, values: np.ndarray, ends: np.ndarray) -> None:
+        used = int(self.bounds[self.count])
+        self.values = _written(self.values, used, values)
+        self.bounds = _written(self.bounds, self.count + 1, used + ends)
+        self.count += len(ends)
 
 
 class Encoder:
@@ -34,54 +52,76 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         settings = json.loads(definition)
         self._token_bytes = _token_bytes(settings) if _splits_at_words(settings) else None
-        self._forget()
+        self._pieces, self._ids = _Lists(np.uint8), _Lists(np.uint32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, null as empty, and the bounds of each text among them."""
         if self._token_bytes is None:
             lists = self._id_lists(column.fill_null("").to_pylist())
             return _chained(lists), bounds_of(np.array([len(ids) for ids in lists]))
-        if len(self._pieces) > _REMEMBERED_PIECES:
-            self._forget()
+        n_known = self._pieces.count
+        if n_known > _REMEMBERED_PIECES or self._pieces.bounds[n_known] > _REMEMBERED_BYTES:
+            self._pieces.count = self._ids.count = 0
         texts = texts_of(column)
         cuts = _safe_cuts(texts)
         pieces = binary_column(texts.data, cuts).dictionary_encode()
         numbers, which = self._numbers(pieces.dictionary), pieces.indices.to_numpy()
-        starts, ends = self._bounds[numbers], self._bounds[numbers + 1]
+        starts, ends = self._ids.bounds[numbers], self._ids.bounds[numbers + 1]
         sizes = (ends - starts).take(which)
-        ids = self._ids[ranges(starts.take(which), sizes)]
+        ids = self._ids.values[ranges(starts.take(which), sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)]
 
     def _numbers(self, distinct: pa.Array) -> np.ndarray:
         """Where each of some pieces stands among the remembered ones, after learning new ones."""
-        found = pc.index_in(self._pieces, distinct)
+        known = self._pieces
+        buffers = [None, pa.py_buffer(known.bounds), pa.py_buffer(known.values)]
+        found = pc.index_in(pa.Array.from_buffers(pa.binary(), known.count, buffers), distinct)
         numbers = np.full(len(distinct), -1)
         numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._pieces) + np.arange(len(new))
-        self._learn(distinct.take(new))
+        pieces = distinct.take(new).view(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD))
+        for chosen, encode in ((is_plain, self._word_ids), (~is_plain, self._piece_ids)):
+            own = pieces.filter(chosen)
+            numbers[new[chosen]] = known.count + np.arange(len(own))
+            self._remember(own, encode(own))
         return numbers
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
     def _id_lists(self, inputs: list, **options: bool) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
         return [encoding.ids for encoding in encodings]
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode new pieces in long sequences, and part their ids again by the bytes they span."""
-        sequences = itertools.batched(pieces.view(pa.string()).to_pylist(), _PIECES_PER_SEQUENCE)
+    def _word_ids(self, words: pa.Array) -> np.ndarray:
+        """The ids of plain words, one after the other."""
+        data, bounds = texts_of(words)
+        characters = np.arange(256, dtype="<u2")
+        characters[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+        spelled, model = characters[data].tobytes().decode("utf-16-le"), self._tokenizer.model
+        each = (spelled[start:end] for start, end in itertools.pairwise(bounds.tolist()))
+        return np.fromiter((token.id for word in each for token in model.tokenize(word)), np.uint32)
+
+    def _piece_ids(self, pieces: pa.Array) -> np.ndarray:
+        """The ids of any pieces, one after the other, which are encoded in long sequences."""
+        sequences = itertools.batched(pieces.to_pylist(), _PIECES_PER_SEQUENCE)
         calls = itertools.batched(sequences, _SEQUENCES_PER_CALL)
-        ids = _chained(i for call in calls for i in self._id_lists(call, is_pretokenized=True))
-        piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
-        self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
-        # Arrow's allocator would hold on to every outgrown copy.
-        pa.default_memory_pool().release_unused()
+        return _chained(i for call in calls for i in self._id_lists(call, is_pretokenized=True))
+
+    def _remember(self, pieces: pa.Array, ids: np.ndarray) -> None:
+        """Part the ids of new pieces by the bytes that they span."""
+        data, bounds = texts_of(pieces)
+        self._pieces.extend(data, bounds[1:])
+        spanned = np.cumsum(self._token_bytes[ids])
+        self._ids.extend(ids, np.searchsorted(spanned, bounds[1:], "right"))
+
+
+def _written(room: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """`room` with `values` from `at` on. If they do not fit, it is replaced by twice the need."""
+    end = at + len(values)
+    if end > len(room):
+        outgrown, room = room, np.empty(2 * end, room.dtype)
+        room[:at] = outgrown[:at]
+    room[at:end] = values
+    return room
 
 
 def _chained(lists) -> np.ndarray:
@@ -100,6 +140,7 @@ def _splits_at_words(settings: dict) -> bool:
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(token["content"].isalpha() for token in added)
         and not np.isin(contents.data, list(b" \n.,")).any()
     )
 

@@ -52,6 +52,17 @@ def test_every_short_mix_of_spaces_and_letters(tokenizer, encoder, monkeypatch):
     assert _encoded(encoder, texts) == [_ids(tokenizer, text) for text in texts]
 
 
+def test_every_latin_character_inside_a_word(tokenizer, encoder):
+    texts = [f"{letter} a{letter}b {letter}{letter}" for letter in map(chr, range(0x180))]
+    assert _encoded(encoder, texts) == [_ids(tokenizer, text) for text in texts]
+
+
+def test_an_added_token_inside_a_word():
+    whole, texts = Tokenizer.from_file(tokenizer_file()), ["an unquoxable word"]
+    whole.add_tokens(["quox"])
+    assert _encoded(tokenizing.Encoder(whole.to_str()), texts) == [_ids(whole, *texts)]
+
+
 def test_other_models_and_special_tokens_as_text():
     texts = ["Two  words.\n<|endoftext|>", None]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
