@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from tamis.functions.text import UNICODE_SPACE, WORD_BREAK, pieces
 from tamis.operators.ranking import top_k
 from tamis.workspace import spread
 
+# Counting characters takes some twenty times the text's size, so only this much is done at once.
+_BYTES_PER_TALLY = 1 << 20
+
 
 def _words(
     df: DataFrame, text: Column | str, separator: str, keys: Sequence[str] = ()
@@ -48,25 +54,41 @@ def count_word_lengths(df: DataFrame, key: str, text: str = "text") -> DataFrame
 def count_characters(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Occurrences `n` of each code point `symbol` per key, white space included.
 
-    Each Arrow batch is tallied with numpy, five times as fast as exploding a row per character.
+    Texts are tallied with numpy, five times as fast as exploding a row per character. Beyond the
+    Arrow batch itself, the memory for that depends neither on the batch nor on a text's length.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(key, use_threads=False).aggregate([(text, "list")])
+        for rows in (part for batch in batches for part in _slices(batch, text)):
+            groups = pa.table(rows).group_by(key, use_threads=False).aggregate([(text, "list")])
             for group, texts in zip(groups[key], groups[f"{text}_list"]):
-                code_points = np.frombuffer("".join(texts.as_py()).encode("utf-32-le"), "<u4")
-                counts = np.bincount(code_points)
-                seen = np.flatnonzero(counts)
-                symbols = pa.array(map(chr, seen), pa.string())
-                columns = [pa.repeat(group, len(seen)), symbols, counts[seen]]
-                yield pa.record_batch(columns, names=[key, "symbol", "n"])
+                for counts in map(np.bincount, _code_points(texts.values)):
+                    seen = np.flatnonzero(counts)
+                    symbols = pa.array(map(chr, seen), pa.string())
+                    columns = [pa.repeat(group, len(seen)), symbols, counts[seen]]
+                    yield pa.record_batch(columns, names=[key, "symbol", "n"])
 
     texts = spread(df).where(F.col(text) != "").select(key, F.make_valid_utf8(text).alias(text))
     tallies = texts.mapInArrow(tally, f"`{key}` {dict(df.dtypes)[key]}, symbol string, n bigint")
     return tallies.groupBy(key, "symbol").agg(F.sum("n").alias("n"))
 
 
+def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that hold less than `_BYTES_PER_TALLY` of text, their first row aside."""
+    ends = np.cumsum(pc.binary_length(batch[text]).to_numpy(), dtype=np.int64)
+    _, starts = np.unique(ends // _BYTES_PER_TALLY, return_index=True)
+    return (batch[start:stop] for start, stop in itertools.pairwise([*starts, len(batch)]))
+
+
+def _code_points(texts: pa.Array) -> Iterator[np.ndarray]:
+    """All code points of the texts, in runs of at most `_BYTES_PER_TALLY`."""
+    utf8 = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    cut = (utf8[at : at + _BYTES_PER_TALLY] for at in range(0, len(utf8), _BYTES_PER_TALLY))
+    # The incremental decoder holds back a character that a cut runs through.
+    for run in codecs.iterdecode(cut, "utf-8"):
+        yield np.frombuffer(run.encode("utf-32-le"), "<u4")
+
+
 def count_matching_words(
     df: DataFrame, key: str, condition: Callable[[Column], Column], text: str = "text"
 ) -> DataFrame:
