@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import functools
 import itertools
-import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.hashing import digest
@@ -23,12 +22,15 @@ from tamis.functions.logic import all_of, filled
 from tamis.operators.dependencies import Columns, Dependency
 from tamis.operators.joins import balanced_join
 from tamis.operators.ranking import keep_first
-from tamis.workspace import in_parallel, materialize, spread
+from tamis.operators.reshaping import stack
+from tamis.workspace import as_table, in_parallel, materialize
 
 # A determinant must repeat in this share of the rows; a nearly unique one determines anything.
 MIN_REPEATS = 0.1
 # A pass over the table may shuffle a row per row and candidate, so it takes this many at most.
 _CANDIDATES_PER_PASS = 32
+# The share of the groups that is checked ahead of the rest, as a multiple of the tolerance.
+_FIRST_PART = 2
 
 
 @dataclass(frozen=True)
@@ -68,17 +70,31 @@ def decompose(df: DataFrame, max_width: int = 2, tolerance: float = 0.1) -> Deco
     dimensions, fact_columns = _split(df, max_width, tolerance)
     judged = df.withColumn("_fits", F.lit(True))
     for dimension in dimensions:
-        stored = {name: f"_stored_{name}" for name in dimension.attributes}
-        agrees = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in stored.items()]
+        variant = F.struct(*dimension.rows.columns).alias("_variant")
         judged = (
-            balanced_join(judged, dimension.rows.withColumnsRenamed(stored), dimension.key, "left")
-            .withColumn("_fits", F.col("_fits") & all_of(agrees))
-            .drop(*stored.values())
+            balanced_join(judged.select("*", variant), _misfits(df, dimension), "_variant", "left")
+            .withColumn("_fits", F.col("_fits") & F.isnull("_misfit"))
+            .drop("_variant", "_misfit")
         )
     facts = judged.where("_fits").select(*fact_columns)
     return Decomposition(facts, dimensions, judged.where("NOT _fits").select(*df.columns))
 
 
+def _misfits(df: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each `_variant` of a dimension's columns in the table that the dimension would not restore.
+
+    They are usually few enough to be broadcast even where the dimension is not, and then the wide
+    rows are judged where they lie.
+    """
+    columns = dimension.rows.columns
+    stored = {name: f"_stored_{name}" for name in dimension.attributes}
+    agrees = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in stored.items())
+    variants = as_table(df.select(*columns).distinct())
+    usual = dimension.rows.withColumnsRenamed(stored)
+    misfits = balanced_join(variants, usual, dimension.key, "left").where(~agrees)
+    return misfits.select(F.struct(*columns).alias("_variant"), F.lit(True).alias("_misfit"))
+
+
 def _split(
     df: DataFrame, max_width: int, tolerance: float, key: Columns = ()
 ) -> tuple[list[Dimension], list[str]]:
@@ -134,17 +150,17 @@ def near_dependencies(
     """
     hashed = df.select(*(F.when(filled(name), F.xxhash64(name)).alias(name) for name in df.columns))
     candidates = _plausible(hashed, determinants, tolerance) if determinants else []
-    if not candidates:
-        return {}
-    baselines = sorted({Dependency((), rhs) for _, rhs in candidates})
-    errors = {}
-    for some in itertools.batched([*candidates, *baselines], _CANDIDATES_PER_PASS):
-        errors |= _errors(spread(hashed), some)
-    return {
-        found: error
-        for found, error in errors.items()
-        if error <= tolerance and error < errors[Dependency((), found.rhs)] / 2
-    }
+    errors = _errors(hashed, candidates, tolerance)
+    baselines = _baselines(hashed, sorted({rhs for _, rhs in errors})) if errors else {}
+    return {found: error for found, error in errors.items() if error < baselines[found.rhs] / 2}
+
+
+def _baselines(hashed: DataFrame, sides: Sequence[Columns]) -> dict[Columns, float]:
+    """The error of each single column without any determinant."""
+    values = hashed.select(F.posexplode(F.array(*(name for (name,) in sides))))
+    counts = values.groupBy("pos", "col").count()
+    error = (F.sum("count") - F.max("count")) / (F.sum("count") - 1)
+    return {sides[index]: own for index, own in counts.groupBy("pos").agg(error).collect()}
 
 
 def _plausible(
@@ -195,33 +211,71 @@ def _strays(groups: np.ndarray, values: np.ndarray) -> int:
     return len(groups) - usual.sum()
 
 
-def _errors(hashed: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, float]:
-    """The error over the whole table of each dependency whose determinant repeats often enough.
+def _errors(
+    hashed: DataFrame, dependencies: Sequence[Dependency], tolerance: float
+) -> dict[Dependency, float]:
+    """The errors over the whole table that are within `tolerance`, where the determinant repeats.
 
-    Dependencies are given as places in an array of a row's values, so the plan stays small however
-    many there are. Shorter determinants are padded with the place of a constant.
+    Repeats are counted first, once per determinant, which fixes how many strays are tolerable.
+    Strays only add up from group to group, so a dependency that has too many in the first part of
+    the groups is proven false, and the rest of the table is not shuffled for it.
     """
-    names, width = hashed.columns, max(len(lhs) for lhs, _ in dependencies)
-    places = [
-        [*map(names.index, rhs + lhs), *[len(names)] * (width - len(lhs))]
-        for lhs, rhs in dependencies
-    ]
-    listed = F.posexplode(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"))
-    rows = hashed.select(F.array(*names, F.lit(0)).alias("values"))
-    rhs, *lhs = (F.get("values", F.get("places", n)) for n in range(width + 1))
-    variants = (
-        rows.select("values", listed.alias("index", "places"))
-        .where(all_of(value.isNotNull() for value in lhs))
-        .groupBy("index", F.xxhash64(*lhs).alias("lhs"), rhs)
-        .count()
+    repeats: dict[Columns, Counter[int]] = {}
+    for some in itertools.batched(sorted({lhs for lhs, _ in dependencies}), _CANDIDATES_PER_PASS):
+        repeats |= _repeats(hashed, some, tolerance)
+    strays = {dependency: 0 for dependency in dependencies if dependency.lhs in repeats}
+    for part in (0, 1):
+        asked = [dependency for dependency in strays if repeats[dependency.lhs][part]]
+        for some in itertools.batched(asked, _CANDIDATES_PER_PASS):
+            usual = _usual_repeats(hashed, some, part, tolerance)
+            for dependency in some:
+                strays[dependency] += repeats[dependency.lhs][part] - usual[dependency]
+        strays = {d: n for d, n in strays.items() if n / repeats[d.lhs].total() <= tolerance}
+    return {dependency: n / repeats[dependency.lhs].total() for dependency, n in strays.items()}
+
+
+def _grouped(hashed: DataFrame, lhs: Columns, payload: Column) -> DataFrame:
+    """The `group` of each row whose determinant is not null, beside the `payload`."""
+    known = hashed.where(filled(*lhs)) if lhs else hashed
+    return known.select(F.xxhash64(*lhs, F.lit(0)).alias("group"), payload)
+
+
+def _part(tolerance: float) -> Column:
+    """The part that a whole `group` belongs to: 0 for the first, 1 for the rest."""
+    draw = F.pmod("group", F.lit(1 << 20)) / (1 << 20)
+    return (draw >= _FIRST_PART * tolerance).cast("int")
+
+
+def _repeats(
+    hashed: DataFrame, determinants: Sequence[Columns], tolerance: float
+) -> dict[Columns, Counter[int]]:
+    """By part, the rows that are not the first of their group, for determinants with enough."""
+    listed = stack(
+        _grouped(hashed, lhs, F.lit(index).alias("index")) for index, lhs in enumerate(determinants)
     )
-    groups = variants.groupBy("index", "lhs").agg(
-        F.sum("count").alias("rows"), F.max("count").alias("usual")
+    groups = listed.groupBy("index", "group").count()
+    parts = groups.groupBy("index", _part(tolerance)).agg(F.sum("count"), F.count("*"))
+    rows, repeats = Counter(), defaultdict(Counter)
+    for index, part, n_rows, n_groups in parts.collect():
+        rows[determinants[index]] += n_rows
+        repeats[determinants[index]][part] = n_rows - n_groups
+    return {lhs: own for lhs, own in repeats.items() if own.total() >= MIN_REPEATS * rows[lhs]}
+
+
+def _usual_repeats(
+    hashed: DataFrame, dependencies: Sequence[Dependency], part: int, tolerance: float
+) -> Counter[Dependency]:
+    """How many rows of one part repeat the most usual value of their group."""
+    by_lhs: dict[Columns, list[Column]] = defaultdict(list)
+    for index, (lhs, (name,)) in enumerate(dependencies):
+        by_lhs[lhs].append(F.struct(F.lit(index).alias("index"), F.col(name).alias("value")))
+    listed = stack(
+        _grouped(hashed, lhs, F.inline(F.array(*values))) for lhs, values in by_lhs.items()
     )
-    strays, repeats = F.sum(F.col("rows") - F.col("usual")), F.sum(F.col("rows") - 1)
-    error = F.when(repeats >= MIN_REPEATS * F.sum("rows"), F.try_divide(strays, repeats))
-    errors = groups.groupBy("index").agg(error.alias("error")).dropna()
-    return {dependencies[index]: error for index, error in errors.collect()}
+    variants = listed.where(_part(tolerance) == part).groupBy("index", "group", "value").count()
+    repeated = variants.where("count > 1").groupBy("index", "group")
+    usual = repeated.agg((F.max("count") - 1).alias("repeats")).groupBy("index").sum("repeats")
+    return Counter({dependencies[index]: n for index, n in usual.collect()})
 
 
 def fingerprint(df: DataFrame) -> tuple:

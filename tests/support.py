@@ -6,7 +6,7 @@ import contextlib
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
@@ -104,6 +104,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def with_shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
+    """What a job returns, and the size of the shuffle files that it adds to a local session."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disk.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with contextlib.suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    result = job()
+    return result, sum(size for file, size in sizes().items() if file not in before)
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

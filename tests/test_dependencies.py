@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tamis.operators import dependencies
 from tamis.operators.constraints import ForeignKey, NotNull, PrimaryKey, check_constraints
 from tamis.operators.dependencies import Dependency
+from tamis.operators.joins import BROADCAST_SETTING
 from tamis.operators.normalization import decompose, near_dependencies
 from tamis.plans.profiling.normal_form import store_normalized
 from tamis.plans.profiling.queries import normalize_by_discovery
 from tamis.sources.tables import literal_table, read_table
-from tests.support import FEW_EXAMPLES, assert_rows, data_dir, settings
+from tests.support import FEW_EXAMPLES, assert_rows, data_dir, settings, with_shuffled_bytes
 
 CELL = st.sampled_from([None, "", "x", "X"])
 
@@ -200,3 +201,26 @@ def test_the_purchases_fall_into_wines_clients_places_and_sales(spark):
             ("lieu", "lieu,region"),
         ],
     )
+
+
+def test_false_dependencies_on_a_rarely_repeating_key_do_not_shuffle_every_row(spark):
+    noise = [f"xxhash64(id, {n}) AS noise_{n}" for n in range(8)]
+    rows = spark.range(60_000, numPartitions=3).selectExpr(
+        "id", "id % 20000 AS k", "if(id < 400, -1, id % 20000) AS v", *noise
+    )
+    found, shuffled = with_shuffled_bytes(
+        spark, lambda: near_dependencies(rows, [("id",), ("k",)], 0.1)
+    )
+    assert found == {Dependency(("k",), ("v",)): 400 / 40_000}
+    assert shuffled < 200 * 60_000
+
+
+def test_wide_rows_are_judged_in_place_when_a_dimension_is_too_large_to_broadcast(spark):
+    rows = spark.range(20_000).selectExpr(
+        "sha2(string(id), 256) AS note", "id % 2000 AS k", "if(id = 7, -1, id % 50) AS v"
+    )
+    with settings(spark, {BROADCAST_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parts = decompose(rows, max_width=1)
+        strays, shuffled = with_shuffled_bytes(spark, parts.exceptions.collect)
+    assert [(row.k, row.v) for row in strays] == [(7, -1)]
+    assert shuffled == 0
