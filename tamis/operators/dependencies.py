@@ -6,9 +6,10 @@ nothing. Only verdicts, whose number depends on the columns and not the rows, le
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.sources.tables import literal_table
+from tamis.workspace import in_parallel
 
 Columns = tuple[str, ...]
 
@@ -123,10 +125,14 @@ def _comparable(name: str, data_type: str) -> Column:
     return value
 
 
-def _holding(df: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, bool]:
+def _holding(
+    df: DataFrame,
+    candidates: Sequence[Dependency],
+    prove: Callable[[Sequence[Dependency]], list[Dependency]],
+) -> dict[Dependency, bool]:
     """The candidates that hold, each with whether no narrower one of them implies it.
 
-    Each pass over the table checks the narrowest open candidates. Wider ones wait: they either
+    Each call of `prove` checks the narrowest open candidates in full. Wider ones wait: they either
     follow from those, or get their turn once those have failed.
     """
     refuted = _refuted_locally(df, candidates) if candidates else set()
@@ -138,32 +144,63 @@ def _holding(df: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency
             for candidate in undecided
             if not any(len(c.lhs) < len(candidate.lhs) and c.implies(candidate) for c in undecided)
         ]
-        confirmed = check_dependencies(df, narrowest).where("holds").select("lhs", "rhs").collect()
-        proven = [candidate for candidate in narrowest if candidate.spelling in confirmed]
+        proven = prove(narrowest)
         is_minimal |= {c: c in proven for c in undecided if any(p.implies(c) for p in proven)}
         undecided = [c for c in undecided if c not in is_minimal and c not in narrowest]
     return is_minimal
 
 
-def _single_column_candidates(df: DataFrame, sets: Iterable[Columns]) -> list[Dependency]:
-    return [Dependency(lhs, (name,)) for lhs in sets for name in df.columns if name not in lhs]
+def _unbroken(df: DataFrame, candidates: Sequence[Dependency]) -> list[Dependency]:
+    confirmed = check_dependencies(df, candidates).where("holds").select("lhs", "rhs").collect()
+    return [candidate for candidate in candidates if candidate.spelling in confirmed]
 
 
-def _key_candidates(df: DataFrame, sets: Iterable[Columns]) -> list[Dependency]:
-    return [Dependency(key, tuple(df.columns)) for key in sets]
+def _determined_columns(df: DataFrame, sets: Iterable[Columns]) -> dict[Dependency, bool]:
+    candidates = [Dependency(lhs, (c,)) for lhs in sets for c in df.columns if c not in lhs]
+    return _holding(df, candidates, functools.partial(_unbroken, df))
+
+
+class _ValueCounts:
+    """How many distinct value combinations a table's column sets have, each set counted once.
+
+    A superkey has as many as all columns together. So whole rows are shuffled once however many
+    sets are tried, and each set shuffles only its own columns.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self.known: dict[frozenset[str], int] = {}
+
+    def of(self, sets: Sequence[Sequence[str]]) -> list[int]:
+        def count(names: frozenset[str]) -> int:
+            return self.df.select(*(f"`{name}`" for name in sorted(names))).distinct().count()
+
+        missing = list(set(map(frozenset, sets)) - self.known.keys())
+        self.known.update(zip(missing, in_parallel(self.df.sparkSession, count, missing)))
+        return [self.known[frozenset(names)] for names in sets]
+
+    def superkeys(self, sets: Iterable[Columns]) -> dict[Columns, bool]:
+        """The sets that are superkeys, each with whether no narrower one of them is."""
+
+        def prove(candidates: Sequence[Dependency]) -> list[Dependency]:
+            n_rows, *counts = self.of([self.df.columns, *(key for key, _ in candidates)])
+            return [candidate for candidate, n in zip(candidates, counts) if n == n_rows]
+
+        candidates = [Dependency(key, tuple(self.df.columns)) for key in sets]
+        return {key: minimal for (key, _), minimal in _holding(self.df, candidates, prove).items()}
 
 
 def attribute_closures(df: DataFrame, sets: Sequence[Columns]) -> DataFrame:
     """One `lhs, determined` row for every column that a set determines, its own included."""
     found = [(lhs, name) for lhs in sets for name in lhs]
-    found += [(lhs, name) for lhs, (name,) in _holding(df, _single_column_candidates(df, sets))]
+    found += [(lhs, name) for lhs, (name,) in _determined_columns(df, sets)]
     rows = [(",".join(lhs), name) for lhs, name in found]
     return literal_table(df.sparkSession, rows, "lhs string, determined string")
 
 
 def discover_dependencies(df: DataFrame, max_width: int = 3) -> DataFrame:
     """Every dependency of one column on up to `max_width` others, marking the minimal ones."""
-    found = _holding(df, _single_column_candidates(df, column_sets(df.columns, max_width)))
+    found = _determined_columns(df, column_sets(df.columns, max_width))
     rows = [(*held.spelling, len(held.lhs), minimal) for held, minimal in found.items()]
     schema = "lhs string, rhs string, width int, is_minimal boolean"
     return literal_table(df.sparkSession, rows, schema)
@@ -171,21 +208,21 @@ def discover_dependencies(df: DataFrame, max_width: int = 3) -> DataFrame:
 
 def discover_keys(df: DataFrame, max_width: int = 3) -> DataFrame:
     """Every superkey of up to `max_width` columns, marking the minimal ones."""
-    found = _holding(df, _key_candidates(df, column_sets(df.columns, max_width)))
-    rows = [(",".join(key), len(key), minimal) for (key, _), minimal in found.items()]
+    found = _ValueCounts(df).superkeys(column_sets(df.columns, max_width))
+    rows = [(",".join(key), len(key), minimal) for key, minimal in found.items()]
     return literal_table(df.sparkSession, rows, "key_columns string, width int, is_minimal boolean")
 
 
 def check_keys(df: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     """For each column set: whether it `is_superkey`, and `is_key` if none of its columns can go."""
-    verdicts = {v.lhs: v for v in check_dependencies(df, _key_candidates(df, candidates)).collect()}
-    n_values = {candidate: verdicts[",".join(candidate)].n_groups for candidate in candidates}
-    superkeys = [candidate for candidate in candidates if verdicts[",".join(candidate)].holds]
-    n_rows = n_values[superkeys[0]] if superkeys else df.distinct().count()
+    counts = _ValueCounts(df)
+    n_rows, *found = counts.of([df.columns, *candidates])
+    n_values = dict(zip(candidates, found))
+    superkeys = [candidate for candidate in candidates if n_values[candidate] == n_rows]
 
     narrower = {key: set(itertools.combinations(key, len(key) - 1)) for key in superkeys}
     non_empty = sorted(set().union(*narrower.values()) - {()})
-    enough = {key for key, _ in _holding(df, _key_candidates(df, non_empty))}
+    enough = set(counts.superkeys(non_empty))
     if n_rows <= 1:
         enough.add(())
     keys = [superkey for superkey, rests in narrower.items() if not rests & enough]

@@ -224,3 +224,21 @@ def test_wide_rows_are_judged_in_place_when_a_dimension_is_too_large_to_broadcas
         strays, shuffled = with_shuffled_bytes(spark, parts.exceptions.collect)
     assert [(row.k, row.v) for row in strays] == [(7, -1)]
     assert shuffled == 0
+
+
+def test_whole_rows_are_shuffled_once_however_many_keys_are_checked(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "id % 100 AS a", "id DIV 100 AS b", "sha2(string(id), 512) AS note"
+    )
+    keys = [("id",), ("a", "b"), ("id", "a"), ("a",)]
+    found, shuffled = with_shuffled_bytes(spark, lambda: dependencies.check_keys(rows, keys))
+    assert_rows(
+        found,
+        [
+            ("id", 20_000, 20_000, True, True),
+            ("a,b", 20_000, 20_000, True, True),
+            ("id,a", 20_000, 20_000, True, False),
+            ("a", 100, 20_000, False, False),
+        ],
+    )
+    assert shuffled < 2 * 128 * 20_000
